@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (rows) that is shipped whole to every task; beyond it the planner decides.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven to hold at most ``limit_rows`` rows.
+
+    The check reads at most ``limit_rows + 1`` rows; a larger side is left to the planner
+    (adaptive execution picks a sort-merge or shuffled hash join).
+    """
+    if df.limit(limit_rows + 1).count() <= limit_rows:
+        return F.broadcast(df)
+    return df
