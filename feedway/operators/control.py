@@ -154,7 +154,11 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def apply_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The control table with each entity's latest outcome written back; other columns kept."""
-    per_entity = latest_outcomes(outcomes)
+    return apply_outcomes_from_state(control, latest_outcomes(outcomes))
+
+
+def apply_outcomes_from_state(control: DataFrame, per_entity: DataFrame) -> DataFrame:
+    """As :func:`apply_outcomes`, from outcomes already reduced by :func:`latest_outcomes`."""
     j = control.join(per_entity, CONTROL_KEY, "left")
     a = F.col("_applied")
     has = a.isNotNull()
