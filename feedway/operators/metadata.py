@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from feedway.functions.casts import spark_type_for_edm_col
 from feedway.functions.names import decode_name_col
 from feedway.operators import decoders
+from feedway.session import ensure_importable
 
 DEFAULT_ENTITY_TYPE = "Data"
 
 
 def declared_properties(docs: DataFrame) -> DataFrame:
     """Every Property of every entity type in the fetched (status 200, well-formed) documents."""
+    ensure_importable(docs.sparkSession)
     d = docs.where(F.col("HTTP_STATUS") == 200).withColumn("_d", decoders.decode_edmx_docs(F.col("BODY")))
     d = d.where(F.col("_d.ok"))
     p = d.select("ENTITY_ID", F.explode("_d.properties").alias("p"))
@@ -40,6 +42,7 @@ def entity_properties(docs: DataFrame, entity_type: str = DEFAULT_ENTITY_TYPE) -
 
 def metadata_failures(docs: DataFrame) -> DataFrame:
     """Entities whose metadata could not be used; their columns stay text."""
+    ensure_importable(docs.sparkSession)
     d = docs.withColumn("_d", F.when(F.col("HTTP_STATUS") == 200, decoders.decode_edmx_docs(F.col("BODY"))))
     reason = F.when(F.col("HTTP_STATUS") != 200, F.concat(F.lit("http "), F.col("HTTP_STATUS").cast("string"))) \
         .when(~F.col("_d.ok"), F.col("_d.error"))

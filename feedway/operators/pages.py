@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedway.operators import decoders
 from feedway.operators.joins import broadcast_if_small
+from feedway.session import ensure_importable
 
 RUN = ["ENTITY_ID", "AUDIT_ID"]
 PAGE_KEY = ["ENTITY_ID", "AUDIT_ID", "PAGE_NO"]
@@ -47,6 +48,7 @@ def latest_copies(pages: DataFrame) -> DataFrame:
 
 def decoded(pages: DataFrame) -> DataFrame:
     """Pages with their decoded payload in column ``_d`` (ok, error, records, links)."""
+    ensure_importable(pages.sparkSession)
     return pages.withColumn("_d", decoders.decode_pages(F.col("BODY"), F.col("FORMAT"), F.col("URL")))
 
 

@@ -68,6 +68,32 @@ def archive(
                     (F.col("SOURCE_ROWS") == archived).alias("OK"))
 
 
+def retain_runs(spark: SparkSession, landed: DataFrame, target: str, keep_newest: int | None = None,
+                audit_ids: Sequence[int] | None = None) -> DataFrame:
+    """Retention for a landing dataset: write the runs to keep as a new landing version.
+
+    The scope is either everything but the ``keep_newest`` newest runs or the runs in
+    ``audit_ids``.  An unstated or empty scope is an error, never a purge of everything.  The
+    kept runs are written to ``target`` (a new location); the old version is left in place
+    for the owner of the storage to expire.  Returns the runs in scope with their row counts.
+    """
+    if keep_newest is None and audit_ids is None:
+        raise ValueError("refusing to purge: no scope given")
+    runs = landed.groupBy("AUDIT_ID").agg(F.count(F.lit(1)).alias("ROWS"))
+    if keep_newest is not None:
+        if keep_newest < 0:
+            raise ValueError("refusing to purge: keep_newest must not be negative")
+        rank = F.row_number().over(Window.orderBy(F.col("AUDIT_ID").desc()))
+        scope = runs.withColumn("_rank", rank).where(F.col("_rank") > keep_newest).drop("_rank")
+    else:
+        scope = runs.where(F.col("AUDIT_ID").isin(list(audit_ids)))
+    if scope.isEmpty():
+        raise ValueError("refusing to purge: the scope holds no run")
+    kept = landed.join(scope.select("AUDIT_ID"), "AUDIT_ID", "left_anti")
+    landing.write_batches(kept.select(*[q(c) for c in landed.columns]), target)
+    return scope
+
+
 def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0))
 

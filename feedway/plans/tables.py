@@ -40,13 +40,6 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[F.col(c) for c in INSPECTION_COLUMNS], F.col("AUDIT_ID").cast("bigint"))
 
 
-def landing_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every change batch as a Parquet dataset partitioned by run and read it back."""
-    path = scratch_dir(spark, "landing") + "/change_rows"
-    landing.write_batches(read_table(spark, folder, CHANGE_ROWS), path)
-    return landing.read_batches(spark, path)
-
-
 def typed_view(spark: SparkSession, folder: str) -> DataFrame:
     types = entity_types(spark, folder, INSPECTION_ENTITY)
     return TY.typed_view(landing_scan(spark, folder), types)

@@ -44,3 +44,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Jobs with pandas UDFs unpickle functions of this package on the workers.  A cluster
+    deployment ships the package with ``--py-files`` (or installs it); for a local session
+    without that, the package is zipped once and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    if not sc.master.startswith("local"):
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="feedway-code-"), "feedway.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)

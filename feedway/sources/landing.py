@@ -49,13 +49,3 @@ def _fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
-
-
-def drop_runs(spark: SparkSession, path: str, audit_ids: list[int]) -> None:
-    """Remove the partitions of the given runs from a landing dataset this job owns."""
-    if not audit_ids:
-        raise ValueError("refusing to purge: the scope names no run")
-    for a in audit_ids:
-        fs, part = _fs(spark, f"{path.rstrip('/')}/{AUDIT_ID}={int(a)}")
-        if fs.exists(part):
-            fs.delete(part, True)
