@@ -90,8 +90,11 @@ def latest_per_key(
     return latest.select(*out)
 
 
-def typed_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Read landed text columns as the types of ``schema`` with the lenient casts."""
+def typed_like(df: DataFrame, schema: T.StructType, carry: Sequence[str] = ()) -> DataFrame:
+    """Read landed text columns as the types of ``schema`` with the lenient casts.
+
+    Columns of ``schema`` missing from ``df`` are NULL; ``carry`` columns are passed through.
+    """
     cols = []
     for field in schema.fields:
         if field.name not in df.columns:
@@ -102,7 +105,7 @@ def typed_like(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(cast_for_spark_type(q(field.name), field.dataType.simpleString()).alias(field.name))
         else:
             cols.append(q(field.name).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *[q(c) for c in carry])
 
 
 def _no_null_key(keys: Sequence[str]) -> Column:
@@ -112,6 +115,13 @@ def _no_null_key(keys: Sequence[str]) -> Column:
     return cond
 
 
+def delete_flag(df: DataFrame, mode_column: str | None, delete_value: str) -> Column:
+    """True where the change mode is exactly the delete value; NULL or absent modes upsert."""
+    if mode_column and mode_column in df.columns:
+        return F.coalesce(q(mode_column) == F.lit(delete_value), F.lit(False))
+    return F.lit(False)
+
+
 def merge_latest(
     replica: DataFrame,
     latest: DataFrame,
@@ -126,14 +136,15 @@ def merge_latest(
     replaced by the change.  Unmatched and not a delete: the change is inserted.  Keys with a
     NULL part never match (plain equality), so their replica rows stay and their changes are
     inserted.  With ``guard_stale`` a change older than the newest replica row of its key is
-    ignored.
+    ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column.
+
+    Both joins are on the business keys, so the replica is shuffled once and the changes,
+    already partitioned by key by their aggregation, are not shuffled again.
     """
     cols = replica.columns
-    if mode_column and mode_column in latest.columns:
-        is_delete = F.coalesce(q(mode_column) == F.lit(delete_value), F.lit(False))
-    else:
-        is_delete = F.lit(False)
-    latest = latest.select(*[q(c) for c in cols]).withColumn("_delete", is_delete)
+    if "_delete" not in latest.columns:
+        latest = latest.withColumn("_delete", delete_flag(latest, mode_column, delete_value))
+    latest = latest.select(*[q(c) for c in cols], "_delete")
     has_key = _no_null_key(keys)
 
     kept_null = replica.where(~has_key)
@@ -170,9 +181,8 @@ def cdc_merge(
 ) -> DataFrame:
     """The replica after merging the latest landed change per key (see :func:`merge_latest`)."""
     latest = latest_per_key(changes, keys, order_by, count_column=None)
-    typed = typed_like(latest, replica.schema)
-    if mode_column and mode_column in latest.columns:
-        typed = typed.withColumn(mode_column, q(mode_column))
+    flagged = latest.withColumn("_delete", delete_flag(latest, mode_column, delete_value))
+    typed = typed_like(flagged, replica.schema, carry=["_delete"])
     return merge_latest(replica, typed, keys, mode_column, delete_value, guard_stale)
 
 
