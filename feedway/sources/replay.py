@@ -35,11 +35,11 @@ def single_request(pages: DataFrame, control: DataFrame) -> DataFrame:
     return first.select("ENTITY_ID", "AUDIT_ID", "PAGE_ID", "URL", (F.col("HTTP_STATUS") == 200).alias("OK"), "ROWS")
 
 
-def _latest(group: pd.DataFrame) -> pd.DataFrame:
+def _latest(group):
     return group.sort_values(["FETCHED_AT", "PAGE_ID"]).groupby("_k", sort=False).tail(1)
 
 
-def _walk_offsets(key, g: pd.DataFrame) -> pd.DataFrame:
+def _walk_offsets(key, g):
     entity, run = key
     g = g.assign(_k=g["SKIP"])
     by_skip = {int(r.SKIP): r for r in _latest(g[g["SKIP"].notna()]).itertuples()}
@@ -82,7 +82,7 @@ def offset_paging(pages: DataFrame, control: DataFrame) -> DataFrame:
     return meta.groupBy("ENTITY_ID", "AUDIT_ID").applyInPandas(_walk_offsets, OFFSET_SCHEMA)
 
 
-def _walk_links(key, g: pd.DataFrame) -> pd.DataFrame:
+def _walk_links(key, g):
     entity, run = key
     by_url = {r.URL: r for r in _latest(g.assign(_k=g["URL"])).itertuples()}
     firsts = g[g["PAGE_NO"] == 1]
