@@ -188,3 +188,29 @@ def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     recs = parse_odata_delta(spark, folder).where(F.col("ENTITY_ID") == SALES_ENTITY)
     return recs.select("PAGE_ID", "ROW_NO", "AUDIT_ID", F.map_filter("RECORD", lambda k, v: k != "AUDIT_ID").alias("RECORD"))
+
+
+def source_pushdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Push each keyed entity's column selection and ordering to the service.
+
+    The first request of every entity carries $select and $orderby on its business keys (a
+    stable order is what makes offset paging safe); the recorded records are projected the
+    same way, which is what the service returns for the pushed request.
+    """
+    from feedway.functions.odata import key_options, with_options
+    from feedway.operators.control import normalized_settings, request_plans
+
+    control = _control(spark, folder)
+    plans = request_plans(control).join(
+        normalized_settings(control).select("ENTITY_ID", "SOURCE_INSTANCE", "BUSINESS_KEYS"),
+        ["ENTITY_ID", "SOURCE_INSTANCE"],
+    ).where(F.col("URL").isNotNull()).dropDuplicates(["ENTITY_ID"])
+    pushed = plans.select(
+        "ENTITY_ID", "BUSINESS_KEYS",
+        with_options(F.col("URL"), key_options(F.col("BUSINESS_KEYS"))).alias("REQUEST_URL"),
+    )
+    recs = _all_records(spark, folder).join(pushed, "ENTITY_ID")
+    keys = F.col("BUSINESS_KEYS")
+    projected = F.when(F.size(keys) > 0, F.map_filter("RECORD", lambda k, v: F.array_contains(keys, k))) \
+        .otherwise(F.col("RECORD"))
+    return recs.select("ENTITY_ID", "AUDIT_ID", "PAGE_ID", "ROW_NO", "REQUEST_URL", projected.alias("RECORD"))
