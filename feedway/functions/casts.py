@@ -12,24 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A plain decimal number: optional sign, digits with an optional point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits with an optional point, optional exponent;
+# surrounding white space is allowed (Spark's casts trim it).
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Infinity and not-a-number spellings accepted for floating point (case-insensitive).
-SPECIAL_DOUBLE_PATTERN = r"^(?i)([+-]?(inf|infinity)|nan)$"
+SPECIAL_DOUBLE_PATTERN = r"^(?i)\s*([+-]?(inf|infinity)|nan)\s*$"
 # Boolean spellings, compared after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
 # ISO date with optional time, fraction and zone: yyyy-mm-dd[(T| )hh:mm[:ss[.f+]]][Z|+hh:mm].
 ISO_TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\s*$"
 )
 # OData v2 JSON dates: /Date(milliseconds)/ with an optional, ignored +hhmm / -hhmm offset.
-ODATA_DATE_PATTERN = r"^/Date\((-?[0-9]{1,15})(?:[+-][0-9]{4})?\)/$"
+ODATA_DATE_PATTERN = r"^\s*/Date\((-?[0-9]{1,15})([+-][0-9]{4})?\)/\s*$"
 
 INTEGER_TYPE = T.DecimalType(38, 0)
 DECIMAL_TYPE = T.DecimalType(38, 10)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,26 +45,29 @@ def trimmed(c: Column | str) -> Column:
 
 def cast_string(c: Column | str) -> Column:
     """A landed field as text; nested values become their compact JSON text."""
-    c = _col(c)
-    return c.cast("string")
+    return _col(c).cast("string")
 
 
 def cast_integer(c: Column | str) -> Column:
-    """Integer as decimal(38,0); decimals and exponents round half away from zero."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(INTEGER_TYPE))
+    """Integer as decimal(38,0); decimals and exponents round half away from zero.
+
+    One guard regex keeps the accepted spellings exact (no hex, no type suffixes, ASCII
+    digits only); the conversion itself is Spark's cast, which trims white space.
+    """
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(INTEGER_TYPE))
 
 
 def cast_decimal(c: Column | str) -> Column:
     """decimal(38,10), rounded half away from zero; more than 28 integer digits is NULL."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(DECIMAL_TYPE))
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(DECIMAL_TYPE))
 
 
 def cast_double(c: Column | str) -> Column:
     """Nearest double; INF / Infinity with optional sign and NaN are accepted."""
-    t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN) | t.rlike(SPECIAL_DOUBLE_PATTERN), t.try_cast("double"))
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN) | c.rlike(SPECIAL_DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def cast_boolean(c: Column | str) -> Column:
@@ -72,25 +77,17 @@ def cast_boolean(c: Column | str) -> Column:
 
 
 def cast_timestamp(c: Column | str) -> Column:
-    """timestamp_ntz from ISO text (zone dropped, wall clock kept) or /Date(ms)/ (UTC)."""
-    t = trimmed(c)
-    date = F.regexp_extract(t, ISO_TIMESTAMP_PATTERN, 1)
-    hhmm = F.regexp_extract(t, ISO_TIMESTAMP_PATTERN, 2)
-    ss = F.regexp_extract(t, ISO_TIMESTAMP_PATTERN, 3)
-    frac = F.substring(F.regexp_extract(t, ISO_TIMESTAMP_PATTERN, 4), 1, 6)
-    canonical = F.concat(
-        date,
-        F.lit(" "),
-        F.when(hhmm == "", F.lit("00:00")).otherwise(hhmm),
-        F.lit(":"),
-        F.when(ss == "", F.lit("00")).otherwise(ss),
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
+    """timestamp_ntz from ISO text (zone dropped, wall clock kept) or /Date(ms)/ (UTC).
+
+    The guard accepts only full dates with optional time; Spark's cast then drops the zone,
+    keeps the wall-clock time and truncates fractions to microseconds.
+    """
+    c = _col(c)
+    millis = F.regexp_extract(c, ODATA_DATE_PATTERN, 1).try_cast("bigint")
+    odata = F.timestamp_add("MILLISECOND", millis, F.lit(_EPOCH).cast(T.TimestampNTZType()))
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast(T.TimestampNTZType())).when(
+        c.rlike(ODATA_DATE_PATTERN), odata
     )
-    iso = canonical.try_cast(T.TimestampNTZType())
-    millis = F.regexp_extract(t, ODATA_DATE_PATTERN, 1).try_cast("bigint")
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    odata = F.timestamp_add("MILLISECOND", millis, epoch)
-    return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), iso).when(t.rlike(ODATA_DATE_PATTERN), odata)
 
 
 # EDM types and the Spark type a landed column of that type is read as.

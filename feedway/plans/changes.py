@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedway.functions import casts
 from feedway.operators import cdc
 from feedway.operators.cdc import q
+from feedway.operators.ordered import sequence_within_keys
 from feedway.tables import CHANGE_ROWS, REPLICA_ROWS, read_table
 
 CHANGE_KEYS = ("SALES_DOC", "ITEM_NO")
@@ -105,34 +106,29 @@ def replica_diff(spark: SparkSession, folder: str) -> DataFrame:
 # ---- history ----------------------------------------------------------------------------
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
-    v = cdc.distinct_versions(_changes(spark, folder), CHANGE_KEYS)
-    w = Window.partitionBy(*[q(k) for k in CHANGE_KEYS]).orderBy("_rank")
-    return v, w
+    """Distinct change rows with their rank; ranks are unique within a key (a total order)."""
+    return cdc.distinct_versions(_changes(spark, folder), CHANGE_KEYS)
 
 
 def change_history_versions(spark: SparkSession, folder: str) -> DataFrame:
-    v, w = _versions(spark, folder)
+    """Each key's versions numbered in merge order, with the run that superseded each one.
+
+    The last version of a key is the one without a next run (AUDIT_ID is never NULL).
+    """
+    v = sequence_within_keys(_versions(spark, folder), CHANGE_KEYS, "_rank", following={"NEXT_AUDIT_ID": "AUDIT_ID"})
     is_delete = F.coalesce(F.col("ODQ_CHANGEMODE") == "D", F.lit(False))
-    v = v.select(
-        "*",
-        F.row_number().over(w).alias("VERSION_NO"),
-        F.lead("AUDIT_ID").over(w).alias("NEXT_AUDIT_ID"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-    )
     return v.select(
-        "SALES_DOC", "ITEM_NO", "VERSION_NO", "AUDIT_ID", "ODQ_ENTITYCNTR", "ODQ_CHANGEMODE",
+        "SALES_DOC", "ITEM_NO", F.col("_SEQ").alias("VERSION_NO"), "AUDIT_ID", "ODQ_ENTITYCNTR", "ODQ_CHANGEMODE",
         "CHANGED_ON", "NET_VALUE", "NEXT_AUDIT_ID",
         is_delete.alias("IS_DELETE"),
-        (F.col("_last") & ~is_delete).alias("IS_CURRENT"),
+        (F.col("NEXT_AUDIT_ID").isNull() & ~is_delete).alias("IS_CURRENT"),
     )
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    v, w = _versions(spark, folder)
-    ts = casts.cast_timestamp("CHANGED_ON")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    v = v.select("SALES_DOC", "ITEM_NO", "AUDIT_ID", "ODQ_ENTITYCNTR", ts.alias("CHANGED_ON_TS"),
-                 F.max(ts).over(earlier).alias("PREVIOUS_MAX"))
+    """Versions whose source change time is older than one delivered before them."""
+    v = _versions(spark, folder).withColumn("CHANGED_ON_TS", casts.cast_timestamp("CHANGED_ON"))
+    v = sequence_within_keys(v, CHANGE_KEYS, "_rank", running_max={"PREVIOUS_MAX": "CHANGED_ON_TS"})
     late = v.where(F.col("CHANGED_ON_TS") < F.col("PREVIOUS_MAX"))
     return late.select(
         "SALES_DOC", "ITEM_NO", "AUDIT_ID", "ODQ_ENTITYCNTR",
