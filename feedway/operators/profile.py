@@ -7,7 +7,7 @@ values meet in one task.  The approximate variants are single-pass sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,19 +79,73 @@ def _unpivot_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(pairs).alias("c")).select(F.col("c.k").alias("COLUMN_NAME"), F.col("c.v").alias("VALUE"))
 
 
+def exact_quantiles(cells: DataFrame, probs: list[float], accuracy: int = 100_000) -> DataFrame:
+    """Exact interpolated quantiles (value at position p*(N-1) of the sorted values) per column.
+
+    ``cells`` holds (COLUMN_NAME, VALUE double).  A quantile sketch first brackets each target
+    position by a narrow value band [L, U]; one pass then counts the values below L and groups
+    the values inside the band, and a window over that small band finds the exact neighbours.
+    No task ever holds a column's values: the band holds about 6 * N / accuracy of them.  A
+    band that misses its target (never expected) falls back to the exact aggregate.
+    """
+    spark = cells.sparkSession
+    eps = 3.0 / accuracy
+    bound_probs = sorted({min(1.0, max(0.0, round(x, 12))) for p in probs for x in (p - eps, p + eps)})
+    sketch = cells.where(F.col("VALUE").isNotNull()).groupBy("COLUMN_NAME").agg(
+        F.count(F.lit(1)).alias("N"), F.percentile_approx("VALUE", bound_probs, accuracy).alias("_b")
+    ).collect()
+    bands = []
+    for r in sketch:
+        if r.N == 0 or r._b is None:
+            continue
+        bound = dict(zip(bound_probs, r._b))
+        for qi, p in enumerate(probs):
+            pos = p * (r.N - 1)
+            lo_idx, hi_idx = int(pos // 1), int(-(-pos // 1))
+            lo_b = bound[min(1.0, max(0.0, round(p - eps, 12)))]
+            hi_b = bound[min(1.0, max(0.0, round(p + eps, 12)))]
+            bands.append((r.COLUMN_NAME, qi, float(lo_b), float(hi_b), lo_idx, hi_idx, float(pos - lo_idx)))
+    schema = "COLUMN_NAME string, QI int, L double, U double, LO bigint, HI bigint, FRAC double"
+    if not bands:
+        return spark.createDataFrame([], "COLUMN_NAME string, `0` double, `1` double, `2` double")
+    band = F.broadcast(spark.createDataFrame(bands, schema))
+    j = cells.where(F.col("VALUE").isNotNull()).join(band, "COLUMN_NAME")
+    below = j.groupBy("COLUMN_NAME", "QI").agg(F.count_if(F.col("VALUE") < F.col("L")).alias("_below"))
+    inside = j.where((F.col("VALUE") >= F.col("L")) & (F.col("VALUE") <= F.col("U"))) \
+        .groupBy("COLUMN_NAME", "QI", "VALUE").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("COLUMN_NAME", "QI").orderBy("VALUE").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.join(below, ["COLUMN_NAME", "QI"]).join(band, ["COLUMN_NAME", "QI"]) \
+        .withColumn("_cum", F.col("_below") + F.sum("_n").over(w))
+    picks = ranked.groupBy("COLUMN_NAME", "QI").agg(
+        F.min(F.when(F.col("_cum") > F.col("LO"), F.col("VALUE"))).alias("_lo"),
+        F.min(F.when(F.col("_cum") > F.col("HI"), F.col("VALUE"))).alias("_hi"),
+        F.first("FRAC").alias("FRAC"), F.first("_below").alias("_below"), F.first("LO").alias("LO"),
+    )
+    ok = F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_below") <= F.col("LO"))
+    q = F.when(ok, F.col("_lo") + F.col("FRAC") * (F.col("_hi") - F.col("_lo")))
+    result = picks.select("COLUMN_NAME", "QI", q.alias("Q"))
+    missed = result.where(F.col("Q").isNull()).select("COLUMN_NAME", "QI").collect()
+    if missed:
+        exact = cells.groupBy("COLUMN_NAME").agg(F.percentile("VALUE", probs).alias("_q"))
+        fix = spark.createDataFrame([(m.COLUMN_NAME, m.QI) for m in missed], "COLUMN_NAME string, QI int")
+        fixed = fix.join(exact, "COLUMN_NAME").select("COLUMN_NAME", "QI", F.col("_q")[F.col("QI")].alias("Q"))
+        result = result.where(F.col("Q").isNotNull()).unionByName(fixed)
+    return result.groupBy("COLUMN_NAME").pivot("QI", list(range(len(probs)))).agg(F.first("Q"))
+
+
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles (position p*(N-1)), max per column."""
     columns = columns or numeric_columns(df)
     cells = _unpivot_numeric(df, columns)
     stats = cells.groupBy("COLUMN_NAME").agg(
         F.count("VALUE").alias("N"), F.avg("VALUE").alias("MEAN"), F.stddev_samp("VALUE").alias("STD"),
-        F.min("VALUE").alias("MIN"),
-        F.percentile("VALUE", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("VALUE").alias("MAX"),
+        F.min("VALUE").alias("MIN"), F.max("VALUE").alias("MAX"),
     )
-    return stats.select(
+    quart = exact_quantiles(cells, [0.25, 0.5, 0.75])
+    out = stats.join(quart, "COLUMN_NAME", "left")
+    return out.select(
         "COLUMN_NAME", "N", "MEAN", F.when(F.col("N") >= 2, F.col("STD")).alias("STD"), "MIN",
-        F.col("_q")[0].alias("Q25"), F.col("_q")[1].alias("Q50"), F.col("_q")[2].alias("Q75"), "MAX",
+        F.col("`0`").alias("Q25"), F.col("`1`").alias("Q50"), F.col("`2`").alias("Q75"), "MAX",
     )
 
 

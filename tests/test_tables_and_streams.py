@@ -104,3 +104,20 @@ def test_replica_as_of_top_run_equals_merge(spark, sf001):
     top = feed.select(F.max("AUDIT_ID")).first()[0]
     upto = cdc.cdc_merge(replica, feed.where(F.col("AUDIT_ID") <= top), ["SALES_DOC", "ITEM_NO"])
     assert multiset(upto) == multiset(changes.cdc_merge(spark, sf001))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exact_quartiles_equal_spark_percentile(spark, data_root, scale):
+    df = read_table(spark, os.path.join(data_root, scale), "replica_rows")
+    cols = PR.numeric_columns(df)
+    got = {r.COLUMN_NAME: (r.Q25, r.Q50, r.Q75) for r in PR.describe(df).collect()}
+    for c in cols:
+        want = df.select(F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])).first()[0]
+        assert got[c] == pytest.approx(tuple(want), rel=1e-12, abs=1e-9)
+
+
+def test_quartiles_of_empty_and_single_columns(spark):
+    df = spark.createDataFrame([(None, 5.0), (None, None)], "a double, b double")
+    got = {r.COLUMN_NAME: r for r in PR.describe(df, ["a", "b"]).collect()}
+    assert got["a"].N == 0 and got["a"].Q50 is None and got["a"].MEAN is None
+    assert got["b"].N == 1 and got["b"].Q25 == 5.0 and got["b"].STD is None
