@@ -76,30 +76,34 @@ def latest_per_key(
     """One row per key (NULL parts group together): its latest change, as landed.
 
     The aggregate is a single ``max`` over one struct: the ordering fields first (run,
-    counters with a NULL flag), then every column as text (the tie-break, and for text
+    counters with a NULL flag), then every landed column as text (the tie-break, and for text
     columns the value itself), then the original value of each non-text column.  Each row is
-    carried once, and the counters are parsed once, before the aggregation.
+    carried once, and the counters are parsed once, before the aggregation.  The __metadata
+    envelope takes part in the tie-break but is not returned.
     ``count_column`` (if given) counts the key's changes, repeats included.
     """
-    changes = without_metadata(changes)
     if AUDIT_ID not in changes.columns:
         raise ValueError("a change feed needs an AUDIT_ID column to rank its changes")
-    payload = changes.columns
+    landed = changes.columns
+    payload = [c for c in landed if c.lower() != METADATA_FIELD]
     order_cols = _order_columns(changes, order_by)
     pre = changes.select(
-        *[q(c) for c in payload], *[cast_decimal(q(n)).alias(f"_num{i}") for i, n in enumerate(order_cols)]
+        *[q(c) for c in landed], *[cast_decimal(q(n)).alias(f"_num{i}") for i, n in enumerate(order_cols)]
     )
     fields = [q(AUDIT_ID).cast("bigint").alias("_run")]
     for i in range(len(order_cols)):
         fields += [F.col(f"_num{i}").isNull().alias(f"_null{i}"), F.col(f"_num{i}").alias(f"_num{i}")]
-    is_text = {c: isinstance(changes.schema[c].dataType, T.StringType) for c in payload}
-    fields += [(q(c) if is_text[c] else q(c).cast("string")).alias(f"_t{i}") for i, c in enumerate(payload)]
-    fields += [q(c).alias(f"_v{i}") for i, c in enumerate(payload) if not is_text[c]]
+    is_text = {c: isinstance(changes.schema[c].dataType, T.StringType) for c in landed}
+    fields += [(q(c) if is_text[c] else q(c).cast("string")).alias(f"_t{i}") for i, c in enumerate(landed)]
+    fields += [q(c).alias(f"_v{i}") for i, c in enumerate(landed) if not is_text[c] and c in payload]
     aggs = [F.max(F.struct(*fields)).alias("_latest")]
     if count_column:
         aggs.append(F.count(F.lit(1)).alias(count_column))
     latest = pre.groupBy(*[q(k) for k in keys]).agg(*aggs)
-    out = [F.col("_latest").getField(f"_t{i}" if is_text[c] else f"_v{i}").alias(c) for i, c in enumerate(payload)]
+    out = [
+        F.col("_latest").getField(f"_t{i}" if is_text[c] else f"_v{i}").alias(c)
+        for i, c in enumerate(landed) if c in payload
+    ]
     if count_column:
         out.append(F.col(count_column))
     return latest.select(*out)
@@ -233,6 +237,7 @@ def key_classes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def distinct_versions(changes: DataFrame, keys: Sequence[str], order_by=None) -> DataFrame:
-    """Distinct change rows of each key with the rank struct of the ranking rule."""
-    changes = without_metadata(changes).distinct()
-    return changes.withColumn("_rank", change_rank(changes, order_by))
+    """Distinct landed rows (exact repeats once) with the rank struct; __metadata left out after ranking."""
+    changes = changes.distinct()
+    ranked = changes.withColumn("_rank", change_rank(changes, order_by))
+    return ranked.select(*[q(c) for c in ranked.columns if c.lower() != METADATA_FIELD])

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedway.plans import changes, control, runs
+from feedway.plans import changes, control, payloads, runs, tables
 from feedway.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -30,6 +30,24 @@ JOBS = {
     "daily_extraction_volume": runs.daily_extraction_volume,
     "run_status_from_outcomes": runs.run_status_from_outcomes,
     "run_summary": runs.run_summary,
+    "cdc_merge": changes.cdc_merge,
+    "stale_guarded_merge": changes.stale_guarded_merge,
+    "replica_as_of": changes.replica_as_of,
+    "replica_diff": changes.replica_diff,
+    "change_history_versions": changes.change_history_versions,
+    "late_change_report": changes.late_change_report,
+    "approx_hot_keys": changes.approx_hot_keys,
+    "cast_decimal_report": changes.cast_decimal_report,
+    "cast_string_report": changes.cast_string_report,
+    "drop_metadata": changes.drop_metadata,
+    "landing_scan": tables.landing_scan,
+    "typed_view": tables.typed_view,
+    "full_reload": tables.full_reload,
+    "cast_failure_report": tables.cast_failure_report,
+    "page_retry_dedup": payloads.page_retry_dedup,
+    "replica_define": tables.replica_define,
+    "numeric_stats": tables.numeric_stats,
+    "profile_columns": tables.profile_columns,
 }
 
 
