@@ -14,7 +14,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,14 +81,13 @@ def replicate(
     started = _now()
     base = f"{workdir}/entity={entity_id}"
     try:
-        if landed.isEmpty():
-            return EntityResult(entity_id, source_instance, 0, None, 0, None, delta_url, started, _now())
         land_path = f"{base}/landing"
-        landing.write_batches(landed, land_path)
-        landed_back = landing.read_batches(spark, land_path)
-        rows_landed = landed_back.count()
+        seen = Observation(f"landed_{entity_id}")
+        landing.write_batches(landed.observe(seen, F.count(F.lit(1)).alias("rows")), land_path)
+        rows_landed = int(seen.get["rows"])
         if rows_landed == 0:
             return EntityResult(entity_id, source_instance, 0, None, 0, None, delta_url, started, _now())
+        landed_back = landing.read_batches(spark, land_path)
         types = {c: t for c, t, _ in columns}
         if keys:
             missing = [k for k in keys if k not in landed_back.columns]

@@ -12,13 +12,25 @@ from pyspark.sql import functions as F
 AUDIT_ID = "AUDIT_ID"
 
 
+# Upper bound of rows per landed file, so that a very large run is written as many files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_batches(df: DataFrame, path: str) -> None:
-    """Land rows as Parquet partitioned by AUDIT_ID, replacing the runs present in ``df``."""
+    """Land rows as Parquet partitioned by AUDIT_ID, replacing the runs present in ``df``.
+
+    Rows are range-partitioned on (AUDIT_ID, row hash): small runs share a task and land as
+    few files, while one huge run still spreads over many tasks, since the hash orders rows
+    within a run.  Files are also capped in rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     (
-        df.repartition(F.col(AUDIT_ID))
+        df.repartitionByRange(n, F.col(AUDIT_ID), row_hash)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(AUDIT_ID)
         .parquet(path)
     )
