@@ -46,13 +46,17 @@ def constraint_violations(replica: DataFrame, required: Sequence[str], keys: Seq
 
 
 def archive(
-    spark: SparkSession, source: DataFrame, archive_path: str, batches: DataFrame, overwrite: bool = True
+    spark: SparkSession, source: DataFrame, archive_path: str, batches: DataFrame, overwrite: bool = True,
+    retained_path: str | None = None,
 ) -> DataFrame:
     """Copy the chosen runs to an archive dataset partitioned by AUDIT_ID and verify the copy.
 
     ``batches`` holds the AUDIT_IDs to archive.  With ``overwrite`` a run's earlier copy is
     replaced; without it, runs already archived are left as they are.  Returns per run the
     rows in the source, the rows in the archive afterwards and whether they agree.
+
+    Removing the source after archiving (``retained_path``) writes a new landing version
+    there without the runs whose copy was verified; runs that failed verification stay.
     """
     chosen = source.join(batches.select("AUDIT_ID").distinct(), "AUDIT_ID", "left_semi")
     if not overwrite and landing.path_exists(spark, archive_path):
@@ -64,8 +68,13 @@ def archive(
     arc = landing.landed_runs(spark, archive_path).withColumnRenamed("ROWS", "ARCHIVED_ROWS")
     j = src.join(arc, "AUDIT_ID", "left")
     archived = F.coalesce(F.col("ARCHIVED_ROWS"), F.lit(0))
-    return j.select("AUDIT_ID", "SOURCE_ROWS", archived.alias("ARCHIVED_ROWS"),
-                    (F.col("SOURCE_ROWS") == archived).alias("OK"))
+    checks = j.select("AUDIT_ID", "SOURCE_ROWS", archived.alias("ARCHIVED_ROWS"),
+                      (F.col("SOURCE_ROWS") == archived).alias("OK"))
+    if retained_path is not None:
+        done = checks.where("OK").select("AUDIT_ID")
+        kept = source.join(done, "AUDIT_ID", "left_anti").select(*[q(c) for c in source.columns])
+        landing.write_batches(kept, retained_path)
+    return checks
 
 
 def retain_runs(spark: SparkSession, landed: DataFrame, target: str, keep_newest: int | None = None,

@@ -16,6 +16,7 @@ from feedway.operators import cdc, control as CT, pages as P, runs as R
 from feedway.operators.cdc import q
 from feedway.plans.payloads import SALES_ENTITY, entity_field_names
 from feedway.sources import landing
+from feedway.sources.replica_store import ReplicaStore
 from feedway.streaming.common import drain, for_each_batch, table_stream
 from feedway.tables import (
     CHANGE_ROWS, FEED_ENTITIES, LOG_LINES, METADATA_DOCS, REPLICA_ROWS, RESPONSE_PAGES, RUN_OUTCOMES, read_table,
@@ -131,38 +132,26 @@ def error_rate_windows(spark: SparkSession, folder: str, workdir: str) -> DataFr
 
 # ---- incremental sync of the replica -------------------------------------------------------
 
-def _commits(spark: SparkSession, root: str):
-    if not landing.path_exists(spark, f"{root}/_commits"):
-        return None
-    last = spark.read.parquet(f"{root}/_commits").orderBy(F.col("VERSION").desc()).first()
-    return last
-
-
 def incremental_sync(spark: SparkSession, folder: str, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> DataFrame:
     """Apply landed change batches to the replica as a restartable stream.
 
-    The replica is versioned under ``workdir``; a small commit log records, per version, the
-    highest AUDIT_ID applied.  Each micro-batch skips runs at or below that mark, merges the
-    rest (one latest change per key across them), writes the next version and only then
-    appends the commit, so a batch is never half-applied and a replayed batch is skipped.
+    The replica is versioned under ``workdir`` (see :class:`ReplicaStore`); its commit log
+    records, per version, the highest AUDIT_ID applied.  Each micro-batch skips runs at or
+    below that mark, merges the rest (one latest change per key across them), writes the next
+    version and only then commits it, so a batch is never half-applied and a replayed batch is
+    skipped.
     """
-    root = f"{workdir}/replica"
+    store = ReplicaStore(spark, f"{workdir}/replica")
     start = read_table(spark, folder, REPLICA_ROWS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = _commits(spark, root)
-        applied = last.APPLIED_AUDIT_ID if last is not None else None
-        version = last.VERSION + 1 if last is not None else 1
-        current = spark.read.parquet(last.PATH) if last is not None else start
+        applied = store.applied_audit_id()
         feed = batch if applied is None else batch.where(F.col("AUDIT_ID") > applied)
         top = feed.select(F.max("AUDIT_ID")).first()[0]
         if top is None:
             return
-        path = f"{root}/v{version}"
-        cdc.cdc_merge(current, feed, list(keys)).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(version, int(top), path)], "VERSION long, APPLIED_AUDIT_ID long, PATH string") \
-            .write.mode("append").parquet(f"{root}/_commits")
+        path = store.write(cdc.cdc_merge(store.current(start), feed, list(keys)))
+        store.commit(path, top)
 
     drain(for_each_batch(table_stream(spark, folder, CHANGE_ROWS), apply), f"{workdir}/checkpoint")
-    last = _commits(spark, root)
-    return spark.read.parquet(last.PATH) if last is not None else start
+    return store.current(start)

@@ -121,3 +121,26 @@ def test_quartiles_of_empty_and_single_columns(spark):
     got = {r.COLUMN_NAME: r for r in PR.describe(df, ["a", "b"]).collect()}
     assert got["a"].N == 0 and got["a"].Q50 is None and got["a"].MEAN is None
     assert got["b"].N == 1 and got["b"].Q25 == 5.0 and got["b"].STD is None
+
+
+def test_archive_with_source_removal_keeps_only_unarchived_runs(spark, sf001):
+    source = tables.landing_scan(spark, sf001)
+    runs = sorted(r.AUDIT_ID for r in source.select("AUDIT_ID").distinct().collect())
+    batches = source.select("AUDIT_ID").distinct().where(F.col("AUDIT_ID") < runs[-1])
+    base = scratch_dir(spark, "test-archive-move")
+    checks = TB.archive(spark, source, base + "/archive", batches, retained_path=base + "/landing")
+    assert all(r.OK for r in checks.collect())
+    kept = landing.read_batches(spark, base + "/landing")
+    assert sorted(r.AUDIT_ID for r in kept.select("AUDIT_ID").distinct().collect()) == [runs[-1]]
+    assert multiset(kept) == multiset(source.where(F.col("AUDIT_ID") == runs[-1]))
+
+
+def test_replica_store_switches_only_on_commit(spark, sf001):
+    from feedway.sources.replica_store import ReplicaStore
+    store = ReplicaStore(spark, scratch_dir(spark, "test-store"))
+    start = read_table(spark, sf001, "replica_rows")
+    assert store.current(start) is start and store.applied_audit_id() is None
+    path = store.write(start.limit(5))
+    assert store.current(start) is start
+    store.commit(path, 7)
+    assert store.current(start).count() == 5 and store.applied_audit_id() == 7
