@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedway.functions import control as C
 from feedway.functions.names import sanitize_name_col
 from feedway.operators import control as ops
+from feedway.session import scratch_dir
 from feedway.tables import FEED_ENTITIES, RUN_OUTCOMES, read_table
 
 # Parameters of the claim job: the instance, the run id and the claim time.
@@ -94,7 +95,9 @@ def flatten_control(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_entities(spark: SparkSession, folder: str) -> DataFrame:
-    _, claimed = ops.claim(_control(spark, folder), CLAIM_INSTANCE, CLAIM_RUN_ID, CLAIM_AT, status=1)
+    """Claim the instance's active idle entities; the marked control table is written back."""
+    marked, claimed = ops.claim(_control(spark, folder), CLAIM_INSTANCE, CLAIM_RUN_ID, CLAIM_AT, status=1)
+    marked.write.mode("overwrite").parquet(scratch_dir(spark, "control") + "/feed_entities")
     return claimed.select(
         "ENTITY_ID", "SOURCE_INSTANCE", "SOURCE_ENTITY",
         F.col("_pool").alias("POOL_ID"), F.col("_order").alias("ORDER_ID"), "RUN_ORDER",
@@ -103,7 +106,10 @@ def claim_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    updated = ops.apply_outcomes(_control(spark, folder), _outcomes(spark, folder))
+    """Outcomes written back: the whole control table is written, other columns unchanged."""
+    path = scratch_dir(spark, "control") + "/feed_entities"
+    ops.apply_outcomes(_control(spark, folder), _outcomes(spark, folder)).write.mode("overwrite").parquet(path)
+    updated = spark.read.parquet(path)
     return updated.select(
         "ENTITY_ID", "SOURCE_INSTANCE", "RUNNING_STATUS", "LAST_RUN_ID", "LAST_ERROR_MESSAGE",
         "SOURCE_DELTA_URL", "UPDATED_AT",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedway.functions import control as C
@@ -11,11 +13,14 @@ from feedway.operators import decoders
 from feedway.operators import metadata as M
 from feedway.operators import pages as P
 from feedway.operators import schema as S
+from feedway.session import scratch_dir
 from feedway.sources import replay
 from feedway.tables import (
     CHANGE_ROWS, FEED_ENTITIES, LANDED_ANSWERS, METADATA_DOCS, RESPONSE_PAGES, read_table,
 )
 
+log = logging.getLogger(__name__)
+
 SALES_ENTITY = 3101
 INSPECTION_ENTITY = 2001
 
@@ -120,7 +125,11 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_edmx(spark: SparkSession, folder: str) -> DataFrame:
-    return M.entity_properties(_docs(spark, folder)).select("ENTITY_ID", "NAME", "RAW_NAME", "EDM_TYPE", "NULLABLE")
+    """Declared properties per entity; entities whose metadata failed are warned about (their columns stay text)."""
+    docs = _docs(spark, folder)
+    for r in M.metadata_failures(docs).collect():
+        log.warning("entity %s: metadata unusable (%s); its columns stay text", r.ENTITY_ID, r.REASON)
+    return M.entity_properties(docs).select("ENTITY_ID", "NAME", "RAW_NAME", "EDM_TYPE", "NULLABLE")
 
 
 def metadata_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,10 +170,28 @@ def landed_columns(spark: SparkSession, tables: dict[int, DataFrame]) -> DataFra
     return spark.createDataFrame(rows, "ENTITY_ID bigint, POSITION int, COLUMN_NAME string")
 
 
-def entity_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+def entity_schema(spark: SparkSession, folder: str, entities: list[int] | None = None) -> DataFrame:
+    """Typed column list of the landed entities (all, or those in ``entities``)."""
     tables = {INSPECTION_ENTITY: read_table(spark, folder, LANDED_ANSWERS), SALES_ENTITY: read_table(spark, folder, CHANGE_ROWS)}
-    props = M.entity_properties(_docs(spark, folder))
-    return M.landed_column_types(landed_columns(spark, tables), props, entity_keys(_control(spark, folder)))
+    if entities is not None:
+        tables = {e: t for e, t in tables.items() if e in entities}
+    docs = _docs(spark, folder).where(F.col("ENTITY_ID").isin(list(tables)))
+    control = _control(spark, folder).where(F.col("ENTITY_ID").isin(list(tables)))
+    return M.landed_column_types(landed_columns(spark, tables), M.entity_properties(docs), entity_keys(control))
+
+
+def entity_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed column lists of the landed entities; each entity's replica table is created if absent."""
+    from feedway.operators.tables import ensure_table, schema_from_columns
+
+    schema = entity_schema(spark, folder)
+    root = scratch_dir(spark, "replicas")
+    columns: dict[int, list] = {}
+    for r in schema.orderBy("ENTITY_ID", "POSITION").collect():
+        columns.setdefault(r.ENTITY_ID, []).append((r.COLUMN_NAME, r.SPARK_TYPE, r.NULLABLE))
+    for entity, cols in columns.items():
+        ensure_table(spark, f"{root}/entity={entity}", schema_from_columns(cols))
+    return schema
 
 
 def entity_field_names(spark: SparkSession, docs: DataFrame, entity_id: int) -> list[str]:
@@ -181,8 +208,19 @@ def landing_records(pages: DataFrame, control: DataFrame, entity_id: int, fields
 
 
 def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales entity's pages landed as batches partitioned by run; unusable pages quarantined."""
+    from feedway.sources import landing
+
+    pages, control = _pages(spark, folder), _control(spark, folder)
     fields = entity_field_names(spark, _docs(spark, folder), SALES_ENTITY)
-    return landing_records(_pages(spark, folder), _control(spark, folder), SALES_ENTITY, fields)
+    root = scratch_dir(spark, "landing")
+    P.quarantine(pages.where(F.col("ENTITY_ID") == SALES_ENTITY), control).write.mode("overwrite").parquet(f"{root}/quarantine")
+    rows = landing_records(pages, control, SALES_ENTITY, fields)
+    seen = Observation("pages_to_landing")
+    landing.write_batches(rows.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/pages")
+    if seen.get["rows"] == 0:
+        return rows.limit(0)
+    return landing.read_batches(spark, f"{root}/pages", [f for f in fields if f != "AUDIT_ID"])
 
 
 def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from feedway.operators import metadata as M
 from feedway.operators import profile as PR
 from feedway.operators import tables as TB
 from feedway.operators import typed as TY
-from feedway.plans.payloads import INSPECTION_ENTITY, SALES_ENTITY, entity_schema_build
+from feedway.plans.payloads import INSPECTION_ENTITY, SALES_ENTITY, entity_schema
 from feedway.session import scratch_dir
 from feedway.sources import landing
 from feedway.tables import CHANGE_ROWS, LANDED_ANSWERS, METADATA_DOCS, REPLICA_ROWS, read_table
@@ -26,7 +26,7 @@ INSPECTION_COLUMNS = [
 
 def entity_columns(spark: SparkSession, folder: str, entity_id: int) -> list[tuple[str, str, bool]]:
     """(column, spark type, nullable) of a landed entity, from its metadata (a few dozen rows)."""
-    s = entity_schema_build(spark, folder).where(F.col("ENTITY_ID") == entity_id).orderBy("POSITION")
+    s = entity_schema(spark, folder, [entity_id]).orderBy("POSITION")
     return [(r.COLUMN_NAME, r.SPARK_TYPE, r.NULLABLE) for r in s.collect()]
 
 
@@ -56,8 +56,16 @@ def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return TY.cast_failures(read_table(spark, folder, CHANGE_ROWS), types)
 
 
+def write_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a small report as a Parquet table and return the table as written."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.profile(read_table(spark, folder, LANDED_ANSWERS))
+    """Column profile of the landed inspection table, written as a report table."""
+    report = PR.profile(read_table(spark, folder, LANDED_ANSWERS))
+    return write_report(report, scratch_dir(spark, "report") + "/profile_columns")
 
 
 def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
