@@ -30,7 +30,7 @@ from feedway.functions.names import landed_name
 from feedway.plans.payloads import SALES_ENTITY, INSPECTION_ENTITY, landing_records
 from feedway.plans.tables import entity_columns, landing_scan
 from feedway.session import scratch_dir
-from feedway.sources import landing
+from feedway.sources import landing, replay
 from feedway.sources.replica_store import ReplicaStore
 from feedway.tables import (
     CHANGE_ROWS, FEED_ENTITIES, METADATA_DOCS, REPLICA_ROWS, RESPONSE_PAGES, read_table,
@@ -149,6 +149,37 @@ def replicate_entity(spark: SparkSession, folder: str, entity_id: int = SALES_EN
     return spark.read.parquet(result.replica_path) if result.replica_path else replica
 
 
+def fetched_pages(pages: DataFrame, control: DataFrame, entity_id: int, source_type: str) -> tuple[DataFrame, list]:
+    """The recorded pages an entity's extraction strategy reads, per run.
+
+    Single-request sources read page 1 of each run, offset-paged sources their offset chain
+    and linked sources their link chain.  A run fails on a failed or unparsable page (as an
+    HTTP error would) and, for offset paging, on a short page followed by more rows (rows
+    were skipped).  Returns the pages of the runs that succeeded and the failed runs with the
+    reason; the entity fails when its newest run failed.
+    """
+    mine = pages.where(F.col("ENTITY_ID") == entity_id)
+    if source_type == "rest_api":
+        chain = replay.single_request(mine, control)
+        bad = F.when(~F.col("OK"), F.concat(F.lit("request failed for url: "), F.col("URL")))
+    elif source_type == "odata_v3":
+        chain = replay.offset_paging(mine, control)
+        bad = F.when(F.col("GAP"), F.lit("offset paging skipped rows: a short page is followed by more rows")) \
+            .when(F.col("STOP_REASON") == "error", F.lit("offset paging stopped at a failed page"))
+    elif source_type == "sap":
+        chain = replay.link_following(mine, control)
+        bad = F.when(F.col("STOP_REASON") == "error", F.lit("link following stopped at a failed or unparsable page"))
+    else:
+        raise ValueError(f"unknown source type: {source_type}")
+    per_run = chain.groupBy("AUDIT_ID").agg(F.max(bad).alias("REASON"))
+    runs = per_run.orderBy("AUDIT_ID").collect()
+    failed = [(r.AUDIT_ID, r.REASON) for r in runs if r.REASON is not None]
+    if runs and runs[-1].REASON is not None:
+        raise RuntimeError(f"run {runs[-1].AUDIT_ID}: {runs[-1].REASON}")
+    ok_pages = chain.join(per_run.where(F.col("REASON").isNull()).select("AUDIT_ID"), "AUDIT_ID", "left_semi")
+    return mine.join(ok_pages.select("PAGE_ID"), "PAGE_ID", "left_semi"), failed
+
+
 def _page_landing(spark, folder, entity_id: int, fmt: str, docs: DataFrame, pages: DataFrame, control: DataFrame):
     """An entity's recorded pages as landing rows, columns from its metadata or its pages."""
     declared = M.entity_properties(docs).where(F.col("ENTITY_ID") == entity_id).orderBy("POSITION")
@@ -181,7 +212,7 @@ def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P
     marked.write.mode("overwrite").parquet(f"{workdir}/control_claimed")
     settings = CT.normalized_settings(control)
     plan = claimed.select("ENTITY_ID", "SOURCE_INSTANCE", "RUN_ORDER").join(
-        settings.select("ENTITY_ID", "SOURCE_INSTANCE", "RESPONSE_FORMAT", "BUSINESS_KEYS", "REJECT_REASON"),
+        settings.select("ENTITY_ID", "SOURCE_INSTANCE", "SOURCE_TYPE", "RESPONSE_FORMAT", "BUSINESS_KEYS", "REJECT_REASON"),
         ["ENTITY_ID", "SOURCE_INSTANCE"], "left",
     ).orderBy("RUN_ORDER").collect()
     audit_id = pages.select(F.max("AUDIT_ID")).first()[0] or 0
@@ -193,15 +224,15 @@ def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P
                 raise ValueError(f"control row rejected: {e.REJECT_REASON}")
             if e.RESPONSE_FORMAT not in decoders.KNOWN_FORMATS:
                 raise ValueError(f"unknown response format: {e.RESPONSE_FORMAT}")
-            failed = pages.where((F.col("ENTITY_ID") == e.ENTITY_ID) & (F.col("HTTP_STATUS") != 200)).limit(1).collect()
-            if failed:
-                raise RuntimeError(f"HTTP {failed[0].HTTP_STATUS} for url: {failed[0].URL}")
-            landed, fields = _page_landing(spark, folder, e.ENTITY_ID, e.RESPONSE_FORMAT, docs, pages, control)
+            chosen, failed_runs = fetched_pages(pages, control, e.ENTITY_ID, e.SOURCE_TYPE)
+            for run, reason in failed_runs:
+                log.warning("entity %s: recorded run %s not landed: %s", e.ENTITY_ID, run, reason)
+            landed, fields = _page_landing(spark, folder, e.ENTITY_ID, e.RESPONSE_FORMAT, docs, chosen, control)
             props = M.entity_properties(docs).where(F.col("ENTITY_ID") == e.ENTITY_ID)
             types = {landed_name(r.NAME): r.EDM_TYPE for r in props.collect()}
             columns = [(f, spark_type_for_edm(types.get(f)), True) for f in fields if f != "AUDIT_ID"] + [("AUDIT_ID", "bigint", False)]
             keys = [k for k in (e.BUSINESS_KEYS or [])]
-            links = P.page_links(pages.where(F.col("ENTITY_ID") == e.ENTITY_ID), control)
+            links = P.page_links(chosen, control)
             last = links.where(F.col("DELTA_LINK").isNotNull()).orderBy(F.col("AUDIT_ID").desc(), F.col("PAGE_NO").desc()).first()
             result = replicate(spark, workdir, e.ENTITY_ID, e.SOURCE_INSTANCE, keys, landed,
                                _empty_typed(spark, columns), columns, last.DELTA_LINK if last else None)
