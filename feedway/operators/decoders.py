@@ -128,10 +128,6 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
 
 
-def _ns(tag: str) -> str:
-    return tag[1:].split("}", 1)[0] if isinstance(tag, str) and tag.startswith("{") else ""
-
-
 def decode_atom_page(body):
     """One Atom feed: a record per entry with content/properties, names decoded, values as text."""
     if body is None:

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedway.operators import metadata as M
 from feedway.operators import profile as PR
 from feedway.operators import tables as TB
 from feedway.operators import typed as TY
 from feedway.plans.payloads import INSPECTION_ENTITY, SALES_ENTITY, entity_schema
 from feedway.session import scratch_dir
 from feedway.sources import landing
-from feedway.tables import CHANGE_ROWS, LANDED_ANSWERS, METADATA_DOCS, REPLICA_ROWS, read_table
+from feedway.tables import CHANGE_ROWS, LANDED_ANSWERS, REPLICA_ROWS, read_table
 
 INSPECTION_COLUMNS = [
     "RowNum", "Inspection_Name", "Region", "Location", "Location_Code", "Inspection_Date", "Category",
@@ -99,7 +98,3 @@ def replica_define(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_batch_delta(spark: SparkSession, folder: str) -> DataFrame:
     return TB.batch_delta(landing_scan(spark, folder), "RowNum", INSPECTION_COLUMNS)
-
-
-def metadata_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return M.entity_properties(read_table(spark, folder, METADATA_DOCS))
