@@ -119,7 +119,7 @@ def claim(
     idle = F.col("RUNNING_STATUS").isin([0, 2]) if retry_failed else (F.col("RUNNING_STATUS") == 0)
     claimed_now = (F.col("SOURCE_INSTANCE") == instance) & (F.col("STATUS_ID") == status) & idle
     claimed_now = F.coalesce(claimed_now, F.lit(False))
-    stamp = F.lit(at).cast("timestamp_ntz")
+    stamp = F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     marked = control.withColumn("_claimed", claimed_now).select(
         *[
             (

@@ -29,15 +29,14 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]):
 
 # ---- dedup of the landed change stream ----------------------------------------------------
 
-def dedup_changes(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFrame:
     """Each distinct change row once, whatever the micro-batches.
 
     A run's repeats lie within that run, so each micro-batch is de-duplicated on its own and
     then only against the sink partitions of the runs it touches: the state to compare with
-    is bounded per AUDIT_ID, and a replayed batch finds its rows already landed.
+    is bounded per AUDIT_ID, and a replayed or re-delivered run finds its rows already landed.
     """
     sink = f"{workdir}/changes"
-    stream = table_stream(spark, folder, CHANGE_ROWS)
     cols = stream.columns
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -53,6 +52,11 @@ def dedup_changes(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
     return landing.read_batches(spark, sink, [c for c in cols if c != "AUDIT_ID"])
 
 
+def dedup_changes(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
+    """The landed change stream without exact repeats (see :func:`dedup_stream`)."""
+    return dedup_stream(spark, table_stream(spark, folder, CHANGE_ROWS), workdir)
+
+
 # ---- continuous landing of fetched pages --------------------------------------------------
 
 def land_pages(spark: SparkSession, folder: str, workdir: str, entity_id: int = SALES_ENTITY) -> DataFrame:
@@ -132,17 +136,18 @@ def error_rate_windows(spark: SparkSession, folder: str, workdir: str) -> DataFr
 
 # ---- incremental sync of the replica -------------------------------------------------------
 
-def incremental_sync(spark: SparkSession, folder: str, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> DataFrame:
-    """Apply landed change batches to the replica as a restartable stream.
+def sync_replica(
+    spark: SparkSession, changes: DataFrame, start: DataFrame, workdir: str, keys=("SALES_DOC", "ITEM_NO")
+) -> DataFrame:
+    """Apply a stream of landed change batches to a replica, restartably.
 
     The replica is versioned under ``workdir`` (see :class:`ReplicaStore`); its commit log
     records, per version, the highest AUDIT_ID applied.  Each micro-batch skips runs at or
     below that mark, merges the rest (one latest change per key across them), writes the next
-    version and only then commits it, so a batch is never half-applied and a replayed batch is
-    skipped.
+    version and only then commits it, so a batch is never half-applied and a re-delivered or
+    older batch is skipped.  ``start`` is the replica before any batch.
     """
     store = ReplicaStore(spark, f"{workdir}/replica")
-    start = read_table(spark, folder, REPLICA_ROWS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = store.applied_audit_id()
@@ -153,5 +158,11 @@ def incremental_sync(spark: SparkSession, folder: str, workdir: str, keys=("SALE
         path = store.write(cdc.cdc_merge(store.current(start), feed, list(keys)))
         store.commit(path, top)
 
-    drain(for_each_batch(table_stream(spark, folder, CHANGE_ROWS), apply), f"{workdir}/checkpoint")
+    drain(for_each_batch(changes, apply), f"{workdir}/checkpoint")
     return store.current(start)
+
+
+def incremental_sync(spark: SparkSession, folder: str, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> DataFrame:
+    """The sales replica kept current from the landed change stream (see :func:`sync_replica`)."""
+    changes = table_stream(spark, folder, CHANGE_ROWS)
+    return sync_replica(spark, changes, read_table(spark, folder, REPLICA_ROWS), workdir, keys)

@@ -144,3 +144,35 @@ def test_replica_store_switches_only_on_commit(spark, sf001):
     assert store.current(start) is start
     store.commit(path, 7)
     assert store.current(start).count() == 5 and store.applied_audit_id() == 7
+
+
+def test_sync_over_two_deliveries_skips_redelivered_runs(spark, sf001):
+    changes_ = read_table(spark, sf001, "change_rows")
+    replica = read_table(spark, sf001, "replica_rows")
+    runs = sorted(r.AUDIT_ID for r in changes_.select("AUDIT_ID").distinct().collect())
+    first, second = runs[: len(runs) // 2], runs[len(runs) // 2:]
+    base = scratch_dir(spark, "test-sync-two")
+    source = f"{base}/landing"
+    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(first)), source)
+    stream = spark.readStream.schema(changes_.schema).parquet(source)
+    jobs.sync_replica(spark, stream, replica, f"{base}/work")
+    # the second delivery also re-lands the last run of the first one, which must be skipped
+    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(second + [first[-1]])), source)
+    stream = spark.readStream.schema(changes_.schema).parquet(source)
+    got = jobs.sync_replica(spark, stream, replica, f"{base}/work")
+    keys = ["SALES_DOC", "ITEM_NO"]
+    step = cdc.cdc_merge(replica, changes_.where(F.col("AUDIT_ID").isin(first)), keys)
+    want = cdc.cdc_merge(step, changes_.where(F.col("AUDIT_ID").isin(second)), keys)
+    assert multiset(got) == multiset(want)
+
+
+def test_dedup_over_two_deliveries_lands_each_row_once(spark, sf001):
+    changes_ = read_table(spark, sf001, "change_rows")
+    runs = sorted(r.AUDIT_ID for r in changes_.select("AUDIT_ID").distinct().collect())
+    base = scratch_dir(spark, "test-dedup-two")
+    source = f"{base}/landing"
+    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(runs[:3])), source)
+    jobs.dedup_stream(spark, spark.readStream.schema(changes_.schema).parquet(source), f"{base}/work")
+    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(runs[2:])), source)
+    got = jobs.dedup_stream(spark, spark.readStream.schema(changes_.schema).parquet(source), f"{base}/work")
+    assert multiset(got) == multiset(changes_.distinct())
