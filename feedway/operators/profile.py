@@ -40,15 +40,35 @@ def _columns(df: DataFrame):
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Per column: type, NULL count and percentage, exact distinct count, row and column counts."""
-    per_value = _unpivot_text(df).groupBy("POSITION", "VALUE").agg(F.count(F.lit(1)).alias("_n"))
-    distinct = per_value.groupBy("POSITION").agg(F.count(F.lit(1)).alias("DISTINCT_COUNT"))
-    nulls = _null_counts(df)
-    out = _columns(df).join(nulls, "POSITION").join(distinct, "POSITION", "left")
-    pct = F.when(F.col("ROW_COUNT") > 0, F.bround(F.lit(100.0) * F.col("NULL_COUNT") / F.col("ROW_COUNT"), 2))
+    """Per column: type, NULL count and percentage, exact distinct count, row and column counts.
+
+    Every cell (NULLs included) is unpivoted to (position, value) and counted per distinct pair
+    with map-side combining; one more small aggregation per position then gives the NULL
+    count (the NULL value's count), the distinct count (non-NULL values) and the row count.
+    """
+    floats = {c for c in df.columns if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))}
+    pairs = F.array(*[
+        F.struct(
+            F.lit(i + 1).alias("p"),
+            (F.when(F.isnan(F.col(f"`{c}`")), F.lit(None)).otherwise(F.col(f"`{c}`")) if c in floats
+             else F.col(f"`{c}`")).cast("string").alias("v"),
+        )
+        for i, c in enumerate(df.columns)
+    ])
+    cells = df.select(F.explode(pairs).alias("c")).select(F.col("c.p").alias("POSITION"), F.col("c.v").alias("VALUE"))
+    per_value = cells.groupBy("POSITION", "VALUE").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = per_value.groupBy("POSITION").agg(
+        F.sum("_n").alias("ROW_COUNT"),
+        F.coalesce(F.sum(F.when(F.col("VALUE").isNull(), F.col("_n"))), F.lit(0)).alias("NULL_COUNT"),
+        F.count("VALUE").alias("DISTINCT_COUNT"),
+    )
+    out = _columns(df).join(F.broadcast(per_column), "POSITION", "left")
+    rows = F.coalesce(F.col("ROW_COUNT"), F.lit(0))
+    nulls = F.coalesce(F.col("NULL_COUNT"), F.lit(0))
+    pct = F.when(rows > 0, F.bround(F.lit(100.0) * nulls / rows, 2))
     return out.select(
-        "POSITION", "COLUMN_NAME", "DATA_TYPE", "NULL_COUNT", pct.alias("NULL_PCT"),
-        F.coalesce("DISTINCT_COUNT", F.lit(0)).alias("DISTINCT_COUNT"), "ROW_COUNT",
+        "POSITION", "COLUMN_NAME", "DATA_TYPE", nulls.alias("NULL_COUNT"), pct.alias("NULL_PCT"),
+        F.coalesce("DISTINCT_COUNT", F.lit(0)).alias("DISTINCT_COUNT"), rows.alias("ROW_COUNT"),
         F.lit(len(df.columns)).alias("COLUMN_COUNT"),
     )
 
