@@ -43,9 +43,12 @@ def trimmed(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def cast_string(c: Column | str) -> Column:
-    """A landed field as text; nested values become their compact JSON text."""
-    return _col(c).cast("string")
+def cast_string(c: Column | str, data_type: T.DataType | None = None) -> Column:
+    """A landed field as text; nested values (struct, map, array) become compact JSON text."""
+    c = _col(c)
+    if isinstance(data_type, (T.StructType, T.MapType, T.ArrayType)):
+        return F.to_json(c)
+    return c.cast("string")
 
 
 def cast_integer(c: Column | str) -> Column:

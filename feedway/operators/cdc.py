@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedway.functions.casts import cast_decimal, cast_for_spark_type
+from feedway.functions.casts import cast_decimal, cast_for_spark_type, cast_string
 
 AUDIT_ID = "AUDIT_ID"
 DEFAULT_COUNTER = "ODQ_ENTITYCNTR"
@@ -63,7 +63,7 @@ def change_rank(df: DataFrame, order_by: str | Sequence[str] | None = None) -> C
         num = cast_decimal(q(name))
         parts.append(num.isNull().alias(f"_null{i}"))
         parts.append(num.alias(f"_num{i}"))
-    parts += [q(c).cast("string").alias(f"_t{i}") for i, c in enumerate(df.columns)]
+    parts += [cast_string(q(c), df.schema[c].dataType).alias(f"_t{i}") for i, c in enumerate(df.columns)]
     return F.struct(*parts)
 
 
@@ -94,7 +94,8 @@ def latest_per_key(
     for i in range(len(order_cols)):
         fields += [F.col(f"_num{i}").isNull().alias(f"_null{i}"), F.col(f"_num{i}").alias(f"_num{i}")]
     is_text = {c: isinstance(changes.schema[c].dataType, T.StringType) for c in landed}
-    fields += [(q(c) if is_text[c] else q(c).cast("string")).alias(f"_t{i}") for i, c in enumerate(landed)]
+    fields += [(q(c) if is_text[c] else cast_string(q(c), changes.schema[c].dataType)).alias(f"_t{i}")
+               for i, c in enumerate(landed)]
     fields += [q(c).alias(f"_v{i}") for i, c in enumerate(landed) if not is_text[c] and c in payload]
     aggs = [F.max(F.struct(*fields)).alias("_latest")]
     if count_column:

@@ -94,3 +94,21 @@ def page_row_counts(pages: DataFrame) -> DataFrame:
     d = decoded(pages)
     rows = F.when((F.col("HTTP_STATUS") == 200) & F.col("_d.ok"), F.size("_d.records")).otherwise(0)
     return d.withColumn("ROWS", rows.cast("bigint")).drop("_d", "BODY")
+
+
+def stamp_run(records: DataFrame, add_entity_id: bool = False, add_extracted_at: bool = False) -> DataFrame:
+    """Records tagged with their run: any source field named AUDIT_ID gives way to the run id.
+
+    Optionally the entity id and the extraction time (the page's FETCHED_AT) are added as
+    ENTITY_ID and EXTRACTED_AT_UTC fields of the record.
+    """
+    added = {}
+    if add_entity_id:
+        added["ENTITY_ID"] = F.col("ENTITY_ID").cast("string")
+    if add_extracted_at:
+        added["EXTRACTED_AT_UTC"] = F.col("FETCHED_AT").cast("string")
+    names = ["AUDIT_ID", *added]
+    rec = F.map_filter("RECORD", lambda k, v: ~k.isin(names))
+    if added:
+        rec = F.map_concat(rec, F.create_map(*[x for k, v in added.items() for x in (F.lit(k), v)]))
+    return records.withColumn("RECORD", rec)

@@ -225,7 +225,7 @@ def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     recs = parse_odata_delta(spark, folder).where(F.col("ENTITY_ID") == SALES_ENTITY)
-    return recs.select("PAGE_ID", "ROW_NO", "AUDIT_ID", F.map_filter("RECORD", lambda k, v: k != "AUDIT_ID").alias("RECORD"))
+    return P.stamp_run(recs).select("PAGE_ID", "ROW_NO", "AUDIT_ID", "RECORD")
 
 
 def source_pushdown(spark: SparkSession, folder: str) -> DataFrame:

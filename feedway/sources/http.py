@@ -10,7 +10,8 @@ one input partition per request:
 
 It returns the page table (ENTITY_ID, AUDIT_ID, PAGE_NO, URL, HTTP_STATUS, FETCHED_AT, BODY),
 so fetching stays separate from parsing and a serial link chain is still parsed in parallel.
-The transport is pluggable: ``http`` uses the standard library with basic authentication and a
+Options ``select``, ``filter`` and ``orderby`` are sent to the service as $select, $filter
+and $orderby instead of being applied after the fetch.  The transport is pluggable: ``http`` uses the standard library with basic authentication and a
 timeout; ``replay:<parquet path>`` answers from recorded responses, for tests and re-runs.
 """
 
@@ -74,11 +75,21 @@ def _with_paging(url: str, top: int, skip: int) -> str:
     return url + sep + encode_options(query_options(top=top, skip=skip))
 
 
-def fetch(request: dict, transport) -> list[tuple]:
-    """All pages of one request under its strategy, as page-table rows."""
+def _with_options(url: str, options: list[tuple[str, str]]) -> str:
+    if not options:
+        return url
+    return url + ("&" if "?" in url else "?") + encode_options(options)
+
+
+def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> list[tuple]:
+    """All pages of one request under its strategy, as page-table rows.
+
+    ``pushdown`` options ($select, $filter, $orderby) go on the first request of a single or
+    linked fetch (next links already carry them) and on every page of an offset fetch.
+    """
     strategy = request.get("strategy", "single")
     fmt = request.get("format") or "atom_xml_v3"
-    url = request["url"]
+    url = _with_options(request["url"], pushdown or [])
     rows = []
 
     def get(page_no: int, u: str):
@@ -132,8 +143,17 @@ class _PageReader(DataSourceReader):
         return HttpTransport(self.options.get("user"), self.options.get("password"),
                              float(self.options.get("timeout", DEFAULT_TIMEOUT_S)))
 
+    def _pushdown(self) -> list[tuple[str, str]]:
+        select = self.options.get("select")
+        orderby = self.options.get("orderby")
+        return query_options(
+            select=select.split(",") if select else None,
+            filter_=self.options.get("filter"),
+            orderby=orderby.split(",") if orderby else None,
+        )
+
     def read(self, partition: _Request):
-        yield from fetch(partition.request, self._transport())
+        yield from fetch(partition.request, self._transport(), self._pushdown())
 
 
 class PageSource(DataSource):

@@ -89,3 +89,35 @@ def test_sync_converges_after_a_crash_between_write_and_commit(spark, sf001):
     want = changes.cdc_merge(spark, sf001)
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_stamp_run_replaces_audit_field_and_adds_flags(spark):
+    recs = spark.createDataFrame(
+        [(7, 10, dt.datetime(2026, 1, 2, 3, 4, 5), {"AUDIT_ID": "x", "a": "1"})],
+        "ENTITY_ID bigint, AUDIT_ID bigint, FETCHED_AT timestamp_ntz, RECORD map<string,string>")
+    assert P.stamp_run(recs).first().RECORD == {"a": "1"}
+    got = P.stamp_run(recs, add_entity_id=True, add_extracted_at=True).first().RECORD
+    assert got == {"a": "1", "ENTITY_ID": "7", "EXTRACTED_AT_UTC": "2026-01-02 03:04:05"}
+
+
+def test_fetch_sends_pushdown_options(spark, tmp_path):
+    from feedway.sources import http
+
+    class Recorder:
+        def __init__(self):
+            self.urls = []
+
+        def get(self, url):
+            self.urls.append(url)
+            return 200, '{"d":{"results":[]}}'
+
+    t = Recorder()
+    http.fetch({"entity_id": 1, "audit_id": 1, "url": "https://x/s/E", "strategy": "linked", "format": "odata_sap"}, t,
+               [("$select", "A,B"), ("$orderby", "A")])
+    assert t.urls == ["https://x/s/E?$select=A,B&$orderby=A"]
+
+
+def test_cast_string_of_nested_values_is_json(spark):
+    from feedway.functions.casts import cast_string
+    df = spark.createDataFrame([({"a": 1},)], "m map<string,int>")
+    assert df.select(cast_string(F.col("m"), df.schema["m"].dataType).alias("t")).first().t == '{"a":1}'
