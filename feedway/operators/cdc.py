@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,36 +158,51 @@ def merge_latest(
     inserted.  With ``guard_stale`` a change older than the newest replica row of its key is
     ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column.
 
-    Both joins are on the business keys, so the replica is shuffled once and the changes,
-    already partitioned by key by their aggregation, are not shuffled again.
+    The replica rows and the changes are stacked and grouped by key with one window, so each
+    side is read and shuffled once.  Rows with a NULL key part get a group of their own
+    (their side and their row hash), so they match nothing and do not pile up in one task.
     """
     cols = replica.columns
     if "_delete" not in latest.columns:
         latest = latest.withColumn("_delete", delete_flag(latest, mode_column, delete_value))
-    latest = latest.select(*[q(c) for c in cols], "_delete")
-    has_key = _no_null_key(keys)
-
-    kept_null = replica.where(~has_key)
-    added_null = latest.where(~has_key & ~F.col("_delete")).select(*[q(c) for c in cols])
-
-    r = replica.where(has_key)
-    w = latest.where(has_key)
+    complete = _no_null_key(keys)
+    stacked = replica.select(
+        *[q(c) for c in cols], F.lit(None).cast("boolean").alias("_delete"), F.lit(1).alias("_side")
+    ).unionByName(latest.select(*[q(c) for c in cols], "_delete", F.lit(2).alias("_side")))
+    stacked = stacked.select(
+        "*",
+        F.when(complete, F.lit(0)).otherwise(F.col("_side")).alias("_gside"),
+        F.when(complete, F.lit(0).cast("bigint"))
+        .otherwise(F.xxhash64(*[q(c) for c in cols]))
+        .alias("_ghash"),
+    )
+    group = Window.partitionBy(*[q(k) for k in keys], "_gside", "_ghash")
+    is_change = F.col("_side") == 2
+    change = F.max(
+        F.when(is_change, F.struct(*[q(c).alias(f"_c{i}") for i, c in enumerate(cols)], "_delete"))
+    ).over(group)
+    held = F.sum((~is_change).cast("int")).over(group)
+    applies = change.isNotNull()
     if guard_stale:
-        newest = r.groupBy(*[q(k) for k in keys]).agg(F.max(q(AUDIT_ID)).alias("_newest"))
-        w = (
-            w.join(newest, list(keys), "left")
-            .where(F.col("_newest").isNull() | (q(AUDIT_ID) >= F.col("_newest")))
-            .drop("_newest")
-        )
-    wr = w.select(*[q(k) for k in keys], *[q(c).alias(f"_w_{c}") for c in cols], "_delete")
-    matched = r.join(wr, list(keys), "left")
-    hit = F.col("_delete").isNotNull()
-    updated = matched.where(~hit | ~F.col("_delete")).select(
-        *[F.when(hit, F.col(f"`_w_{c}`")).otherwise(q(c)).alias(c) for c in cols]
+        newest = F.max(F.when(~is_change, q(AUDIT_ID))).over(group)
+        applies = applies & (newest.isNull() | (change.getField(f"_c{cols.index(AUDIT_ID)}") >= newest))
+    staged = stacked.select(
+        "*",
+        change.alias("_change"),
+        held.alias("_held"),
+        F.coalesce(applies, F.lit(False)).alias("_applies"),
+    )
+    # a change replaces each replica row of its key, or is inserted when the key has none
+    keep = F.when(
+        is_change, F.col("_applies") & ~F.col("_delete") & (F.col("_held") == 0)
+    ).otherwise(~F.col("_applies") | ~F.col("_change._delete"))
+    on_replica = ~is_change & F.col("_applies")
+    return staged.where(keep).select(
+        *[
+            F.when(on_replica, F.col("_change").getField(f"_c{i}")).otherwise(q(c)).alias(c)
+            for i, c in enumerate(cols)
+        ]
     )
-    inserted = w.join(r.select(*[q(k) for k in keys]), list(keys), "left_anti")
-    inserted = inserted.where(~F.col("_delete")).select(*[q(c) for c in cols])
-    return updated.unionByName(inserted).unionByName(kept_null).unionByName(added_null)
 
 
 def cdc_merge(

@@ -51,7 +51,10 @@ def test_link_following(spark):
 def test_merge_plan_stays_in_the_jvm(spark, sf001):
     plan = changes.cdc_merge(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "Window" not in plan
+    # the changes are reduced by a partial (map-side) aggregation; the only window is the
+    # merge over replica rows and one change per key
+    assert "partial_max" in plan
+    assert plan.count("Window [") == 1
 
 
 def test_scan_prunes_columns(spark, sf001):
