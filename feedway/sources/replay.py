@@ -4,8 +4,9 @@ A source is read in one of three ways: a single request per run, offset paging w
 ``$top`` / ``$skip``, or following next links.  Replaying them over the page table shows
 which recorded pages each strategy would have used and why it stopped.
 
-Page bodies are decoded once in Spark (record count and links per page); the per-run walks
-then see only that small page metadata, grouped by run with ``applyInPandas``.
+Page bodies are decoded once in Spark (record count and links per page).  Offset paging is
+then plain aggregations and joins on (run, step); following next links is a pointer walk,
+done per run with ``applyInPandas`` over the page metadata only (no bodies).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedway.operators import pages as P
+from feedway.session import checkpoint_root
 
 # Query option values in a page URL (plain or percent-encoded '$').
 TOP_PATTERN = r"[?&](?:\$|%24)top=([0-9]+)"
@@ -39,47 +41,64 @@ def _latest(group):
     return group.sort_values(["FETCHED_AT", "PAGE_ID"]).groupby("_k", sort=False).tail(1)
 
 
-def _walk_offsets(key, g):
-    entity, run = key
-    g = g.assign(_k=g["SKIP"])
-    by_skip = {int(r.SKIP): r for r in _latest(g[g["SKIP"].notna()]).itertuples()}
-    rows, reason = [], "missing"
-    first = by_skip.get(0)
-    top = int(first.TOP) if first is not None and pd.notna(first.TOP) and first.TOP > 0 else None
-    k = 0
-    while top is not None and k <= len(g):
-        page = by_skip.get(k * top)
-        if page is None:
-            reason = "missing"
-            break
-        if page.HTTP_STATUS != 200:
-            reason = "error"
-            break
-        if page.ROWS == 0:
-            reason = "empty"
-            break
-        rows.append([entity, run, k + 1, page.PAGE_ID, k * top, page.ROWS, False])
-        k += 1
-    for i in range(len(rows) - 1):
-        rows[i][6] = bool(rows[i][5] < top)
-    out = pd.DataFrame(rows, columns=["ENTITY_ID", "AUDIT_ID", "STEP", "PAGE_ID", "SKIP", "ROWS", "GAP"])
-    out["STOP_REASON"] = reason
-    return out
-
-
 def offset_paging(pages: DataFrame, control: DataFrame) -> DataFrame:
     """Offset-paged runs: pages read at skip 0, top, 2*top ... until an empty, missing or failed page.
 
     GAP marks a short page followed by a non-empty one: the service capped the page size and
     rows were skipped, so the entity must fail.
+
+    The walk needs no per-run loop: the page size comes from the run's skip-0 page, step k is
+    the latest recorded page at skip k*top, and the walk stops at the smallest step that is
+    failed, empty or missing (a step after a present one with no page of its own).  All of it
+    is aggregations and joins on the run and step, so a run with many pages spreads over tasks.
     """
+    run = ["ENTITY_ID", "AUDIT_ID"]
     p = P.page_row_counts(_source_pages(pages, control, "odata_v3"))
     meta = p.select(
-        "ENTITY_ID", "AUDIT_ID", "PAGE_ID", "HTTP_STATUS", "FETCHED_AT", "ROWS",
+        *run, "PAGE_ID", "HTTP_STATUS", "FETCHED_AT", "ROWS",
         F.regexp_extract("URL", TOP_PATTERN, 1).try_cast("bigint").alias("TOP"),
         F.regexp_extract("URL", SKIP_PATTERN, 1).try_cast("bigint").alias("SKIP"),
+    ).where(F.col("SKIP").isNotNull())
+    page = F.struct("PAGE_ID", "HTTP_STATUS", "ROWS", "TOP")
+    best = meta.groupBy(*run, "SKIP").agg(F.max_by(page, F.struct("FETCHED_AT", "PAGE_ID")).alias("_p"))
+    # one small row per recorded page; written once (lineage cut) because every step below
+    # reads it, so the page bodies are decoded a single time
+    checkpoint_root(pages.sparkSession)
+    best = best.select(*run, "SKIP", "_p.*").checkpoint(eager=True)
+    tops = best.where((F.col("SKIP") == 0) & (F.col("TOP") > 0)).select(*run, F.col("TOP").alias("_top"))
+    steps = (
+        best.drop("TOP")
+        .join(tops, run)
+        .where(F.col("SKIP") % F.col("_top") == 0)
+        .withColumn("_k", (F.col("SKIP") / F.col("_top")).cast("bigint"))
+    )
+    failed = F.coalesce(F.col("HTTP_STATUS") != 200, F.lit(True))
+    empty = F.coalesce(F.col("ROWS") == 0, F.lit(False))
+    stopped = steps.where(failed | empty).select(
+        *run, "_k", F.when(failed, F.lit("error")).otherwise(F.lit("empty")).alias("_reason")
+    )
+    present = steps.select(*run, "_k")
+    missing = (
+        present.select(*run, (F.col("_k") + 1).alias("_k"))
+        .join(present, [*run, "_k"], "left_anti")
+        .withColumn("_reason", F.lit("missing"))
+    )
+    stop = (
+        stopped.unionByName(missing)
+        .groupBy(*run)
+        .agg(F.min(F.struct("_k", "_reason")).alias("_s"))
+        .select(*run, F.col("_s._k").alias("_stop"), F.col("_s._reason").alias("STOP_REASON"))
+    )
+    chain = steps.join(stop, run).where(F.col("_k") < F.col("_stop"))
+    return chain.select(
+        *run,
+        (F.col("_k") + 1).cast("int").alias("STEP"),
+        "PAGE_ID",
+        "SKIP",
+        "ROWS",
+        ((F.col("ROWS") < F.col("_top")) & (F.col("_k") < F.col("_stop") - 1)).alias("GAP"),
+        "STOP_REASON",
     )
-    return meta.groupBy("ENTITY_ID", "AUDIT_ID").applyInPandas(_walk_offsets, OFFSET_SCHEMA)
 
 
 def _walk_links(key, g):

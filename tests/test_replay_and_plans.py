@@ -48,6 +48,25 @@ def test_link_following(spark):
                    (11, 1, 4, 1, None, "missing"), (12, 1, 6, 1, None, "end")]
 
 
+def test_offset_paging_latest_copy_off_grid_pages_and_failures(spark):
+    u = "https://example.test/s/E?%24top=2&%24skip="
+    later = T0 + dt.timedelta(seconds=1)
+    pages = spark.createDataFrame([
+        # run 20: skip 2 fetched twice (the later copy is empty), skip 3 is off the grid
+        (1, 1, 20, 1, u + "0", 200, T0, v2(2)), (2, 1, 20, 2, u + "2", 200, T0, v2(2)),
+        (3, 1, 20, 2, u + "2", 200, later, v2(0)), (4, 1, 20, 3, u + "3", 200, T0, v2(2)),
+        # run 21: the second page failed, later pages are not read
+        (5, 1, 21, 1, u + "0", 200, T0, v2(2)), (6, 1, 21, 2, u + "2", 503, T0, v2(2)),
+        (7, 1, 21, 3, u + "4", 200, T0, v2(2)),
+        # run 22: no page at skip 0, so nothing is read
+        (8, 1, 22, 1, u + "2", 200, T0, v2(2)),
+    ], PAGES)
+    control = spark.createDataFrame([(1, "odata_v2_json", "odata_v3")], CONTROL)
+    got = sorted((r.AUDIT_ID, r.STEP, r.PAGE_ID, r.SKIP, r.ROWS, r.GAP, r.STOP_REASON)
+                 for r in replay.offset_paging(pages, control).collect())
+    assert got == [(20, 1, 1, 0, 2, False, "empty"), (21, 1, 5, 0, 2, False, "error")]
+
+
 def test_merge_plan_stays_in_the_jvm(spark, sf001):
     plan = changes.cdc_merge(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
