@@ -6,12 +6,11 @@ which recorded pages each strategy would have used and why it stopped.
 
 Page bodies are decoded once in Spark (record count and links per page).  Offset paging is
 then plain aggregations and joins on (run, step); following next links is a pointer walk,
-done per run with ``applyInPandas`` over the page metadata only (no bodies).
+done by pointer doubling over the page metadata (no bodies).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +36,6 @@ def single_request(pages: DataFrame, control: DataFrame) -> DataFrame:
     return first.select("ENTITY_ID", "AUDIT_ID", "PAGE_ID", "URL", (F.col("HTTP_STATUS") == 200).alias("OK"), "ROWS")
 
 
-def _latest(group):
-    return group.sort_values(["FETCHED_AT", "PAGE_ID"]).groupby("_k", sort=False).tail(1)
-
-
 def offset_paging(pages: DataFrame, control: DataFrame) -> DataFrame:
     """Offset-paged runs: pages read at skip 0, top, 2*top ... until an empty, missing or failed page.
 
@@ -101,48 +96,70 @@ def offset_paging(pages: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def _walk_links(key, g):
-    entity, run = key
-    by_url = {r.URL: r for r in _latest(g.assign(_k=g["URL"])).itertuples()}
-    firsts = g[g["PAGE_NO"] == 1]
-    if firsts.empty:
-        return pd.DataFrame(columns=["ENTITY_ID", "AUDIT_ID", "STEP", "PAGE_ID", "URL", "ROWS", "DELTA_LINK", "STOP_REASON"])
-    page = next(_latest(firsts.assign(_k=1)).itertuples())
-    rows, seen, reason = [], set(), "end"
-    while True:
-        seen.add(page.PAGE_ID)
-        rows.append([entity, run, len(rows) + 1, page.PAGE_ID, page.URL, page.ROWS,
-                     page.DELTA_LINK if isinstance(page.DELTA_LINK, str) else None])
-        if page.HTTP_STATUS != 200 or not page.OK:
-            reason = "error"
-            break
-        if page.ROWS == 0:
-            reason = "empty"
-            break
-        if not isinstance(page.NEXT_LINK, str):
-            reason = "end"
-            break
-        nxt = by_url.get(page.NEXT_LINK)
-        if nxt is None:
-            reason = "missing"
-            break
-        if nxt.PAGE_ID in seen:
-            reason = "end"
-            break
-        page = nxt
-    out = pd.DataFrame(rows, columns=["ENTITY_ID", "AUDIT_ID", "STEP", "PAGE_ID", "URL", "ROWS", "DELTA_LINK"])
-    out["STOP_REASON"] = reason
-    return out
+def link_following(pages: DataFrame, control: DataFrame) -> DataFrame:
+    """Link-following runs: from page 1, follow each page's next link to the recorded page.
 
+    A next link is answered by the latest recorded page with that URL.  The walk stops on a
+    failed or empty page, a page without a next link ('end'), a link with no recorded page
+    ('missing'), or a link back to a page already read ('end').
 
-def link_following(pages: DataFrame, control: DataFrame) -> DataFrame:
-    """Link-following runs: from page 1, follow each page's next link to the recorded page."""
+    The walk is pointer doubling, not a loop per run: round k joins the pages reached so far
+    with a table of 2^k-step jumps, keeping each page's first visit, so a chain of n pages
+    takes about log2(n) rounds of joins keyed by page, and no run is gathered in one task.
+    """
+    run = ["ENTITY_ID", "AUDIT_ID"]
+    spark = pages.sparkSession
+    checkpoint_root(spark)
     d = P.decoded(_source_pages(pages, control, "sap"))
     ok = (F.col("HTTP_STATUS") == 200) & F.col("_d.ok")
     meta = d.select(
-        "ENTITY_ID", "AUDIT_ID", "PAGE_ID", "PAGE_NO", "URL", "HTTP_STATUS", "FETCHED_AT",
+        *run, "PAGE_ID", "PAGE_NO", "URL", "FETCHED_AT",
         F.coalesce(ok, F.lit(False)).alias("OK"),
         F.when(ok, F.size("_d.records")).otherwise(0).cast("bigint").alias("ROWS"),
         F.col("_d.next_link").alias("NEXT_LINK"), F.col("_d.delta_link").alias("DELTA_LINK"),
     )
-    return meta.groupBy("ENTITY_ID", "AUDIT_ID").applyInPandas(_walk_links, LINKED_SCHEMA)
+    info = F.struct("PAGE_ID", "URL", "OK", "ROWS", "NEXT_LINK", "DELTA_LINK")
+    newest = F.struct("FETCHED_AT", "PAGE_ID")
+    meta = meta.select(*run, "PAGE_NO", "URL", newest.alias("_at"), info.alias("_i")).checkpoint(eager=True)
+    by_url = meta.where(F.col("URL").isNotNull()).groupBy(*run, "URL").agg(F.max_by("_i", "_at").alias("_i"))
+    start = meta.where(F.col("PAGE_NO") == 1).groupBy(*run).agg(F.max_by("_i", "_at").alias("_i"))
+    nodes = by_url.select(*run, "_i.*").unionByName(start.select(*run, "_i.*")).dropDuplicates([*run, "PAGE_ID"])
+    targets = by_url.select(*run, F.col("URL").alias("NEXT_LINK"), F.col("_i.PAGE_ID").alias("_to"))
+    goes_on = F.col("OK") & (F.col("ROWS") != 0) & F.col("NEXT_LINK").isNotNull()
+    nodes = (
+        nodes.join(targets, [*run, "NEXT_LINK"], "left")
+        .select(
+            "*",
+            F.when(~F.col("OK"), "error")
+            .when(F.col("ROWS") == 0, "empty")
+            .when(F.col("NEXT_LINK").isNull(), "end")
+            .when(F.col("_to").isNull(), "missing")
+            .otherwise("end")
+            .alias("_stop"),
+        )
+        .checkpoint(eager=True)
+    )
+    jump = nodes.where(goes_on & F.col("_to").isNotNull()).select(*run, "PAGE_ID", "_to")
+    reached = start.select(*run, F.col("_i.PAGE_ID").alias("PAGE_ID"), F.lit(0).cast("bigint").alias("_d"))
+    reached = reached.checkpoint(eager=True)
+    size, span = reached.count(), 1
+    while size:
+        moved = reached.join(jump, [*run, "PAGE_ID"]).select(
+            *run, F.col("_to").alias("PAGE_ID"), (F.col("_d") + span).alias("_d")
+        )
+        grown = (
+            reached.unionByName(moved).groupBy(*run, "PAGE_ID").agg(F.min("_d").alias("_d"))
+            .checkpoint(eager=True)
+        )
+        grown_size = grown.count()
+        if grown_size == size:
+            break
+        first_half = jump.withColumnRenamed("_to", "_mid")
+        second_half = jump.withColumnRenamed("PAGE_ID", "_mid")
+        jump = first_half.join(second_half, [*run, "_mid"]).drop("_mid").checkpoint(eager=True)
+        reached, size, span = grown, grown_size, span * 2
+    chain = reached.join(nodes, [*run, "PAGE_ID"])
+    last = chain.groupBy(*run).agg(F.max_by("_stop", "_d").alias("STOP_REASON"))
+    return chain.join(last, run).select(
+        *run, (F.col("_d") + 1).cast("int").alias("STEP"), "PAGE_ID", "URL", "ROWS", "DELTA_LINK", "STOP_REASON"
+    )

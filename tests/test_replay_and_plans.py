@@ -67,6 +67,57 @@ def test_offset_paging_latest_copy_off_grid_pages_and_failures(spark):
     assert got == [(20, 1, 1, 0, 2, False, "empty"), (21, 1, 5, 0, 2, False, "error")]
 
 
+def _walk(rows):
+    """Follow next links one page at a time: the plain reading of the strategy."""
+    latest = {}
+    for r in sorted(rows, key=lambda r: (r["at"], r["id"])):
+        latest[r["url"]] = r
+    firsts = sorted((r for r in rows if r["no"] == 1), key=lambda r: (r["at"], r["id"]))
+    page, out, seen = firsts[-1], [], set()
+    while True:
+        seen.add(page["id"])
+        out.append(page["id"])
+        if page["n"] == 0:
+            return out, "empty"
+        if page["next"] is None:
+            return out, "end"
+        nxt = latest.get(page["next"])
+        if nxt is None:
+            return out, "missing"
+        if nxt["id"] in seen:
+            return out, "end"
+        page = nxt
+
+
+def test_link_following_long_chains_match_a_plain_walk(spark):
+    base = "https://example.test/s/E?p="
+    runs = {
+        # 13 pages, the last one empty
+        30: [(i, base + str(i), i + 1 if i < 13 else None, 0 if i == 13 else 1) for i in range(1, 14)],
+        # 9 pages, the last links back to page 4
+        31: [(i, base + str(i), i + 1 if i < 9 else 4, 1) for i in range(1, 10)],
+        # 6 pages, the last links to a page that was never recorded
+        32: [(i, base + str(i), i + 1, 1) for i in range(1, 7)],
+    }
+    rows, pid = [], 0
+    for run, pages in runs.items():
+        for no, url, nxt, n in pages:
+            pid += 1
+            rows.append(dict(id=pid, run=run, no=no, url=url, next=None if nxt is None else base + str(nxt), n=n, at=T0))
+    # page 5 of run 30 was fetched again later and that copy ends the chain
+    pid += 1
+    rows.append(dict(id=pid, run=30, no=5, url=base + "5", next=None, n=1, at=T0 + dt.timedelta(seconds=9)))
+    data = [(r["id"], 1, r["run"], r["no"], r["url"], 200, r["at"], v2(r["n"], r["next"])) for r in rows]
+    got = {}
+    for r in replay.link_following(spark.createDataFrame(data, PAGES),
+                                   spark.createDataFrame([(1, "odata_v2_json", "sap")], CONTROL)).collect():
+        got.setdefault(r.AUDIT_ID, []).append((r.STEP, r.PAGE_ID, r.STOP_REASON))
+    for run in runs:
+        ids, reason = _walk([r for r in rows if r["run"] == run])
+        assert sorted(got[run]) == [(i + 1, p, reason) for i, p in enumerate(ids)]
+    assert [p for _, p, _ in sorted(got[30])][-1] == pid
+
+
 def test_merge_plan_stays_in_the_jvm(spark, sf001):
     plan = changes.cdc_merge(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
