@@ -56,8 +56,12 @@ def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a small report as a Parquet table and return the table as written."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Write a small report as a Parquet table and return the table as written.
+
+    A report holds a row per column or per run, so it is written as one file; repartition
+    (not coalesce) keeps the stages that compute it parallel.
+    """
+    df.repartition(1).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
