@@ -142,25 +142,19 @@ def delete_flag(df: DataFrame, mode_column: str | None, delete_value: str) -> Co
     return F.lit(False)
 
 
-def merge_latest(
+def _staged_merge(
     replica: DataFrame,
     latest: DataFrame,
     keys: Sequence[str],
-    mode_column: str | None = DEFAULT_MODE,
-    delete_value: str = DEFAULT_DELETE,
-    guard_stale: bool = False,
+    mode_column: str | None,
+    delete_value: str,
+    guard_stale: bool,
 ) -> DataFrame:
-    """Apply one latest change per key to a replica (both typed alike).
+    """Replica rows and changes stacked, each row carrying its key's change and outcome.
 
-    Matched and delete: the key's rows go.  Matched otherwise: each of the key's rows is
-    replaced by the change.  Unmatched and not a delete: the change is inserted.  Keys with a
-    NULL part never match (plain equality), so their replica rows stay and their changes are
-    inserted.  With ``guard_stale`` a change older than the newest replica row of its key is
-    ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column.
-
-    The replica rows and the changes are stacked and grouped by key with one window, so each
-    side is read and shuffled once.  Rows with a NULL key part get a group of their own
-    (their side and their row hash), so they match nothing and do not pile up in one task.
+    Columns added: ``_side`` (1 replica, 2 change), ``_gside`` (0 for a complete key),
+    ``_change`` (the key's change as a struct ``_c0 ..`` plus ``_delete``), ``_held`` (replica
+    rows of the key) and ``_applies`` (the change is applied to the key).
     """
     cols = replica.columns
     if "_delete" not in latest.columns:
@@ -186,12 +180,37 @@ def merge_latest(
     if guard_stale:
         newest = F.max(F.when(~is_change, q(AUDIT_ID))).over(group)
         applies = applies & (newest.isNull() | (change.getField(f"_c{cols.index(AUDIT_ID)}") >= newest))
-    staged = stacked.select(
+    return stacked.select(
         "*",
         change.alias("_change"),
         held.alias("_held"),
         F.coalesce(applies, F.lit(False)).alias("_applies"),
     )
+
+
+def merge_latest(
+    replica: DataFrame,
+    latest: DataFrame,
+    keys: Sequence[str],
+    mode_column: str | None = DEFAULT_MODE,
+    delete_value: str = DEFAULT_DELETE,
+    guard_stale: bool = False,
+) -> DataFrame:
+    """Apply one latest change per key to a replica (both typed alike).
+
+    Matched and delete: the key's rows go.  Matched otherwise: each of the key's rows is
+    replaced by the change.  Unmatched and not a delete: the change is inserted.  Keys with a
+    NULL part never match (plain equality), so their replica rows stay and their changes are
+    inserted.  With ``guard_stale`` a change older than the newest replica row of its key is
+    ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column.
+
+    The replica rows and the changes are stacked and grouped by key with one window, so each
+    side is read and shuffled once.  Rows with a NULL key part get a group of their own
+    (their side and their row hash), so they match nothing and do not pile up in one task.
+    """
+    cols = replica.columns
+    staged = _staged_merge(replica, latest, keys, mode_column, delete_value, guard_stale)
+    is_change = F.col("_side") == 2
     # a change replaces each replica row of its key, or is inserted when the key has none
     keep = F.when(
         is_change, F.col("_applies") & ~F.col("_delete") & (F.col("_held") == 0)
@@ -205,6 +224,44 @@ def merge_latest(
     )
 
 
+def merge_key_classes(
+    replica: DataFrame,
+    latest: DataFrame,
+    keys: Sequence[str],
+    mode_column: str | None = DEFAULT_MODE,
+    delete_value: str = DEFAULT_DELETE,
+    guard_stale: bool = False,
+) -> DataFrame:
+    """Per key without NULL parts: what :func:`merge_latest` does to it, without running it twice.
+
+    Equal to :func:`key_classes` of the replica before and after the merge, but read off the
+    merge's own keyed window: inserted (no replica rows, a change that is not a delete),
+    deleted (an applied delete), unchanged (no applied change, or every replica row already
+    equals the change) or updated.  The replica is read and shuffled once.
+    """
+    cols = replica.columns
+    staged = _staged_merge(replica, latest, keys, mode_column, delete_value, guard_stale)
+    staged = staged.where(F.col("_gside") == 0)
+    is_change = F.col("_side") == 2
+    same = F.lit(True)
+    for i, c in enumerate(cols):
+        same = same & q(c).eqNullSafe(F.col("_change").getField(f"_c{i}"))
+    per_key = staged.groupBy(*[q(k) for k in keys], "_gside", "_ghash").agg(
+        F.max("_held").alias("_held"),
+        F.max("_applies").alias("_applies"),
+        F.max(F.col("_change._delete")).alias("_delete"),
+        F.min(F.when(~is_change, same)).alias("_same"),
+    )
+    change = (
+        F.when(F.col("_held") == 0, F.when(F.col("_applies") & ~F.col("_delete"), F.lit("inserted")))
+        .when(~F.col("_applies"), F.lit("unchanged"))
+        .when(F.col("_delete"), F.lit("deleted"))
+        .when(F.col("_same"), F.lit("unchanged"))
+        .otherwise(F.lit("updated"))
+    )
+    return per_key.select(*[q(k) for k in keys], change.alias("CHANGE")).where(F.col("CHANGE").isNotNull())
+
+
 def cdc_merge(
     replica: DataFrame,
     changes: DataFrame,
@@ -215,10 +272,36 @@ def cdc_merge(
     guard_stale: bool = False,
 ) -> DataFrame:
     """The replica after merging the latest landed change per key (see :func:`merge_latest`)."""
+    typed = typed_latest(replica, changes, keys, order_by, mode_column, delete_value)
+    return merge_latest(replica, typed, keys, mode_column, delete_value, guard_stale)
+
+
+def typed_latest(
+    replica: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: str | Sequence[str] | None = None,
+    mode_column: str | None = DEFAULT_MODE,
+    delete_value: str = DEFAULT_DELETE,
+) -> DataFrame:
+    """The latest landed change per key, typed like the replica, with its ``_delete`` flag."""
     latest = latest_per_key(changes, keys, order_by, count_column=None)
     flagged = latest.withColumn("_delete", delete_flag(latest, mode_column, delete_value))
-    typed = typed_like(flagged, replica.schema, carry=["_delete"])
-    return merge_latest(replica, typed, keys, mode_column, delete_value, guard_stale)
+    return typed_like(flagged, replica.schema, carry=["_delete"])
+
+
+def cdc_merge_classes(
+    replica: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: str | Sequence[str] | None = None,
+    mode_column: str | None = DEFAULT_MODE,
+    delete_value: str = DEFAULT_DELETE,
+    guard_stale: bool = False,
+) -> DataFrame:
+    """Per key, what :func:`cdc_merge` does to it (see :func:`merge_key_classes`)."""
+    typed = typed_latest(replica, changes, keys, order_by, mode_column, delete_value)
+    return merge_key_classes(replica, typed, keys, mode_column, delete_value, guard_stale)
 
 
 def key_classes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -94,9 +94,7 @@ def replica_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Keys inserted, updated, deleted and unchanged by the merge; all four classes listed."""
-    before = _replica(spark, folder)
-    after = cdc.cdc_merge(before, _changes(spark, folder), CHANGE_KEYS)
-    classes = cdc.key_classes(before, after, CHANGE_KEYS)
+    classes = cdc.cdc_merge_classes(_replica(spark, folder), _changes(spark, folder), CHANGE_KEYS)
     names = ["inserted", "updated", "deleted", "unchanged"]
     counts = classes.agg(*[F.count_if(F.col("CHANGE") == n).alias(n) for n in names])
     stack = "stack(4, " + ", ".join(f"'{n}', `{n}`" for n in names) + ") as (CHANGE, KEYS)"

@@ -83,5 +83,9 @@ def test_merge_matches_a_row_by_row_merge(spark, replica, changes, guard):
         latest.append(c)
     r = spark.createDataFrame(replica, "A string, B string, V string, AUDIT_ID bigint").repartition(3)
     w = spark.createDataFrame(latest, "A string, B string, V string, AUDIT_ID bigint, _delete boolean")
-    got = sorted((tuple(x) for x in cdc.merge_latest(r, w, ["A", "B"], guard_stale=guard).collect()), key=repr)
+    merged = cdc.merge_latest(r, w, ["A", "B"], guard_stale=guard)
+    got = sorted((tuple(x) for x in merged.collect()), key=repr)
     assert got == merged_by_hand(replica, latest, guard)
+    diffed = sorted(tuple(x) for x in cdc.key_classes(r, merged, ["A", "B"]).collect())
+    classes = sorted(tuple(x) for x in cdc.merge_key_classes(r, w, ["A", "B"], guard_stale=guard).collect())
+    assert classes == diffed
