@@ -96,6 +96,23 @@ def fragment_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(cut, "doc bigint, n bigint, fragment int, grams array<bigint>")
 
 
+def _grams(lists_: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = mixed(lists_.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+    row = np.repeat(np.arange(len(lists_)), pc.list_value_length(lists_).to_numpy(zero_copy_only=False))
+    return row, np.zeros(len(row), np.int32), keys
+
+
+def _with_possible_partners(sets: DataFrame) -> DataFrame:
+    """The sets of which at most a quarter is in no other one.
+
+    Copies are gone by now, so n-grams that only copies share no longer count.
+    """
+    size = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
+    shared = shared_keys(sets, "grams", "doc", _grams, buckets_for(size)).groupBy("doc").agg(F.sum(F.size("places")).alias("n_shared"))
+    kept = sets.select("doc", "n").distinct().join(shared, "doc").where(F.col("n") - F.col("n_shared") <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
+    return written(sets.join(written(kept.select("doc"), "set-candidates"), "doc", "left_semi"), "sets")
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough; overlaps are counted per fragment and summed."""
     left = sets.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
@@ -123,6 +140,15 @@ def _in_order():
     return Window.partitionBy("doc").orderBy("fragment").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _apart(grams: DataFrame, groups: DataFrame) -> DataFrame:
+    """(gram, doc, n, component, main): the n-grams that several groups have, with the largest of these groups."""
+    placed = grams.join(groups.withColumnRenamed("doc", "member"), F.col("doc") == F.col("member"), "left")
+    placed = written(placed.select("gram", "doc", "n", F.coalesce("component", "doc").alias("component")), "set-groups")
+    largest = (placed.groupBy("gram", "component").agg(F.count("*").alias("size")).groupBy("gram")
+               .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("n_groups")).where("n_groups > 1"))
+    return placed.join(largest.select("gram", "main"), "gram")
+
+
 def _fitting(a: str, b: str):
     """Sets of these sizes can be similar."""
     return (100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b))
@@ -145,23 +171,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     heads = classes.join(shared, F.col("head") == F.col("doc"), "left").where(missing <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
     heads = written(heads.select(F.col("head").alias("doc")).distinct(), "set-candidates")
     chosen = docs.withColumn("_doc", F.col(doc_id).cast("bigint")).join(heads.select(F.col("doc").alias("_doc")), "_doc", "left_semi")
-    sets = written(fragment_sets(chosen, doc_id, text), "sets")
+    sets = _with_possible_partners(written(fragment_sets(chosen, doc_id, text), "sets"))
 
     grams = written(_prefixes(sets), "set-prefixes")
     lead = grams.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("last"), F.min_by("n", "doc").alias("n_a")).where("a < last")
-    pairs = written(grams.join(lead, "gram").where((F.col("doc") != F.col("a")) & _fitting("n", "n_a")).select("a", F.col("doc").alias("b")).distinct(), "set-pairs")
-    links = written(similar(pairs, sets), "similar")
-    groups = components(links).withColumnRenamed("doc", "member")
-
-    placed = grams.join(groups, F.col("doc") == F.col("member"), "left").select("gram", "doc", "n", F.coalesce("component", "doc").alias("component"))
-    placed = written(placed, "set-groups")
-    largest = (placed.groupBy("gram", "component").agg(F.count("*").alias("size")).groupBy("gram")
-               .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("n_groups")).where("n_groups > 1"))
-    apart = placed.join(largest.select("gram", "main"), "gram")
+    pairs = grams.join(lead, "gram").where((F.col("doc") != F.col("a")) & _fitting("n", "n_a")).select("a", F.col("doc").alias("b")).distinct()
+    links = written(similar(written(pairs, "set-pairs"), sets), "similar")
+    # What is still apart is compared in full.
+    groups = components(links)
+    apart = _apart(grams, groups)
     outside = apart.where("component <> main").select("gram", F.col("doc").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("of_x"))
     rest = outside.join(apart, "gram").where((F.col("of_x") != F.col("component")) & _fitting("n", "n_x"))
-    rest = rest.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(similar(written(rest, "set-pairs"), sets)))
+    rest = rest.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
+    groups = components(links.unionAll(written(similar(written(rest, "set-pairs"), sets), "similar")))
 
     named = classes.join(groups, F.col("head") == F.col("doc"), "left").select(
         "n", "a", "b", F.coalesce("component", "head").alias("component"))
