@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedway.llm.components import components
@@ -91,7 +91,7 @@ def fragment_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 n = np.bincount(row, minlength=stop - start)[row[first]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop].take(pa.array(row[first])), pa.array(n), pa.array(fragment[first].astype(np.int32)),
-                     lists(value.view(np.int64), np.append(first, len(row)))], ["doc", "n", "fragment", "grams"])
+                     lists((value ^ np.uint64(1 << 63)).view(np.int64), np.append(first, len(row)))], ["doc", "n", "fragment", "grams"])
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(cut, "doc bigint, n bigint, fragment int, grams array<bigint>")
 
@@ -124,36 +124,47 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """(gram, doc, n): the first quarter of each set in global order, and one more.
+    """(gram, doc, n, place, top): the first quarter of each set in global order, and one more, numbered, with the last of them.
 
     Similar sets share at least one of these, since at most a quarter of a set is not in its partner.
     """
-    before = F.coalesce(F.sum(F.size("grams")).over(_in_order()), F.lit(0))
-    room = F.floor(F.col("n") * (100 - SIMILARITY) / 100) + 1 - before
-    ordered = sets.withColumn("grams", F.array_sort("grams")).withColumn("room", room).where("room > 0")
-    return ordered.select(F.explode(F.expr("slice(grams, 1, cast(room as int))")).alias("gram"), "doc", "n")
+    of_doc = Window.partitionBy("doc")
+    before = F.coalesce(F.sum(F.size("grams")).over(of_doc.orderBy("fragment").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ordered = sets.select("doc", "n", F.array_sort("grams").alias("grams"), before.alias("before"))
+    room = (F.floor(F.col("n") * (100 - SIMILARITY) / 100) + 1 - F.col("before")).cast("int")
+    ordered = ordered.withColumn("room", room).where("room > 0").withColumn("grams", F.expr("slice(grams, 1, room)"))
+    ordered = ordered.withColumn("top", F.max(F.element_at("grams", -1)).over(of_doc))
+    return ordered.select("doc", "n", "before", "top", F.posexplode("grams").alias("place", "gram")).select(
+        "gram", "doc", "n", (F.col("place") + F.col("before") + 1).alias("place"), "top")
 
 
-def _in_order():
-    from pyspark.sql import Window
+def _possible(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in different components that share a gram and can be similar, by their sizes and by what the prefixes alone differ in.
 
-    return Window.partitionBy("doc").orderBy("fragment").rowsBetween(Window.unboundedPreceding, -1)
+    Similar sets differ in at most a seventh of their joint size.  The prefix that ends first lies
+    in the other's range, so all of it that isn't shared differs.
+    """
+    x = x.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("doc", "n", "place", "top", "component")])
+    y = y.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("doc", "n", "place", "top", "component")])
+    sizes = 100 * F.least("x_n", "y_n") >= SIMILARITY * F.greatest("x_n", "y_n")
+    met = x.join(y, "gram").where((F.col("x_component") != F.col("y_component")) & sizes).groupBy("x_doc", "y_doc").agg(
+        F.count("*").alias("common"), *[F.max(f"{s}_{c}").alias(f"{s}_{c}") for s in "xy" for c in ("n", "place", "top")])
+    prefix = lambda s: F.floor(F.col(f"{s}_n") * (100 - SIMILARITY) / 100) + 1
+    ends = F.when(F.col("x_top") <= F.col("y_top"), prefix("x") + F.col("y_place")).otherwise(prefix("y") + F.col("x_place"))
+    differ = (100 - SIMILARITY) * (F.col("x_n") + F.col("y_n"))
+    return (met.where((100 + SIMILARITY) * (ends - 2 * F.col("common")) <= differ)
+            .select(F.least("x_doc", "y_doc").alias("a"), F.greatest("x_doc", "y_doc").alias("b")).distinct())
 
 
 def _apart(grams: DataFrame, groups: DataFrame) -> DataFrame:
-    """(gram, doc, n, component, main): the n-grams that several groups have, with the largest of these groups."""
+    """The n-grams that several groups have, with each document's component and ``main``, the largest of these groups."""
     placed = grams.join(groups.withColumnRenamed("doc", "member"), F.col("doc") == F.col("member"), "left")
-    placed = written(placed.select("gram", "doc", "n", F.coalesce("component", "doc").alias("component")), "set-groups")
+    placed = written(placed.select("gram", "doc", "n", "place", "top", F.coalesce("component", "doc").alias("component")), "set-groups")
     largest = (placed.groupBy("gram", "component").agg(F.count("*").alias("size")).groupBy("gram")
                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("n_groups")).where("n_groups > 1"))
     return placed.join(largest.select("gram", "main"), "gram")
 
 
-def _fitting(a: str, b: str):
-    """Sets of these sizes can be similar."""
-    return (100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b))
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, n_shingles, component_id) for each row: documents linked by a similarity of 0.75 or more, directly or through others.
 
@@ -174,16 +185,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets = _with_possible_partners(written(fragment_sets(chosen, doc_id, text), "sets"))
 
     grams = written(_prefixes(sets), "set-prefixes")
-    lead = grams.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("last"), F.min_by("n", "doc").alias("n_a")).where("a < last")
-    pairs = grams.join(lead, "gram").where((F.col("doc") != F.col("a")) & _fitting("n", "n_a")).select("a", F.col("doc").alias("b")).distinct()
+    single = grams.withColumn("component", F.col("doc"))
+    lead = single.groupBy("gram").agg(F.min_by(F.struct("doc", "n", "place", "top", "component"), "doc").alias("first"), F.max("doc").alias("last"))
+    pairs = _possible(single, lead.where("first.doc < last").select("gram", "first.*"))
     links = written(similar(written(pairs, "set-pairs"), sets), "similar")
     # What is still apart is compared in full.
-    groups = components(links)
-    apart = _apart(grams, groups)
-    outside = apart.where("component <> main").select("gram", F.col("doc").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("of_x"))
-    rest = outside.join(apart, "gram").where((F.col("of_x") != F.col("component")) & _fitting("n", "n_x"))
-    rest = rest.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
-    groups = components(links.unionAll(written(similar(written(rest, "set-pairs"), sets), "similar")))
+    apart = _apart(grams, components(links))
+    rest = _possible(apart.where("component <> main"), apart)
+    groups = components(links.unionAll(similar(written(rest, "set-pairs"), sets)))
 
     named = classes.join(groups, F.col("head") == F.col("doc"), "left").select(
         "n", "a", "b", F.coalesce("component", "head").alias("component"))

@@ -24,7 +24,7 @@ from feedway.session import ensure_importable
 
 LENGTH = 50
 PART = 20
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 BYTES_PER_STRETCH = 16
 PACKED = "bucket int, settled boolean, docs array<bigint>, starts array<int>, counts array<int>, keys array<bigint>, data binary"
 SPANS = "doc bigint, starts array<int>, ends array<int>"
