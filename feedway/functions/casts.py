@@ -22,16 +22,18 @@ TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
 # ISO date with optional time, fraction and zone: yyyy-mm-dd[(T| )hh:mm[:ss[.f+]]][Z|+hh:mm].
 ISO_TIMESTAMP_PATTERN = (
-    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
+    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?\s*$"
 )
 # OData v2 JSON dates: /Date(milliseconds)/ with an optional, ignored +hhmm / -hhmm offset.
-ODATA_DATE_PATTERN = r"^\s*/Date\((-?[0-9]{1,15})([+-][0-9]{4})?\)/\s*$"
+ODATA_DATE_PATTERN = r"^\s*/Date\((-?[0-9]+)([+-][0-9]{4})?\)/\s*$"
 
 INTEGER_TYPE = T.DecimalType(38, 0)
 DECIMAL_TYPE = T.DecimalType(38, 10)
 _EPOCH = "1970-01-01 00:00:00"
+# Milliseconds that a timestamp, a 64-bit count of microseconds, can hold.
+MAX_MILLIS = (1 << 63) // 1000 - 1
 
 
 def _col(c: Column | str) -> Column:
@@ -82,13 +84,15 @@ def cast_boolean(c: Column | str) -> Column:
 def cast_timestamp(c: Column | str) -> Column:
     """timestamp_ntz from ISO text (zone dropped, wall clock kept) or /Date(ms)/ (UTC).
 
-    The guard accepts only full dates with optional time; Spark's cast then drops the zone,
-    keeps the wall-clock time and truncates fractions to microseconds.
+    The guard accepts only full dates with optional time and takes the zone off; Spark's cast
+    then truncates fractions to microseconds.  Dates beyond what a timestamp holds are NULL.
     """
     c = _col(c)
     millis = F.regexp_extract(c, ODATA_DATE_PATTERN, 1).try_cast("bigint")
+    millis = F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), millis)
     odata = F.timestamp_add("MILLISECOND", millis, F.lit(_EPOCH).cast(T.TimestampNTZType()))
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast(T.TimestampNTZType())).when(
+    wall_clock = F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, 1)
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), wall_clock.try_cast(T.TimestampNTZType())).when(
         c.rlike(ODATA_DATE_PATTERN), odata
     )
 

@@ -45,9 +45,10 @@ def flag(c: Column | str) -> Column:
 
 
 def key_list(c: Column | str) -> Column:
-    """Business keys: split on ';' if present, else ','; parts trimmed; blanks dropped."""
+    """Business keys: a JSON list, or split on ';' if present, else ','; parts trimmed; blanks dropped."""
     c = _col(c)
-    parts = F.when(F.instr(c, ";") > 0, F.split(c, ";")).otherwise(F.split(c, ","))
+    listed = F.from_json(F.when(trimmed(c).startswith("["), c), "array<string>")
+    parts = F.coalesce(listed, F.when(F.instr(c, ";") > 0, F.split(c, ";")).otherwise(F.split(c, ",")))
     keys = F.filter(F.transform(parts, lambda p: trimmed(p)), lambda p: p != "")
     return F.coalesce(keys, F.array().cast("array<string>"))
 
@@ -60,8 +61,19 @@ def joined_keys(keys: Column | str) -> Column:
 
 def selection_parsed(c: Column | str) -> Column:
     """The selection JSON as a variant, NULL when it is not a JSON object."""
-    v = F.try_parse_json(_col(c))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return one_object(_col(c))
+
+
+def one_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else NULL.
+
+    The parser ignores what follows a complete value, so the text is parsed as a member that
+    another one has to follow.
+    """
+    v = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    value = F.try_variant_get(v, "$.value", "variant")
+    whole = F.try_variant_get(v, "$.end", "int") == 1
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def selection_member(parsed: Column, name: str) -> Column:

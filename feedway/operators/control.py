@@ -189,14 +189,19 @@ def resume_points(control: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _decoded(text: Column) -> Column:
+    """Percent-decoded text; text with a bare '%' stays as it is."""
+    return F.coalesce(F.try_url_decode(text), text)
+
+
 def _query_pairs(query: Column) -> Column:
     """'&'-separated name=value pairs, percent-decoded, as array<struct<k,v>> in order."""
     parts = F.filter(F.split(query, "&"), lambda p: p != "")
     return F.transform(
         parts,
         lambda p: F.struct(
-            F.try_url_decode(F.substring_index(p, "=", 1)).alias("k"),
-            F.try_url_decode(
+            _decoded(F.substring_index(p, "=", 1)).alias("k"),
+            _decoded(
                 F.when(F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, 1 << 30)).otherwise(F.lit(""))
             ).alias("v"),
         ),

@@ -105,7 +105,7 @@ def decode_json_page(body, fmt, url):
         doc = json.loads(body, object_pairs_hook=_Pairs, parse_float=_Raw, parse_int=_Raw,
                          parse_constant=_Raw)
     except ValueError as exc:
-        return False, f"invalid json: {exc}"[:200], None, None, None
+        return False, f"invalid json: {exc}", None, None, None
     if not isinstance(doc, _Pairs):
         return True, None, [], None, None
     if fmt == "odata_v4_json":
@@ -135,7 +135,7 @@ def decode_atom_page(body):
     try:
         root = ET.fromstring(body)
     except ET.ParseError as exc:
-        return False, f"invalid xml: {exc}"[:200], None, None, None
+        return False, f"invalid xml: {exc}", None, None, None
     entry_tag = f"{{{ATOM_NS}}}entry"
     entries = [root] if root.tag == entry_tag else root.findall(entry_tag)
     records = []
@@ -173,7 +173,7 @@ def decode_edmx(body):
     try:
         root = ET.fromstring(body)
     except ET.ParseError as exc:
-        return False, f"invalid xml: {exc}"[:200], None
+        return False, f"invalid xml: {exc}", None
     props = []
     for et in root.iter():
         if _local(et.tag) != "EntityType":
@@ -198,3 +198,8 @@ def decode_edmx_docs(body: pd.Series) -> pd.DataFrame:
         out.append((ok, err, [dict(zip(("entity_type", "position", "raw_name", "edm_type", "nullable"), p))
                               for p in props] if props is not None else None))
     return pd.DataFrame(out, columns=["ok", "error", "properties"])
+
+
+# Each use of a decoded field would otherwise decode the body again.
+decode_pages = decode_pages.asNondeterministic()
+decode_edmx_docs = decode_edmx_docs.asNondeterministic()

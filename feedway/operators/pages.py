@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedway.operators import decoders
-from feedway.operators.joins import broadcast_if_small
 from feedway.session import ensure_importable
 
 RUN = ["ENTITY_ID", "AUDIT_ID"]
@@ -33,7 +32,7 @@ def entity_formats(control: DataFrame) -> DataFrame:
 
 def with_formats(pages: DataFrame, control: DataFrame) -> DataFrame:
     """Pages of configured entities with their FORMAT and SOURCE_TYPE (control is small)."""
-    return pages.join(broadcast_if_small(entity_formats(control)), "ENTITY_ID", "inner")
+    return pages.join(entity_formats(control), "ENTITY_ID", "inner")
 
 
 def latest_copies(pages: DataFrame) -> DataFrame:
@@ -46,6 +45,16 @@ def latest_copies(pages: DataFrame) -> DataFrame:
     return best.select(*[F.col("_p").getField(c).alias(c) for c in pages.columns])
 
 
+def latest_usable_copies(pages: DataFrame) -> DataFrame:
+    """One page per (entity, run, page number): the latest fetch whose body parses.
+
+    Only page numbers are grouped; bodies stay where they are.
+    """
+    usable = decoded(pages).where("_d.ok").select(*PAGE_KEY, "PAGE_ID", "FETCHED_AT")
+    best = usable.groupBy(*PAGE_KEY).agg(F.max_by("PAGE_ID", F.struct("FETCHED_AT", "PAGE_ID")).alias("PAGE_ID"))
+    return pages.join(best.select("PAGE_ID"), "PAGE_ID", "left_semi").select(*pages.columns)
+
+
 def decoded(pages: DataFrame) -> DataFrame:
     """Pages with their decoded payload in column ``_d`` (ok, error, records, links)."""
     ensure_importable(pages.sparkSession)

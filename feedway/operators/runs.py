@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedway.functions.casts import cast_timestamp
+from feedway.functions.control import one_object
 
 LOG_RECORD_SCHEMA = (
     "struct<Id:string,AuditID:string,Guid:string,JobName:string,JobScheduler:string,"
@@ -19,8 +20,7 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def _is_one_object(line):
-    v = F.try_parse_json(line)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return one_object(line).isNotNull()
 
 
 def log_records(lines: DataFrame) -> DataFrame:
@@ -49,9 +49,10 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with the reason."""
     blank = F.trim(F.col("LINE")) == ""
     bad = lines.where(~_is_one_object(F.col("LINE")))
+    other = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"value":'), "LINE", F.lit(',"end":1}'))), "$.end", "int") == 1
     return bad.select(
         "LOG_FILE", "LINE_NO",
-        F.when(blank, "blank").when(F.try_parse_json("LINE").isNull(), "not_json").otherwise("not_object").alias("REASON"),
+        F.when(blank, "blank").when(other, "not_object").otherwise("not_json").alias("REASON"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -194,17 +195,26 @@ def entity_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return schema
 
 
-def entity_field_names(spark: SparkSession, docs: DataFrame, entity_id: int) -> list[str]:
-    """Declared field names of one entity in declaration order (metadata, a few dozen names)."""
+def landed_fields(names: Iterable[str]) -> dict[str, list[str]]:
+    """Landed column name -> names under which records carry it, from declared or received names."""
+    fields: dict[str, list[str]] = {}
+    for name in names:
+        fields.setdefault(landed_name(name), []).append(name)
+    return fields
+
+
+def entity_field_names(spark: SparkSession, docs: DataFrame, entity_id: int) -> dict[str, list[str]]:
+    """Declared fields of one entity in declaration order (metadata, a few dozen names)."""
     props = M.entity_properties(docs).where(F.col("ENTITY_ID") == entity_id).orderBy("POSITION")
-    return [landed_name(r.NAME) for r in props.select("NAME").collect()]
+    return landed_fields(r.NAME for r in props.select("NAME").collect())
 
 
-def landing_records(pages: DataFrame, control: DataFrame, entity_id: int, fields: list[str]) -> DataFrame:
+def landing_records(pages: DataFrame, control: DataFrame, entity_id: int, fields: dict[str, list[str]]) -> DataFrame:
     """An entity's records as landing rows: the declared fields as text, stamped with AUDIT_ID."""
     p = P.with_formats(pages, control).where((F.col("ENTITY_ID") == entity_id) & (F.col("HTTP_STATUS") == 200))
-    recs = P.records(P.latest_copies(p))
-    return recs.select(*[F.col("RECORD").getItem(f).alias(f) for f in fields if f != "AUDIT_ID"], "AUDIT_ID")
+    recs = P.records(P.latest_usable_copies(p))
+    value = lambda f: F.coalesce(*[F.col("RECORD").getItem(n) for n in dict.fromkeys([f, *fields[f]])])
+    return recs.select(*[value(f).alias(f) for f in fields if f != "AUDIT_ID"], "AUDIT_ID")
 
 
 def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from feedway.operators import tables as TB
 from feedway.operators import typed as TY
 from feedway.functions.casts import spark_type_for_edm
 from feedway.functions.names import landed_name
-from feedway.plans.payloads import SALES_ENTITY, INSPECTION_ENTITY, landing_records
+from feedway.plans.payloads import SALES_ENTITY, INSPECTION_ENTITY, landed_fields, landing_records
 from feedway.plans.tables import entity_columns, landing_scan
 from feedway.session import scratch_dir
 from feedway.sources import landing, replay
@@ -83,9 +83,8 @@ def replicate(
     base = f"{workdir}/entity={entity_id}"
     try:
         land_path = f"{base}/landing"
-        seen = Observation(f"landed_{entity_id}")
-        landing.write_batches(landed.observe(seen, F.count(F.lit(1)).alias("rows")), land_path)
-        rows_landed = int(seen.get["rows"])
+        landing.write_batches(landed, land_path)
+        rows_landed = landing.read_batches(spark, land_path).count() if landing.has_batches(spark, land_path) else 0
         if rows_landed == 0:
             return EntityResult(entity_id, source_instance, 0, None, 0, None, delta_url, started, _now())
         landed_back = landing.read_batches(spark, land_path)
@@ -141,7 +140,10 @@ def replicate_entity(spark: SparkSession, folder: str, entity_id: int = SALES_EN
         landed, replica = read_table(spark, folder, CHANGE_ROWS), read_table(spark, folder, REPLICA_ROWS)
     else:
         landed, replica = landing_scan(spark, folder), _empty_typed(spark, columns)
-    result = replicate(spark, workdir, entity_id, settings.SOURCE_INSTANCE, keys, landed, replica, columns)
+    pages = read_table(spark, folder, RESPONSE_PAGES).where(F.col("ENTITY_ID") == entity_id)
+    link = P.page_links(pages, control).agg(F.max_by("DELTA_LINK", F.when(F.col("DELTA_LINK").isNotNull(), F.struct("AUDIT_ID", "PAGE_NO")))).first()[0]
+    result = replicate(spark, workdir, entity_id, settings.SOURCE_INSTANCE, keys, landed, replica, columns,
+                       delta_url=link, archive=settings.ARCHIVE_ENABLED)
     run_guid = str(uuid.uuid4())
     audit_id = landed.select(F.max("AUDIT_ID")).first()[0]
     outcomes = outcomes_frame(spark, [result], run_guid, audit_id)
@@ -168,10 +170,13 @@ def fetched_pages(pages: DataFrame, control: DataFrame, entity_id: int, source_t
             .when(F.col("STOP_REASON") == "error", F.lit("offset paging stopped at a failed page"))
     elif source_type == "sap":
         chain = replay.link_following(mine, control)
-        bad = F.when(F.col("STOP_REASON") == "error", F.lit("link following stopped at a failed or unparsable page"))
+        bad = F.when(F.col("STOP_REASON") == "error", F.lit("link following stopped at a failed or unparsable page")) \
+            .when(F.col("STOP_REASON") == "missing", F.lit("a next link leads to a page that was not received"))
     else:
         raise ValueError(f"unknown source type: {source_type}")
-    per_run = chain.groupBy("AUDIT_ID").agg(F.max(bad).alias("REASON"))
+    broken = P.quarantine(mine, control).select("PAGE_ID", F.col("REASON").alias("_broken"))
+    per_run = chain.withColumn("_bad", bad).join(broken, "PAGE_ID", "left").groupBy("AUDIT_ID").agg(
+        F.max(F.coalesce("_bad", "_broken")).alias("REASON"))
     runs = per_run.orderBy("AUDIT_ID").collect()
     failed = [(r.AUDIT_ID, r.REASON) for r in runs if r.REASON is not None]
     if runs and runs[-1].REASON is not None:
@@ -186,14 +191,14 @@ def _page_landing(spark, folder, entity_id: int, fmt: str, docs: DataFrame, page
     collisions = M.name_collisions(declared).limit(1).collect()
     if collisions:
         raise ValueError(f"declared names collide without case: {collisions[0].NAMES}")
-    fields = [landed_name(r.NAME) for r in declared.select("NAME").collect()]
+    fields = landed_fields(r.NAME for r in declared.select("NAME").collect())
     if not fields:
         log.warning("entity %s has no usable metadata; its columns stay text", entity_id)
         p = P.with_formats(pages, control).where((F.col("ENTITY_ID") == entity_id) & (F.col("HTTP_STATUS") == 200))
         conformed = S.conformed_fields(P.records(P.latest_copies(p)))
         firsts = conformed.groupBy("FIELD").agg(F.min(F.struct("AUDIT_ID", "POSITION")).alias("_f")).orderBy("_f")
-        fields = [r.FIELD for r in firsts.collect()]
-    return landing_records(pages, control, entity_id, fields), fields
+        fields = landed_fields(r.FIELD for r in firsts.collect())
+    return landing_records(pages, control, entity_id, fields), list(fields)
 
 
 def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P01") -> DataFrame:

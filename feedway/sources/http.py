@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import itertools
 import json
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -33,7 +35,6 @@ PAGE_TABLE_SCHEMA = (
 )
 DEFAULT_PAGE_SIZE = 2000
 DEFAULT_TIMEOUT_S = 300
-MAX_PAGES = 100_000
 
 
 class HttpTransport:
@@ -81,8 +82,11 @@ def _with_options(url: str, options: list[tuple[str, str]]) -> str:
     return url + ("&" if "?" in url else "?") + encode_options(options)
 
 
-def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> list[tuple]:
-    """All pages of one request under its strategy, as page-table rows.
+def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> Iterator[tuple]:
+    """All pages of one request under its strategy, as page-table rows, one at a time.
+
+    A link chain ends at a link seen before; an offset fetch fails when the service sends a
+    page again instead of going on, since the rest would be lost.
 
     ``pushdown`` options ($select, $filter, $orderby) go on the first request of a single or
     linked fetch (next links already carry them) and on every page of an offset fetch.
@@ -90,28 +94,34 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
     strategy = request.get("strategy", "single")
     fmt = request.get("format") or "atom_xml_v3"
     url = _with_options(request["url"], pushdown or [])
-    rows = []
 
-    def get(page_no: int, u: str):
+    def get(page_no: int, u: str) -> tuple:
         status, body = transport.get(u)
-        rows.append((request["entity_id"], request["audit_id"], page_no, u, status,
-                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
-        return status, body
+        return (request["entity_id"], request["audit_id"], page_no, u, status,
+                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
 
     if strategy == "single":
-        get(1, url)
+        yield get(1, url)
     elif strategy == "offset":
         top = int(request.get("top") or DEFAULT_PAGE_SIZE)
-        for page_no in range(1, MAX_PAGES + 1):
-            status, body = get(page_no, _with_paging(url, top, (page_no - 1) * top))
+        before = None
+        for page_no in itertools.count(1):
+            page = get(page_no, _with_paging(url, top, (page_no - 1) * top))
+            yield page
+            status, body = page[4], page[6]
             ok, _, records, _, _ = decode_page(body, fmt, url) if status == 200 else (False, None, None, None, None)
             if not ok or not records:
                 break
+            if records == before:
+                raise RuntimeError(f"{page[3]} repeats the page before it")
+            before = records
     elif strategy == "linked":
         seen = set()
-        for page_no in range(1, MAX_PAGES + 1):
+        for page_no in itertools.count(1):
             seen.add(url)
-            status, body = get(page_no, url)
+            page = get(page_no, url)
+            yield page
+            status, body = page[4], page[6]
             if status != 200:
                 break
             ok, _, records, nxt, _ = decode_page(body, fmt, url)
@@ -120,7 +130,6 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
             url = nxt
     else:
         raise ValueError(f"unknown strategy: {strategy}")
-    return rows
 
 
 class _Request(InputPartition):

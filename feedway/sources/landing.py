@@ -19,14 +19,11 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_batches(df: DataFrame, path: str) -> None:
     """Land rows as Parquet partitioned by AUDIT_ID, replacing the runs present in ``df``.
 
-    Rows are range-partitioned on (AUDIT_ID, row hash): small runs share a task and land as
-    few files, while one huge run still spreads over many tasks, since the hash orders rows
-    within a run.  Files are also capped in rows.
+    Rows are brought together by run, so that small runs land as few files; adaptive execution
+    splits a huge run over many tasks.  The input runs once.  Files are also limited in rows.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     (
-        df.repartitionByRange(n, F.col(AUDIT_ID), row_hash)
+        df.hint("rebalance", AUDIT_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
@@ -58,6 +55,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any run has been landed; an empty extraction leaves no partition."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and any(s.getPath().getName().startswith(f"{AUDIT_ID}=") for s in fs.listStatus(hpath))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)

@@ -11,9 +11,12 @@ from feedway.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder read as a file stream; new files of that table arrive as batches."""
+    """A table of the folder read as a file stream; new files of that table arrive as batches.
+
+    A file stream takes a folder or a pattern; the pattern fits a table kept as one file, too.
+    """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return spark.readStream.schema(schema).parquet(table_path(folder, name)[:-1] + "[t]")
 
 
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
@@ -23,7 +26,11 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = N
     stops; a rerun with the same checkpoint resumes where the last committed batch ended.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
+        q.stop()
+        raise TimeoutError(f"the stream has not processed everything within {timeout_s} s")
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:

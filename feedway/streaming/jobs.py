@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedway.operators import cdc, control as CT, pages as P, runs as R
 from feedway.operators.cdc import q
-from feedway.plans.payloads import SALES_ENTITY, entity_field_names
+from feedway.plans.payloads import SALES_ENTITY, entity_field_names, landing_records
 from feedway.sources import landing
 from feedway.sources.replica_store import ReplicaStore
 from feedway.streaming.common import drain, for_each_batch, table_stream
@@ -42,8 +42,7 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFr
     def land(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if landing.path_exists(spark, sink):
-            runs = [r.AUDIT_ID for r in fresh.select("AUDIT_ID").distinct().collect()]
-            present = spark.read.parquet(sink).where(F.col("AUDIT_ID").isin(runs))
+            present = spark.read.parquet(sink).join(fresh.select("AUDIT_ID").distinct(), "AUDIT_ID", "left_semi")
             present = present.select(*[q(c) for c in cols])
             fresh = fresh.join(present, _null_safe_equal(fresh, present, cols), "left_anti")
         fresh.write.mode("append").partitionBy("AUDIT_ID").parquet(sink)
@@ -76,12 +75,9 @@ def land_pages(spark: SparkSession, folder: str, workdir: str, entity_id: int =
         batch.write.mode("append").partitionBy("AUDIT_ID").parquet(store)
         P.quarantine(batch, control).withColumn("BATCH_ID", F.lit(batch_id)) \
             .write.mode("append").parquet(quarantine)
-        runs = [r.AUDIT_ID for r in batch.select("AUDIT_ID").distinct().collect()]
-        stored = spark.read.parquet(store).where(F.col("AUDIT_ID").isin(runs)).dropDuplicates(["PAGE_ID"])
-        p = P.with_formats(stored, control).where(F.col("HTTP_STATUS") == 200)
-        recs = P.records(P.latest_copies(p))
-        rows = recs.select(*[F.col("RECORD").getItem(f).alias(f) for f in fields if f != "AUDIT_ID"], "AUDIT_ID")
-        landing.write_batches(rows, target)
+        runs = batch.select("AUDIT_ID").distinct()
+        stored = spark.read.parquet(store).join(runs, "AUDIT_ID", "left_semi").dropDuplicates(["PAGE_ID"])
+        landing.write_batches(landing_records(stored, control, entity_id, fields), target)
 
     drain(for_each_batch(stream, land), f"{workdir}/checkpoint")
     names = [f for f in fields if f != "AUDIT_ID"]
@@ -141,22 +137,27 @@ def sync_replica(
 ) -> DataFrame:
     """Apply a stream of landed change batches to a replica, restartably.
 
-    The replica is versioned under ``workdir`` (see :class:`ReplicaStore`); its commit log
-    records, per version, the highest AUDIT_ID applied.  Each micro-batch skips runs at or
-    below that mark, merges the rest (one latest change per key across them), writes the next
-    version and only then commits it, so a batch is never half-applied and a re-delivered or
-    older batch is skipped.  ``start`` is the replica before any batch.
+    Each micro-batch is kept under ``workdir`` first.  The keys it touches are then merged from
+    all their changes kept so far, so a run that arrives in parts, late or twice gives the same
+    replica as one that arrives whole.  Rows without a full key are merged anew from ``start``,
+    the replica before any batch.  The next version (see :class:`ReplicaStore`) is written in
+    full and only then committed.
     """
-    store = ReplicaStore(spark, f"{workdir}/replica")
+    store, received = ReplicaStore(spark, f"{workdir}/replica"), f"{workdir}/received"
+    full_key = reduce(lambda a, b: a & b, [q(k).isNotNull() for k in keys])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = store.applied_audit_id()
-        feed = batch if applied is None else batch.where(F.col("AUDIT_ID") > applied)
-        top = feed.select(F.max("AUDIT_ID")).first()[0]
+        batch.write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
+        changes = spark.read.schema(batch.schema).option("recursiveFileLookup", "true").parquet(received)
+        arrived = spark.read.schema(batch.schema).parquet(f"{received}/batch={batch_id}")
+        top = arrived.select(F.max("AUDIT_ID")).first()[0]
         if top is None:
             return
-        path = store.write(cdc.cdc_merge(store.current(start), feed, list(keys)))
-        store.commit(path, top)
+        touched = arrived.where(full_key).select(*[q(k) for k in keys]).distinct()
+        keyed = cdc.cdc_merge(store.current(start).where(full_key), changes.join(touched, list(keys), "left_semi").select(*[q(c) for c in batch.columns]), list(keys))
+        others = cdc.cdc_merge(start.where(~full_key), changes.where(~full_key), list(keys))
+        path = store.write(keyed.unionByName(others))
+        store.commit(path, max(top, store.applied_audit_id() or top))
 
     drain(for_each_batch(changes, apply), f"{workdir}/checkpoint")
     return store.current(start)

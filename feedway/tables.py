@@ -22,24 +22,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Inputs larger than this whose scan yields fewer tasks than the cluster has cores are spread.
-SPREAD_MIN_BYTES = 1 << 20
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table; Parquet gives column pruning and filter pushdown for free."""
-    return spread(spark.read.parquet(table_path(folder, name)))
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a scan that would run in too few tasks (a large file with one row group).
+    """Read one named table; Parquet gives column pruning and filter pushdown for free.
 
-    Many-file inputs already scan in parallel and are returned unchanged.  Otherwise a
-    round-robin repartition (not by key, so map-side combining still sees every hot key
-    split across tasks) lets the per-row work use every core.
+    ``spark.sql.files.maxPartitionBytes`` decides how many tasks a scan gets.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(parallelism) if size >= min_bytes else df
+    return spark.read.parquet(table_path(folder, name))

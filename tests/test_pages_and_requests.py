@@ -112,8 +112,8 @@ def test_fetch_sends_pushdown_options(spark, tmp_path):
             return 200, '{"d":{"results":[]}}'
 
     t = Recorder()
-    http.fetch({"entity_id": 1, "audit_id": 1, "url": "https://x/s/E", "strategy": "linked", "format": "odata_sap"}, t,
-               [("$select", "A,B"), ("$orderby", "A")])
+    list(http.fetch({"entity_id": 1, "audit_id": 1, "url": "https://x/s/E", "strategy": "linked", "format": "odata_sap"}, t,
+                    [("$select", "A,B"), ("$orderby", "A")]))
     assert t.urls == ["https://x/s/E?$select=A,B&$orderby=A"]
 
 
