@@ -28,7 +28,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(read(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda x: x["kind"].isin(*secrets.BASE))
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    counts = [F.size(F.filter("secrets", lambda x, k=kind: x["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in secrets.BASE]
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in secrets.BASE]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
