@@ -24,7 +24,7 @@ from feedway.session import ensure_importable
 
 LENGTH = 50
 PART = 20
-CHUNK = 1 << 18
+CHUNK = 1 << 19
 BYTES_PER_STRETCH = 16
 PACKED = "bucket int, settled boolean, docs array<bigint>, starts array<int>, counts array<int>, keys array<bigint>, data binary"
 SPANS = "doc bigint, starts array<int>, ends array<int>"
@@ -106,7 +106,9 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         chosen = np.sort(chosen | places.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for hashes, low, row, start, count, key in stretches(data, bounds):
-            k = np.flatnonzero(np.isin(row << 32 | start, chosen))
+            here = row << 32 | start
+            near = chosen[np.searchsorted(chosen, here[0]):np.searchsorted(chosen, here[-1], side="right")]
+            k = np.flatnonzero(np.isin(here, near))
             if not len(k):
                 continue
             doc, start, count, key, source = ids[row[k]], start[k], count[k], key[k], bounds[row[k]] + start[k] - low
@@ -204,7 +206,8 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     buckets = buckets_for(text_bytes(docs, "text") / BYTES_PER_STRETCH)
     shared = shared_keys(docs, "text", "doc", _keys, buckets).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
     shared = written(shared, "shared-stretches")
-    sent = docs.join(shared, "doc").select("doc", "text", "places").mapInArrow(lambda batches: _send(batches, buckets), PACKED)
+    # Stretches come with their bytes, so fewer of them fit in a bucket than keys do.
+    sent = docs.join(shared, "doc").select("doc", "text", "places").mapInArrow(lambda batches: _send(batches, 8 * buckets), PACKED)
     spans = sent.groupBy("bucket").applyInArrow(_meet, SPANS).groupBy("doc").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
     return docs.join(written(spans, "repeated-spans"), "doc", "left").select("doc", _cut(F.col("text"), F.col("starts"), F.col("ends")).alias("r")).select("doc", "r.*")
