@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedway.llm.components import components
@@ -28,6 +28,7 @@ WORDS = 5
 SIMILARITY = 75
 FRAGMENTS = 4
 CHARS_PER_WORD = 6
+PLACED = ("doc", "n", "alone", "place", "top")
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,20 +98,33 @@ def fragment_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _grams(lists_: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = mixed(lists_.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+    """Row, name and key of each n-gram; its name is the upper half of its hash."""
+    grams = lists_.flatten().to_numpy(zero_copy_only=False)
     row = np.repeat(np.arange(len(lists_)), pc.list_value_length(lists_).to_numpy(zero_copy_only=False))
-    return row, np.zeros(len(row), np.int32), keys
+    return row, (grams >> 32).astype(np.int32), mixed(grams.view(np.uint64))
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the n-grams of each row whose names are listed."""
+    for batch in batches:
+        kept = []
+        for grams, names in zip(batch.column("grams"), batch.column("names")):
+            grams, names = (x.values.to_numpy(zero_copy_only=False) for x in (grams, names))
+            kept.append(grams[np.isin((grams >> 32).astype(np.int32), names)])
+        grams = lists(np.concatenate([np.zeros(0, np.int64), *kept]), np.cumsum([0, *map(len, kept)]))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc", "n", "alone", "fragment")), grams], ["doc", "n", "alone", "fragment", "grams"])
 
 
 def _with_possible_partners(sets: DataFrame) -> DataFrame:
-    """The sets of which at most a quarter is in no other one.
+    """The sets of which at most a quarter is in no other one, without that part; ``alone`` is its size.
 
     Copies are gone by now, so n-grams that only copies share no longer count.
     """
     size = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
-    shared = shared_keys(sets, "grams", "doc", _grams, buckets_for(size)).groupBy("doc").agg(F.sum(F.size("places")).alias("n_shared"))
-    kept = sets.select("doc", "n").distinct().join(shared, "doc").where(F.col("n") - F.col("n_shared") <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
-    return written(sets.join(written(kept.select("doc"), "set-candidates"), "doc", "left_semi"), "sets")
+    shared = shared_keys(sets, "grams", "doc", _grams, buckets_for(size)).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("names"))
+    alone = F.col("n") - F.size("names")
+    kept = sets.join(written(shared, "set-candidates"), "doc").withColumn("alone", alone).where(alone <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
+    return written(kept.mapInArrow(_named, "doc bigint, n bigint, alone bigint, fragment int, grams array<bigint>"), "sets")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -124,42 +138,47 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """(gram, doc, n, place, top): the first quarter of each set in global order, and one more, numbered, with the last of them.
+    """(gram, doc, n, alone, place, top): the first n-grams of each set in global order, numbered, with the last of them.
 
-    Similar sets share at least one of these, since at most a quarter of a set is not in its partner.
+    At most a quarter of a set is not in a similar one.  What the set has alone is part of that,
+    so similar sets share one of the next n-grams up to a quarter, and one more.
     """
     of_doc = Window.partitionBy("doc")
     before = F.coalesce(F.sum(F.size("grams")).over(of_doc.orderBy("fragment").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ordered = sets.select("doc", "n", F.array_sort("grams").alias("grams"), before.alias("before"))
-    room = (F.floor(F.col("n") * (100 - SIMILARITY) / 100) + 1 - F.col("before")).cast("int")
-    ordered = ordered.withColumn("room", room).where("room > 0").withColumn("grams", F.expr("slice(grams, 1, room)"))
-    ordered = ordered.withColumn("top", F.max(F.element_at("grams", -1)).over(of_doc))
-    return ordered.select("doc", "n", "before", "top", F.posexplode("grams").alias("place", "gram")).select(
-        "gram", "doc", "n", (F.col("place") + F.col("before") + 1).alias("place"), "top")
+    ordered = sets.select("doc", "n", "alone", F.array_sort("grams").alias("grams"), before.alias("before")).where(F.size("grams") > 0)
+    ordered = ordered.withColumn("room", (_prefix(F.col("n"), F.col("alone")) - F.col("before")).cast("int")).where("room > 0")
+    ordered = ordered.withColumn("grams", F.expr("slice(grams, 1, room)")).withColumn("top", F.max(F.element_at("grams", -1)).over(of_doc))
+    return ordered.select("doc", "n", "alone", "before", "top", F.posexplode("grams").alias("place", "gram")).select(
+        "gram", "doc", "n", "alone", (F.col("place") + F.col("before") + 1).alias("place"), "top")
+
+
+def _prefix(n: Column, alone: Column) -> Column:
+    return F.floor(n * (100 - SIMILARITY) / 100) + 1 - alone
 
 
 def _possible(x: DataFrame, y: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents in different components that share a gram and can be similar, by their sizes and by what the prefixes alone differ in.
+    """Pairs (a, b) of documents in different components that share a gram and can be similar, by their sizes and by what surely differs.
 
-    Similar sets differ in at most a seventh of their joint size.  The prefix that ends first lies
-    in the other's range, so all of it that isn't shared differs.
+    Similar sets differ in at most a seventh of their joint size.  What a set has alone differs.
+    The prefix that ends first lies in the other's range, so all of it that isn't shared differs too.
     """
-    x = x.select("gram", *[F.col(c).alias(f"x_{c}") for c in ("doc", "n", "place", "top", "component")])
-    y = y.select("gram", *[F.col(c).alias(f"y_{c}") for c in ("doc", "n", "place", "top", "component")])
+    x = x.select("gram", *[F.col(c).alias(f"x_{c}") for c in (*PLACED, "component")])
+    y = y.select("gram", *[F.col(c).alias(f"y_{c}") for c in (*PLACED, "component")])
     sizes = 100 * F.least("x_n", "y_n") >= SIMILARITY * F.greatest("x_n", "y_n")
-    met = x.join(y, "gram").where((F.col("x_component") != F.col("y_component")) & sizes).groupBy("x_doc", "y_doc").agg(
-        F.count("*").alias("common"), *[F.max(f"{s}_{c}").alias(f"{s}_{c}") for s in "xy" for c in ("n", "place", "top")])
-    prefix = lambda s: F.floor(F.col(f"{s}_n") * (100 - SIMILARITY) / 100) + 1
+    may_differ = lambda number: (100 + SIMILARITY) * number <= (100 - SIMILARITY) * (F.col("x_n") + F.col("y_n"))
+    alone = F.col("x_alone") + F.col("y_alone")
+    met = x.join(y, "gram").where((F.col("x_component") != F.col("y_component")) & sizes & may_differ(alone)).groupBy("x_doc", "y_doc").agg(
+        F.count("*").alias("common"), *[F.max(f"{s}_{c}").alias(f"{s}_{c}") for s in "xy" for c in PLACED[1:]])
+    prefix = lambda s: _prefix(F.col(f"{s}_n"), F.col(f"{s}_alone"))
     ends = F.when(F.col("x_top") <= F.col("y_top"), prefix("x") + F.col("y_place")).otherwise(prefix("y") + F.col("x_place"))
-    differ = (100 - SIMILARITY) * (F.col("x_n") + F.col("y_n"))
-    return (met.where((100 + SIMILARITY) * (ends - 2 * F.col("common")) <= differ)
+    return (met.where(may_differ(alone + ends - 2 * F.col("common")))
             .select(F.least("x_doc", "y_doc").alias("a"), F.greatest("x_doc", "y_doc").alias("b")).distinct())
 
 
 def _apart(grams: DataFrame, groups: DataFrame) -> DataFrame:
     """The n-grams that several groups have, with each document's component and ``main``, the largest of these groups."""
     placed = grams.join(groups.withColumnRenamed("doc", "member"), F.col("doc") == F.col("member"), "left")
-    placed = written(placed.select("gram", "doc", "n", "place", "top", F.coalesce("component", "doc").alias("component")), "set-groups")
+    placed = written(placed.select("gram", *PLACED, F.coalesce("component", "doc").alias("component")), "set-groups")
     largest = (placed.groupBy("gram", "component").agg(F.count("*").alias("size")).groupBy("gram")
                .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("n_groups")).where("n_groups > 1"))
     return placed.join(largest.select("gram", "main"), "gram")
@@ -186,7 +205,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     grams = written(_prefixes(sets), "set-prefixes")
     single = grams.withColumn("component", F.col("doc"))
-    lead = single.groupBy("gram").agg(F.min_by(F.struct("doc", "n", "place", "top", "component"), "doc").alias("first"), F.max("doc").alias("last"))
+    lead = single.groupBy("gram").agg(F.min_by(F.struct(*PLACED, "component"), "doc").alias("first"), F.max("doc").alias("last"))
     pairs = _possible(single, lead.where("first.doc < last").select("gram", "first.*"))
     links = written(similar(written(pairs, "set-pairs"), sets), "similar")
     # What is still apart is compared in full.
