@@ -62,9 +62,13 @@ def decoded(pages: DataFrame) -> DataFrame:
 
 
 def records(pages: DataFrame) -> DataFrame:
-    """One row per record of the decoded pages, ROW_NO counting from 1 within the page."""
-    d = decoded(pages)
-    return d.select(
+    """One row per record of the pages, ROW_NO counting from 1 within the page."""
+    return decoded_records(decoded(pages))
+
+
+def decoded_records(pages: DataFrame) -> DataFrame:
+    """The records of pages that are decoded already."""
+    return pages.select(
         "PAGE_ID", "ENTITY_ID", "AUDIT_ID", "PAGE_NO",
         F.posexplode(F.col("_d.records")).alias("_pos", "RECORD"),
     ).select("PAGE_ID", "ENTITY_ID", "AUDIT_ID", "PAGE_NO", (F.col("_pos") + 1).alias("ROW_NO"), "RECORD")
@@ -79,10 +83,14 @@ def parsed_records(pages: DataFrame, control: DataFrame, fmt: str) -> DataFrame:
 def quarantine(pages: DataFrame, control: DataFrame, formats=decoders.KNOWN_FORMATS) -> DataFrame:
     """Pages that cannot be used, with PAGE_ID and the reason (status or parse error)."""
     p = with_formats(pages, control).where(F.col("FORMAT").isin(list(formats)))
-    d = decoded(p)
+    return unusable(decoded(p))
+
+
+def unusable(pages: DataFrame) -> DataFrame:
+    """Of decoded pages those that cannot be used, with the reason."""
     reason = F.when(F.col("HTTP_STATUS") != 200, F.concat(F.lit("http "), F.col("HTTP_STATUS").cast("string"))) \
         .when(~F.col("_d.ok"), F.col("_d.error"))
-    return d.select("PAGE_ID", "ENTITY_ID", "AUDIT_ID", "PAGE_NO", reason.alias("REASON")).where(F.col("REASON").isNotNull())
+    return pages.select("PAGE_ID", "ENTITY_ID", "AUDIT_ID", "PAGE_NO", reason.alias("REASON")).where(F.col("REASON").isNotNull())
 
 
 def page_links(pages: DataFrame, control: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from feedway.functions import casts
 from feedway.operators import cdc
 from feedway.operators.cdc import q
 from feedway.operators.ordered import sequence_within_keys
+from feedway.session import scratch_dir
+from feedway.sources.replica_store import ReplicaStore
 from feedway.tables import CHANGE_ROWS, REPLICA_ROWS, read_table
 
 CHANGE_KEYS = ("SALES_DOC", "ITEM_NO")
@@ -77,8 +79,16 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.latest_per_key(_changes(spark, folder), CHANGE_KEYS)
 
 
-def cdc_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.cdc_merge(_replica(spark, folder), _changes(spark, folder), CHANGE_KEYS)
+def cdc_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the latest change per key and switch the replica kept in ``target`` to the result.
+
+    A fresh target (by default a scratch folder) starts from the folder's replica.
+    """
+    store = ReplicaStore(spark, target or scratch_dir(spark, "replica"))
+    changes = _changes(spark, folder)
+    merged = cdc.cdc_merge(store.current(_replica(spark, folder)), changes, CHANGE_KEYS)
+    store.publish(merged, changes.select(F.max("AUDIT_ID")).first()[0], CHANGE_KEYS, CHANGE_KEYS)
+    return store.current()
 
 
 def stale_guarded_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,20 +38,34 @@ def _docs(spark, folder):
     return read_table(spark, folder, METADATA_DOCS)
 
 
-def parse_atom(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parsed_records(_pages(spark, folder), _control(spark, folder), "atom_xml_v3")
+def _parsed(spark: SparkSession, folder: str, fmt: str, target: str | None) -> DataFrame:
+    """Records of one format's pages.
+
+    Pages are decoded once and written to ``target`` (by default a fresh scratch folder);
+    those that cannot be used are listed in its table ``quarantine``.
+    """
+    target = target or scratch_dir(spark, "parsed")
+    pages = P.with_formats(_pages(spark, folder), _control(spark, folder)).where(F.col("FORMAT") == fmt)
+    P.decoded(pages).drop("BODY").write.parquet(f"{target}/pages")
+    pages = spark.read.parquet(f"{target}/pages")
+    P.unusable(pages).write.parquet(f"{target}/quarantine")
+    return P.decoded_records(pages.where("HTTP_STATUS = 200"))
+
+
+def parse_atom(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _parsed(spark, folder, "atom_xml_v3", target)
 
 
-def parse_odata_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parsed_records(_pages(spark, folder), _control(spark, folder), "odata_v2_json")
+def parse_odata_v2(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _parsed(spark, folder, "odata_v2_json", target)
 
 
-def parse_odata_v4(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parsed_records(_pages(spark, folder), _control(spark, folder), "odata_v4_json")
+def parse_odata_v4(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _parsed(spark, folder, "odata_v4_json", target)
 
 
-def parse_odata_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parsed_records(_pages(spark, folder), _control(spark, folder), "odata_sap")
+def parse_odata_delta(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _parsed(spark, folder, "odata_sap", target)
 
 
 def quarantined_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +248,8 @@ def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
-    recs = parse_odata_delta(spark, folder).where(F.col("ENTITY_ID") == SALES_ENTITY)
+    pages = _pages(spark, folder).where(F.col("ENTITY_ID") == SALES_ENTITY)
+    recs = P.parsed_records(pages, _control(spark, folder), "odata_sap")
     return P.stamp_run(recs).select("PAGE_ID", "ROW_NO", "AUDIT_ID", "RECORD")
 
 

@@ -96,15 +96,9 @@ def replicate(
             result = cdc.cdc_merge(replica, landed_back, keys)
         else:
             result = TY.typed_view(TY.current_batch(cdc.without_metadata(landed_back)), types)
-        store = ReplicaStore(spark, f"{base}/replica")
-        replica_path = store.write(result)
-        written = spark.read.parquet(replica_path)
-        required = [c for c, _, nullable in columns if not nullable and c in written.columns]
-        violations = TB.constraint_violations(written, required, keys) if keys else None
-        if violations is not None:
-            for r in violations.where(F.col("VIOLATIONS") > 0).collect():
-                log.warning("entity %s: constraint %s violated by %s rows", entity_id, r.CONSTRAINT_NAME, r.VIOLATIONS)
-        store.commit(replica_path, landed_back.select(F.max("AUDIT_ID")).first()[0])
+        required = [c for c, _, nullable in columns if not nullable and c in result.columns]
+        newest = landed_back.select(F.max("AUDIT_ID")).first()[0]
+        replica_path = ReplicaStore(spark, f"{base}/replica").publish(result, newest, required, keys)
         if archive:
             checks = TB.archive(spark, landed_back, f"{base}/archive", landed_back.select("AUDIT_ID").distinct())
             if checks.where(~F.col("OK")).limit(1).count() > 0:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedway.operators import runs as ops
+from feedway.session import scratch_dir
 from feedway.tables import LOG_LINES, RUN_OUTCOMES, read_table
 
 
-def parse_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.log_records(read_table(spark, folder, LOG_LINES)).drop("_guid_type")
+def parse_run_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed log records; other lines go to the table ``quarantine`` in ``target`` (by default a fresh scratch folder)."""
+    lines = read_table(spark, folder, LOG_LINES)
+    ops.quarantined_lines(lines).write.parquet(f"{target or scratch_dir(spark, 'run-log')}/quarantine")
+    return ops.log_records(lines).drop("_guid_type")
 
 
 def quarantined_log_lines(spark: SparkSession, folder: str) -> DataFrame:

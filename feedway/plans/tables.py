@@ -15,6 +15,7 @@ from feedway.operators import typed as TY
 from feedway.plans.payloads import INSPECTION_ENTITY, SALES_ENTITY, entity_schema
 from feedway.session import scratch_dir
 from feedway.sources import landing
+from feedway.sources.replica_store import ReplicaStore
 from feedway.tables import CHANGE_ROWS, LANDED_ANSWERS, REPLICA_ROWS, read_table
 
 INSPECTION_COLUMNS = [
@@ -44,10 +45,18 @@ def typed_view(spark: SparkSession, folder: str) -> DataFrame:
     return TY.typed_view(landing_scan(spark, folder), types)
 
 
-def full_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyless entity's replica after a reload: its newest batch, typed."""
-    types = entity_types(spark, folder, INSPECTION_ENTITY)
-    return TY.typed_view(TY.current_batch(landing_scan(spark, folder)), types)
+def full_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replace the keyless entity's replica, kept in ``target``, by its newest batch, typed.
+
+    Without landed rows the replica stays as it is.
+    """
+    store = ReplicaStore(spark, target or scratch_dir(spark, "replica"))
+    landed = landing_scan(spark, folder)
+    batch = TY.typed_view(TY.current_batch(landed), entity_types(spark, folder, INSPECTION_ENTITY))
+    newest = landed.select(F.max("AUDIT_ID")).first()[0]
+    if newest is not None:
+        store.publish(batch, newest)
+    return store.current(batch)
 
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:

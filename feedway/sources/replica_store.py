@@ -8,11 +8,17 @@ commit, so a failed write is never seen and a retried one simply writes its vers
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedway.operators.tables import constraint_violations
 from feedway.sources import landing
 
+log = logging.getLogger(__name__)
+
 COMMIT_SCHEMA = "VERSION long, APPLIED_AUDIT_ID long, PATH string"
 
 
@@ -44,6 +50,15 @@ class ReplicaStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def publish(self, df: DataFrame, applied_audit_id: int | None, required: Sequence[str] = (), keys: Sequence[str] = ()) -> str:
+        """Write the next version, warn about NULLs and repeated keys in it, make it current and return its folder."""
+        path = self.write(df)
+        if keys:
+            for r in constraint_violations(self.spark.read.parquet(path), required, keys).where("VIOLATIONS > 0").collect():
+                log.warning("%s: constraint %s violated by %s rows", self.root, r.CONSTRAINT_NAME, r.VIOLATIONS)
+        self.commit(path, applied_audit_id)
+        return path
+
     def commit(self, path: str, applied_audit_id: int | None) -> None:
         """Make a written version current."""
         last = self.last_commit()
