@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,13 +58,11 @@ class Encoder:
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in ids]
         self.rank = {names[i]: -model.get_score(i) for i in ids if not special[i]}
         self.id = {names[i]: i for i in ids if not special[i]}
-        self.raw = [n.replace(SPACE, " ").encode() for n in names]
-        for i in ids:
-            if model.is_control(i):
-                self.raw[i] = b""
-        self.raw[self.unknown] = " ⁇ ".encode()
+        raw = [b"" if model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in ids]
+        raw[self.unknown] = " ⁇ ".encode()
         for value, i in self.bytes.items():
-            self.raw[i] = bytes([value])
+            raw[i] = bytes([value])
+        self.raw = pa.array(raw, pa.large_binary())
         self.parts = self._merge_parts()
         self.automaton = ahocorasick.Automaton()
         for piece in self.parts:
@@ -147,9 +147,15 @@ class Encoder:
         packed = [known.get(w) or word(w) for w in self.cut.findall(text)]
         return np.frombuffer(b"".join([*packed, array("i", [self.end]).tobytes()]), np.int32)
 
-    def decode(self, ids) -> str:
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
+    def decode(self, ids: pa.Array) -> Iterator[str | None]:
+        """The text of each list of ids; the bytes of all tokens are looked up at once."""
+        size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        found = self.raw.take(ids.flatten())
+        bounds = np.frombuffer(found.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(size)])]
+        data = memoryview(found.buffers()[2] or b"")
+        for start, stop, real in zip(bounds[:-1], bounds[1:], ids.is_valid()):
+            text = str(data[start:stop], "utf-8", "replace")
+            yield text.removeprefix(" ") if real.as_py() else None
 
 
 @lru_cache(maxsize=2)
@@ -167,7 +173,7 @@ def encode(text: Column, proto: bytes) -> Column:
     """The ids of a text as array<int>, the end id last; NULL counts as the empty text."""
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(proto)
-        found = [encoder.encode(t) for t in texts.to_pylist()]
+        found = [encoder.encode(t.as_py()) for t in texts]
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
@@ -177,7 +183,6 @@ def encode(text: Column, proto: bytes) -> Column:
 def decode(ids: Column, proto: bytes) -> Column:
     """The text that the ids stand for; NULL gives NULL."""
     def text(arrays: pa.Array) -> pa.Array:
-        encoder = _encoder(proto)
-        return pa.array([None if x is None else encoder.decode(x) for x in arrays.to_pylist()], pa.string())
+        return pa.array(_encoder(proto).decode(arrays), pa.string())
 
     return F.arrow_udf(text, "string")(ids)

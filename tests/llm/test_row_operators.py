@@ -63,7 +63,7 @@ def test_pieces_equal_the_library(proto):
         text = "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 14)))
         ids = own.encode(text).tolist()
         assert ids == library.encode(text) + [library.eos_id()]
-        assert own.decode(ids) == library.decode(ids)
+        assert list(own.decode(pa.array([ids]))) == [library.decode(ids)]
 
 
 def test_pieces_as_columns(spark, proto):
