@@ -29,7 +29,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*")  # runs of spaces belong together
 LATIN = "(?<=[A-Za-zÀ-ɏ])"
 LETTER_END = rf"{LATIN}[^\w{SPACE}]"
 SHORT_WORD = re.compile(rf"(?:{SPACE}+|[^{SPACE}])(?:\w|(?!{LATIN})[^\w{SPACE}])*")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 class Pairs(dict):
