@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,6 +29,7 @@ LATIN = "(?<=[A-Za-zÀ-ɏ])"
 LETTER_END = rf"{LATIN}[^\w{SPACE}]"
 SHORT_WORD = re.compile(rf"(?:{SPACE}+|[^{SPACE}])(?:\w|(?!{LATIN})[^\w{SPACE}])*")
 CACHED_WORDS = 100_000
+DECODED_ROWS = 500
 
 
 class Pairs(dict):
@@ -47,7 +47,7 @@ class Pairs(dict):
 
 
 class Encoder:
-    """Encodes and decodes as the model in ``proto`` does, with the end id appended."""
+    """Encodes as the model in ``proto`` does, with the end id appended."""
 
     def __init__(self, proto: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
@@ -58,11 +58,6 @@ class Encoder:
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in ids]
         self.rank = {names[i]: -model.get_score(i) for i in ids if not special[i]}
         self.id = {names[i]: i for i in ids if not special[i]}
-        raw = [b"" if model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in ids]
-        raw[self.unknown] = " ⁇ ".encode()
-        for value, i in self.bytes.items():
-            raw[i] = bytes([value])
-        self.raw = pa.array(raw, pa.large_binary())
         self.parts = self._merge_parts()
         self.automaton = ahocorasick.Automaton()
         for piece in self.parts:
@@ -147,15 +142,31 @@ class Encoder:
         packed = [known.get(w) or word(w) for w in self.cut.findall(text)]
         return np.frombuffer(b"".join([*packed, array("i", [self.end]).tobytes()]), np.int32)
 
-    def decode(self, ids: pa.Array) -> Iterator[str | None]:
+
+class Decoder:
+    """Decodes as the model in ``proto`` does; holds nothing but the bytes of each token."""
+
+    def __init__(self, proto: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        raw = []
+        for i in range(model.vocab_size()):
+            name = model.id_to_piece(i)
+            if model.is_byte(i):
+                raw.append(bytes([int(name[3:5], 16)]))
+            elif model.is_unknown(i):
+                raw.append(" ⁇ ".encode())
+            else:
+                raw.append(b"" if model.is_control(i) else name.replace(SPACE, " ").encode())
+        self.raw = pa.array(raw, pa.large_binary())
+
+    def texts(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; the bytes of all tokens are looked up at once."""
         size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         found = self.raw.take(ids.flatten())
         bounds = np.frombuffer(found.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(size)])]
         data = memoryview(found.buffers()[2] or b"")
-        for start, stop, real in zip(bounds[:-1], bounds[1:], ids.is_valid()):
-            text = str(data[start:stop], "utf-8", "replace")
-            yield text.removeprefix(" ") if real.as_py() else None
+        texts = (str(data[start:stop], "utf-8", "replace").removeprefix(" ") for start, stop in zip(bounds[:-1], bounds[1:]))
+        return pa.array([text if real.as_py() else None for text, real in zip(texts, ids.is_valid())], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -163,6 +174,11 @@ def _encoder(proto: bytes) -> Encoder:
     return Encoder(proto)
 
 
+@lru_cache(maxsize=2)
+def _decoder(proto: bytes) -> Decoder:
+    return Decoder(proto)
+
+
 def model_bytes(path: str | None = None) -> bytes:
     """The model file, by default the 32,000-piece model in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -183,6 +199,7 @@ def encode(text: Column, proto: bytes) -> Column:
 def decode(ids: Column, proto: bytes) -> Column:
     """The text that the ids stand for; NULL gives NULL."""
     def text(arrays: pa.Array) -> pa.Array:
-        return pa.array(_encoder(proto).decode(arrays), pa.string())
+        parts = [_decoder(proto).texts(arrays[k:k + DECODED_ROWS]) for k in range(0, len(arrays), DECODED_ROWS)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return F.arrow_udf(text, "string")(ids)

@@ -57,13 +57,14 @@ def proto():
 
 
 def test_pieces_equal_the_library(proto):
+    decoder = pieces.Decoder(proto)
     own, library, rnd = pieces.Encoder(proto), sentencepiece.SentencePieceProcessor(model_proto=proto), random.Random(2)
     parts = ["a", "e", " ", "  ", "\n", "\t", "é", "▁", "①", "the", "ing", "😀", "\0", "ﬁ", "<s>", "tion", "0", ".", ",", "!!", "　", "\xa0", "中", "²."]
     for _ in range(4000):
         text = "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 14)))
         ids = own.encode(text).tolist()
         assert ids == library.encode(text) + [library.eos_id()]
-        assert list(own.decode(pa.array([ids]))) == [library.decode(ids)]
+        assert decoder.texts(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
 def test_pieces_as_columns(spark, proto):
