@@ -31,7 +31,7 @@ BLOCK = 64
 CHARS_PER_SEED = 20
 
 CHAIN = "doc bigint, start int, end int, source bigint, source_start int, source_end int"
-CUT = "doc bigint, first int, last int, words array<bigint>"
+CUT = "doc bigint, first int, last int, words array<int>"
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in slices(batch.column(1)):
             codes, bounds, vocabulary = words(batch.column(1)[start:stop])
-            own = hashed(vocabulary)[codes].view(np.int64)
+            own = (hashed(vocabulary) >> np.uint64(32)).astype(np.uint32).view(np.int32)[codes]  # enough to tell a passage's words apart
             rows = [(batch.column(0)[start + k].as_py(), s["first"], s["last"], own[bounds[k]:bounds[k + 1]][s["first"]:s["last"]])
                     for k, asked in enumerate(batch.column(2)[start:stop].to_pylist()) for s in asked]
             if rows:
