@@ -1,15 +1,19 @@
 """Fuzzy passages that documents share, by collinear chaining of seeds.
 
 Seeds are hashes of five words, thinned out so that each run of ten equal words keeps one.  A
-seed links a document to one earlier document that has it.  Between two documents, seeds in
-the same order are chained: a Fenwick tree over the places in the earlier one finds the best
-chain to go on from, less a cost for the words skipped.  The words under each chain are then
-aligned to measure how alike the passages are and where they end.
+seed links a document to one earlier document that has it.  The parts of a passage may each
+stand in another, still earlier document, so runs of 10, 20 and 45 words from a seed on are
+looked up too: the longer ones lead to a document that has the parts together.  Between two
+documents, seeds in the same order are chained: a Fenwick tree over the places in the earlier
+one finds the best chain to go on from, less a cost for the words skipped.  The words under and
+around each chain are then aligned to measure how alike the passages are and where they end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +21,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedway.llm.shared_keys import buckets_for, shared_keys
-from feedway.llm.text import hashed, lists, owners, shingles, slices, text_bytes, words, written
+from feedway.llm.text import MIX, hashed, lists, mixed, owners, shingles, slices, text_bytes, words, written
 from feedway.session import ensure_importable
 
 SEED = 5
 WINDOW = 6
-MARGIN = 16
+#: Words looked up from a seed on.  Any 50 equal words hold a run of the longest kind.
+RUNS = (SEED, 10, 20, 45)
+#: A run of ten words may be the middle of a passage.
+MARGIN = 20
 GAP_COST = 0.25
 MIN_WORDS = 50
 SIMILARITY = 0.75
 PIECE = 1000
 BLOCK = 64
-CHARS_PER_SEED = 20
+CHARS_PER_SEED = 5
 
 CHAIN = "doc bigint, start int, end int, source bigint, source_start int, source_end int"
 CUT = "doc bigint, first int, last int, words array<int>"
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and key of each run; a place is the number of the first word times the kinds of runs, plus the kind."""
     rows, places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start, stop in slices(texts):
         codes, bounds, vocabulary = words(texts[start:stop])
@@ -43,10 +51,14 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         key, row = shingles(hashed(vocabulary)[codes], SEED), owners(bounds)
         least = np.lib.stride_tricks.sliding_window_view(key, WINDOW)
         at = np.unique(np.arange(len(least)) + least.argmin(1))
-        at = at[row[at] == row[at + SEED - 1]]
-        rows.append(row[at] + start)
-        places.append(at - bounds[row[at]])
-        keys.append(key[at])
+        for kind, size in enumerate(RUNS):
+            at = at[at + size <= bounds[row[at] + 1]]
+            run = np.zeros(len(at), np.uint64)
+            for k in range(0, size, SEED):
+                run = run * MIX + key[at + k]
+            rows.append(row[at] + start)
+            places.append((at - bounds[row[at]]) * len(RUNS) + kind)
+            keys.append(mixed(run + np.uint64(kind)))
     return np.concatenate(rows), np.concatenate(places), np.concatenate(keys)
 
 
@@ -80,14 +92,25 @@ def chains(x: list[int], y: list[int]) -> Iterator[list[int]]:
             yield chain[::-1]
 
 
+def _points(place: np.ndarray, partner: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shared runs as seeds, by partner and place; a run of several seeds' length gives one for each."""
+    n = np.array(RUNS)[place % len(RUNS)] // SEED
+    step = SEED * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+    place, partner, other = np.repeat(place // len(RUNS), n) + step, np.repeat(partner, n), np.repeat(other // len(RUNS), n) + step
+    order = np.lexsort((other, place, partner))
+    place, partner, other = place[order], partner[order], other[order]
+    new = np.ones(len(place), bool)
+    new[1:] = (np.diff(place) != 0) | (np.diff(partner) != 0) | (np.diff(other) != 0)
+    return place[new], partner[new], other[new]
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, places, partners, partner_places in zip(*(c for c in batch.columns)):
             place, partner, other = (np.asarray(c.values) for c in (places, partners, partner_places))
-            order = np.lexsort((other, place, partner))
-            order = order[partner[order] != doc.as_py()]
-            place, partner, other = place[order], partner[order], other[order]
+            earlier = partner != doc.as_py()
+            place, partner, other = _points(place[earlier], partner[earlier], other[earlier])
             edges = np.flatnonzero(np.diff(partner)) + 1
             for low, high in zip([0, *edges], [*edges, len(partner)]):
                 if high - low < 2 or place[high - 1] - place[low] + SEED + 2 * MARGIN < MIN_WORDS:
@@ -143,6 +166,30 @@ def _extension(a: list[int], b: list[int]) -> int:
             return k
 
 
+def alike_parts(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, float]]:
+    """The longest parts of both that are long and alike enough: start and end in each, and their similarity."""
+    # Two parts of at least 50 words in one text can't be alike enough with fewer equal words.
+    if common_words(a, b) < MIN_WORDS * SIMILARITY / (2 - SIMILARITY):
+        return
+    same = [m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m.size]
+    total, waiting = [0, *accumulate(m.size for m in same)], [(0, len(same))]
+    while waiting:
+        low, high = waiting.pop()
+        longest, best = MIN_WORDS - 1, None
+        for i in range(low, high):
+            for j in range(high - 1, i - 1, -1):
+                start, other, end, stop = same[i].a, same[i].b, same[j].a + same[j].size, same[j].b + same[j].size
+                if end - start <= longest:
+                    break
+                alike = 2 * (total[j + 1] - total[i]) / (end - start + stop - other)
+                if alike >= SIMILARITY:
+                    longest, best = end - start, (i, j + 1, (start, end, other, stop, alike))
+                    break
+        if best:
+            yield best[2]
+            waiting += [(low, best[0]), (best[1], high)]
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -155,7 +202,11 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             high, end = high + more, end + more
             alike = 2 * common_words(a[low:high], b[other:end]) / (high - low + end - other)
             if high - low >= MIN_WORDS and alike >= SIMILARITY:
-                out.append((r["doc"], low + r["first"], high + r["first"], r["source"], other + r["source_first"], end + r["source_first"], alike))
+                parts = [(low, high, other, end, alike)]
+            else:
+                parts = [p for p in alike_parts(a, b) if p[0] < high and low < p[1] and p[2] < end and other < p[3]]
+            out += [(r["doc"], low + r["first"], high + r["first"], r["source"], other + r["source_first"], end + r["source_first"], alike)
+                    for low, high, other, end, alike in parts]
         columns = list(zip(*out)) or [()] * 7
         kinds = (pa.int64(), pa.int32(), pa.int32()) * 2 + (pa.float64(),)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], [*(x.split()[0] for x in CHAIN.split(", ")), "similarity"])
@@ -173,8 +224,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     seeds = shared_keys(docs, "text", "doc", _seeds, buckets_for(text_bytes(docs, "text") / CHARS_PER_SEED))
     joined = seeds.groupBy("doc").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("places", "partners", "partner_places")])
     chained = joined.mapInArrow(_chain, CHAIN)
-    near = lambda c: F.greatest(F.floor((F.col(c) - MARGIN) / BLOCK) * BLOCK, F.lit(0)).cast("int")
-    past = lambda c: (F.ceil((F.col(c) + MARGIN) / BLOCK) * BLOCK).cast("int")
+    near = lambda c: F.greatest(F.floor((F.col(c) - MIN_WORDS) / BLOCK) * BLOCK, F.lit(0)).cast("int")
+    past = lambda c: (F.ceil((F.col(c) + MIN_WORDS) / BLOCK) * BLOCK).cast("int")
     chained = written(chained.select("*", near("start").alias("first"), past("end").alias("last"),
                                      near("source_start").alias("source_first"), past("source_end").alias("source_last")), "chains")
     asked = chained.select("doc", "first", "last").unionAll(chained.select("source", "source_first", "source_last")).distinct()
@@ -183,4 +234,5 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     pairs = chained.join(parts, ["doc", "first", "last"]).join(
         parts.select(F.col("doc").alias("source"), F.col("first").alias("source_first"), F.col("last").alias("source_last"), F.col("words").alias("source_words")),
         ["source", "source_first", "source_last"])
-    return pairs.mapInArrow(_align, f"{CHAIN}, similarity double")
+    # Several chains may lie in one passage.
+    return pairs.mapInArrow(_align, f"{CHAIN}, similarity double").distinct()

@@ -76,3 +76,11 @@ def test_shared_passages_are_found_though_words_differ(spark):
         rows.append((i, " ".join(text(rnd.randint(0, 80)) + passage + text(rnd.randint(0, 80)))))
     found = passages.repeated_passages(table(spark, rows + [(900, None), (901, ""), (None, rows[0][1])])).collect()
     assert {r.doc for r in found} | {r.source for r in found} == {i for i, k in holds.items() if k < 2}
+
+
+def test_a_copy_is_found_though_its_parts_also_stand_in_earlier_documents(spark):
+    words = [f"w{k}" for k in range(60)]
+    for parts in ((words[:30], words[30:]), (words[:40], words[20:])):
+        rows = [(k, " ".join([f"a{k}", *part, f"b{k}"])) for k, part in enumerate([*parts, words, words])]
+        found = passages.repeated_passages(table(spark, rows)).collect()
+        assert (3, 1, 61, 2, 1, 61, 1.0) in {tuple(r) for r in found}
