@@ -1,9 +1,10 @@
 """Fuzzy passages that documents share, by collinear chaining of seeds.
 
-Seeds are hashes of five words, thinned out so that each run of ten equal words keeps one.  A
-seed links a document to one earlier document that has it.  The parts of a passage may each
-stand in another, still earlier document, so runs of 10, 20 and 45 words from a seed on are
-looked up too: the longer ones lead to a document that has the parts together.  Between two
+Each place in a text has a seed, the hash of five out of six words.  The one left out may
+differ, so passages share seeds even if every fourth word was replaced.  A seed links a document
+to one earlier document that has it.  The parts of a passage may each stand in another, still
+earlier document, so runs of 10, 20 and 45 words are looked up too, from one place in any six at
+least: the longer ones lead to a document that has the parts together.  Between two
 documents, seeds in the same order are chained: a Fenwick tree over the places in the earlier
 one finds the best chain to go on from, less a cost for the words skipped.  The words under and
 around each chain are then aligned to measure how alike the passages are and where they end.
@@ -26,16 +27,17 @@ from feedway.session import ensure_importable
 
 SEED = 5
 WINDOW = 6
-#: Words looked up from a seed on.  Any 50 equal words hold a run of the longest kind.
+#: Words looked up together, the first kind from each place on.  Any 50 equal words hold a run of the longest kind.
 RUNS = (SEED, 10, 20, 45)
 #: A run of ten words may be the middle of a passage.
 MARGIN = 20
-GAP_COST = 0.25
+#: Two seeds chain if less than 25 words apart.
+GAP_COST = 0.1
 MIN_WORDS = 50
 SIMILARITY = 0.75
 PIECE = 1000
 BLOCK = 64
-CHARS_PER_SEED = 5
+CHARS_PER_SEED = 3
 
 CHAIN = "doc bigint, start int, end int, source bigint, source_start int, source_end int"
 CUT = "doc bigint, first int, last int, words array<int>"
@@ -48,10 +50,15 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes, bounds, vocabulary = words(texts[start:stop])
         if len(codes) < SEED + WINDOW:
             continue
-        key, row = shingles(hashed(vocabulary)[codes], SEED), owners(bounds)
+        own, row = hashed(vocabulary)[codes], owners(bounds)
+        key = shingles(own, SEED)
         least = np.lib.stride_tricks.sliding_window_view(key, WINDOW)
         at = np.unique(np.arange(len(least)) + least.argmin(1))
-        for kind, size in enumerate(RUNS):
+        every = np.flatnonzero(row[:-SEED] == row[SEED:])
+        rows.append(row[every] + start)
+        places.append((every - bounds[row[every]]) * len(RUNS))
+        keys.append(mixed(shingles(own, 2)[every] * MIX + shingles(own, 3)[every + 3]))
+        for kind, size in list(enumerate(RUNS))[1:]:
             at = at[at + size <= bounds[row[at] + 1]]
             run = np.zeros(len(at), np.uint64)
             for k in range(0, size, SEED):
@@ -93,7 +100,10 @@ def chains(x: list[int], y: list[int]) -> Iterator[list[int]]:
 
 
 def _points(place: np.ndarray, partner: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shared runs as seeds, by partner and place; a run of several seeds' length gives one for each."""
+    """Shared runs as seeds, by partner and place; a run of several seeds' length gives one for each.
+
+    Where both texts go on alike, the first, the last and every fifth seed are enough.
+    """
     n = np.array(RUNS)[place % len(RUNS)] // SEED
     step = SEED * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
     place, partner, other = np.repeat(place // len(RUNS), n) + step, np.repeat(partner, n), np.repeat(other // len(RUNS), n) + step
@@ -101,7 +111,11 @@ def _points(place: np.ndarray, partner: np.ndarray, other: np.ndarray) -> tuple[
     place, partner, other = place[order], partner[order], other[order]
     new = np.ones(len(place), bool)
     new[1:] = (np.diff(place) != 0) | (np.diff(partner) != 0) | (np.diff(other) != 0)
-    return place[new], partner[new], other[new]
+    place, partner, other = place[new], partner[new], other[new]
+    on = (np.diff(place) == 1) & (np.diff(partner) == 0) & (np.diff(other) == 1)
+    needed = np.ones(len(place), bool)
+    needed[1:-1] = ~(on[:-1] & on[1:]) | (place[1:-1] % SEED == 0)
+    return place[needed], partner[needed], other[needed]
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

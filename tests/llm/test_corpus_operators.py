@@ -84,3 +84,21 @@ def test_a_copy_is_found_though_its_parts_also_stand_in_earlier_documents(spark)
         rows = [(k, " ".join([f"a{k}", *part, f"b{k}"])) for k, part in enumerate([*parts, words, words])]
         found = passages.repeated_passages(table(spark, rows)).collect()
         assert (3, 1, 61, 2, 1, 61, 1.0) in {tuple(r) for r in found}
+
+
+def test_passages_are_found_though_every_few_words_one_was_replaced(spark):
+    rnd, rows = random.Random(5), []
+    for step in range(4, 11):
+        for _ in range(5):
+            passage = [f"w{rnd.randrange(10**6)}" for _ in range(62)]
+            edited = [f"x{rnd.randrange(10**6)}" if k % step == step - 1 else w for k, w in enumerate(passage)]
+            rows += [(len(rows), " ".join(passage)), (len(rows) + 1, " ".join(edited))]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    assert sorted((r.doc, r.source) for r in found) == [(k + 1, k) for k in range(0, len(rows), 2)]
+
+
+def test_passages_stay_apart_though_other_text_stands_between(spark):
+    text = lambda name, n: [f"{name}{k}" for k in range(n)]
+    rows = [(k, " ".join([*text("a", 60), *text(f"x{k}-", 70), *text("b", 55)])) for k in range(2)]
+    found = passages.repeated_passages(table(spark, rows)).collect()
+    assert sorted(tuple(r)[1:3] for r in found) == [(0, 60), (130, 185)]
