@@ -38,14 +38,31 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def _chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of chunks of whole texts; a longer text is cut at multiples of the chunk size, in any batch alike."""
+    low = 0
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if end - low > CHUNK and start > low:
+            yield low, start
+            low = start
+        while end - low > CHUNK:
+            yield low, low + CHUNK
+            low += CHUNK
+        if end - start > CHUNK:
+            yield low, end
+            low = end
+    if low < bounds[-1]:
+        yield low, int(bounds[-1])
+
+
 def stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[Hashes, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Row, start, number of strings and key of each stretch, chunk by chunk with the chunk's hashes and offset.
 
-    Chunks have fixed places in the batch's bytes and a stretch ends with its chunk, so memory
-    doesn't follow the length of a text.
+    Chunks have fixed places in each text and a stretch ends with its chunk, so memory doesn't
+    follow the length of a text, and a text has the same stretches whatever stands beside it.
     """
-    for low in range(0, len(data), CHUNK):
-        hashes = Hashes(data[low:low + CHUNK + LENGTH - 1])
+    for low, high in _chunks(bounds):
+        hashes = Hashes(data[low:high + LENGTH - 1])
         least = mixed(hashes.windows(PART))
         reach, width = 1, LENGTH - PART + 1
         while reach < width:

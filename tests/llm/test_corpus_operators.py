@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from feedway.llm import jaccard, passages, substrings
 
 
@@ -63,6 +65,19 @@ def test_substring_cuts_equal_a_plain_search(spark):
         assert got[i] == (len(gone), sum(j - 1 not in gone for j in gone), bytes(c for k, c in enumerate(raw) if k not in gone))
 
 
+def test_a_text_has_the_same_stretches_in_any_batch(monkeypatch):
+    monkeypatch.setattr(substrings, "CHUNK", 300)
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choice("abc") for _ in range(rnd.choice([0, 40, 90, 299, 300, 301, 700, 1000]))) + "-" * rnd.choice([0, 400]) for _ in range(60)]
+
+    def found(batch):
+        return [(batch[r], s, n, k) for _, _, *columns in substrings.stretches(*substrings.raw_bytes(pa.array(batch))) for r, s, n, k in zip(*(c.tolist() for c in columns))]
+
+    alone = [x for t in texts for x in found([t])]
+    assert found(texts) == alone
+    assert sum(n for _, _, n, _ in alone) == sum(max(0, len(t) - 49) for t in texts)
+
+
 def test_shared_passages_are_found_though_words_differ(spark):
     rnd = random.Random(5)
     text = lambda n: [rnd.choice("abcdefghijklmnopqrst") + str(rnd.randint(0, 99)) for _ in range(n)]
