@@ -161,18 +161,22 @@ def _possible(x: DataFrame, y: DataFrame) -> DataFrame:
 
     Similar sets differ in at most a seventh of their joint size.  What a set has alone differs.
     The prefix that ends first lies in the other's range, so all of it that isn't shared differs too.
+    That takes all that a pair shares, so each n-gram counts once for it, whichever side it came from:
+    where ``y`` leads, the pair comes only once; where it doesn't, it comes from both sides.
     """
     x = x.select("gram", *[F.col(c).alias(f"x_{c}") for c in (*PLACED, "component")])
-    y = y.select("gram", *[F.col(c).alias(f"y_{c}") for c in (*PLACED, "component")])
+    y = y.select("gram", *[F.col(c).alias(f"y_{c}") for c in (*PLACED, "component", "leads")])
     sizes = 100 * F.least("x_n", "y_n") >= SIMILARITY * F.greatest("x_n", "y_n")
     may_differ = lambda number: (100 + SIMILARITY) * number <= (100 - SIMILARITY) * (F.col("x_n") + F.col("y_n"))
     alone = F.col("x_alone") + F.col("y_alone")
-    met = x.join(y, "gram").where((F.col("x_component") != F.col("y_component")) & sizes & may_differ(alone)).groupBy("x_doc", "y_doc").agg(
+    once = F.col("y_leads") | (F.col("x_doc") < F.col("y_doc"))
+    met = x.join(y, "gram").where((F.col("x_component") != F.col("y_component")) & once & sizes & may_differ(alone))
+    ordered = lambda s, t: [F.when(F.col("x_doc") < F.col("y_doc"), F.col(f"{s}_{c}")).otherwise(F.col(f"{t}_{c}")).alias(f"{s}_{c}") for c in PLACED]
+    met = met.select(*ordered("x", "y"), *ordered("y", "x")).groupBy("x_doc", "y_doc").agg(
         F.count("*").alias("common"), *[F.max(f"{s}_{c}").alias(f"{s}_{c}") for s in "xy" for c in PLACED[1:]])
     prefix = lambda s: _prefix(F.col(f"{s}_n"), F.col(f"{s}_alone"))
     ends = F.when(F.col("x_top") <= F.col("y_top"), prefix("x") + F.col("y_place")).otherwise(prefix("y") + F.col("x_place"))
-    return (met.where(may_differ(alone + ends - 2 * F.col("common")))
-            .select(F.least("x_doc", "y_doc").alias("a"), F.greatest("x_doc", "y_doc").alias("b")).distinct())
+    return met.where(may_differ(alone + ends - 2 * F.col("common"))).select(F.col("x_doc").alias("a"), F.col("y_doc").alias("b"))
 
 
 def _apart(grams: DataFrame, groups: DataFrame) -> DataFrame:
@@ -206,11 +210,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     grams = written(_prefixes(sets), "set-prefixes")
     single = grams.withColumn("component", F.col("doc"))
     lead = single.groupBy("gram").agg(F.min_by(F.struct(*PLACED, "component"), "doc").alias("first"), F.max("doc").alias("last"))
-    pairs = _possible(single, lead.where("first.doc < last").select("gram", "first.*"))
+    pairs = _possible(single, lead.where("first.doc < last").select("gram", "first.*", F.lit(True).alias("leads")))
     links = written(similar(written(pairs, "set-pairs"), sets), "similar")
     # What is still apart is compared in full.
     apart = _apart(grams, components(links))
-    rest = _possible(apart.where("component <> main"), apart)
+    rest = _possible(apart.where("component <> main"), apart.withColumn("leads", F.col("component") == F.col("main")))
     groups = components(links.unionAll(similar(written(rest, "set-pairs"), sets)))
 
     named = classes.join(groups, F.col("head") == F.col("doc"), "left").select(

@@ -46,6 +46,14 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {r.doc: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, rows)).collect()} == groups(rows)
 
 
+def test_groups_are_linked_though_their_common_words_lead_to_several_groups(spark):
+    cuts = {"56.40": [(9, 38, None), (2, 42, None), (5, 38, 29), (10, 43, None), (7, 32, None)],
+            "43.230": [(12, 46, None), (3, 35, None), (11, 51, 14), (0, 35, 32), (10, 52, 12), (2, 26, None)]}
+    texts = [" ".join("x" if k == other else f"{name}.{k}" for k in range(first, last + 1)) for name, of in cuts.items() for first, last, other in of]
+    rows = list(enumerate(texts))
+    assert {r.doc: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, rows)).collect()} == groups(rows)
+
+
 def test_substring_cuts_equal_a_plain_search(spark):
     rnd = random.Random(5)
     syllables = ["the", "of", "ab", "é", "tion ", "xyz", "a", "\n"]
