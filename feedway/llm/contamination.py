@@ -113,7 +113,8 @@ def _search(docs: DataFrame, ids: list, texts: list[str], covered: float) -> Dat
                 for row, of_items in by_row.items():
                     for item, positions in of_items.items():
                         passage = item_words[item_bounds[item]:item_bounds[item + 1]].tolist()
-                        if len(set(own[sorted(positions)].tolist()) & set(passage)) < covered * len(set(passage)):
+                        seen = set(own[sorted(positions)].tolist())
+                        if sum(word in seen for word in passage) < covered * len(passage):  # tiles can't cover more
                             continue
                         kept, last = [], None
                         for p in sorted(positions):

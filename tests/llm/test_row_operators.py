@@ -112,6 +112,13 @@ def test_contaminated_documents(spark):
     assert contamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_half_an_item_counts_though_its_words_repeat(spark):
+    half = "to be or not to be or not to be".split()
+    benchmark = spark.createDataFrame([(5, " ".join([*half, *(f"w{k}" for k in range(10))]))], "item_id bigint, text string")
+    found = contamination.contaminated(table(spark, [" ".join(half), " ".join(half[:9])]), benchmark).collect()
+    assert [(r.doc_id, r.covered) for r in found] == [(0, 0.5)]
+
+
 def test_main_text_of_a_page(spark):
     page = ("<html><head><title>T</title><script>var t='</p>'</script></head><body><nav><a>menu</a></nav><div class='ad'>buy</div>"
             "<article><h1>Head &amp; line</h1><p><b>One\n two<br><p>Three</p><div class=comments>me too</div></article><footer>&copy;</footer></body></html>")
