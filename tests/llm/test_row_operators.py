@@ -132,6 +132,13 @@ def test_site_style_removes_what_pages_of_a_host_repeat(spark):
     assert {r.main_text for r in rows} == {f"Text number {k}" for k in range(8)}
 
 
+def test_site_style_works_inside_articles(spark):
+    page = lambda text: f"<body><article><h1>About {text}</h1><p>Text {text}</p><div class=x1><p>Read on in our app</p></div></article></body>"
+    pages = [(f"http://h/{k}", page(k)) for k in range(8)] + [(f"http://copies/{k}", page("one")) for k in range(8)]
+    rows = site_style.main_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.main_text for r in rows} == {f"About {k}\n\nText {k}" for k in range(8)} | {"About one\n\nText one\n\nRead on in our app"}
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.NET/en/1", "http://x.net", "http://x.net/", "https://example.com/de/1?q", "http://q.org/fr/", "no scheme", None, "http://notnet/"]
     labelled = spark.createDataFrame([(f"http://h{k}.com/{'casino' if k % 2 else 'news'}/{k}", bool(k % 2)) for k in range(60)], "url string, bad boolean")
