@@ -102,8 +102,17 @@ def chains(x: list[int], y: list[int]) -> Iterator[list[int]]:
 def _points(place: np.ndarray, partner: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shared runs as seeds, by partner and place; a run of several seeds' length gives one for each.
 
-    Where both texts go on alike, the first, the last and every fifth seed are enough.
+    Where both texts go on alike, the first, the last and every fifth seed are enough.  Where a
+    text repeats a few words on and on, a run overlaps itself; one in each 45 words is enough.
     """
+    order = np.lexsort((place, other, partner))
+    place, partner, other = place[order], partner[order], other[order]
+    at, size = place // len(RUNS), np.array(RUNS)[place % len(RUNS)]
+    again = np.zeros(len(at), bool)
+    again[1:] = (np.diff(partner) == 0) & (np.diff(other) == 0) & (np.diff(at) <= size[1:])
+    part = (at - at[np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))]) // RUNS[-1]
+    again[1:] &= np.diff(part) == 0
+    place, partner, other = place[~again], partner[~again], other[~again]
     n = np.array(RUNS)[place % len(RUNS)] // SEED
     step = SEED * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
     place, partner, other = np.repeat(place // len(RUNS), n) + step, np.repeat(partner, n), np.repeat(other // len(RUNS), n) + step

@@ -125,3 +125,8 @@ def test_passages_stay_apart_though_other_text_stands_between(spark):
     rows = [(k, " ".join([*text("a", 60), *text(f"x{k}-", 70), *text("b", 55)])) for k in range(2)]
     found = passages.repeated_passages(table(spark, rows)).collect()
     assert sorted(tuple(r)[1:3] for r in found) == [(0, 60), (130, 185)]
+
+
+def test_words_repeated_on_and_on_are_one_passage_in_few_rows(spark):
+    found = passages.repeated_passages(table(spark, [(0, "a " + "le " * 400), (1, "b " + "le " * 400 + "c")])).collect()
+    assert {k for r in found for k in range(r.start, r.end)} == set(range(1, 401)) and len(found) < 12
