@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedway.llm import contamination, jaccard, language, passages, pieces, repetition, secrets, site_style, substrings, url_rules
+from feedway.llm import (
+    contamination, filter_audit, jaccard, language, packing, passages, pieces, repetition, secrets, site_style, substrings, url_rules,
+    vector_codes,
+)
+from feedway.llm.text import written
 from feedway.session import ensure_importable
 from feedway.tables import table_path
 
@@ -90,3 +96,27 @@ def substring_cuts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return jaccard.near_duplicates(read(spark, folder, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four bytes, how far its codebook entries are from it, and that summed per label."""
+    coded, codebooks = vector_codes.compressed(read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = written(coded, "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of each order."""
+    return filter_audit.audited(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 4,096 tokens."""
+    docs = read(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, packing.tokenizer_json()).select(
+        "doc_id", "piece", "start", F.size("ids").cast("bigint").alias("length"), packing.checksum(F.col("ids")).alias("ids_crc32"))
+    return packing.packed(pieces.repartition(packing.packing_tasks(docs)), "length")
