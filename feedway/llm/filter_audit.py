@@ -13,16 +13,16 @@ reduced to 32 numbers for each of its parts before any coalition is looked at.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import permutations
 from math import factorial, lcm
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedway.llm.text import written
+from feedway.llm.text import coded_words, owners, slices, written
 from feedway.session import ensure_importable
 
 COUNTS = ("n", "good", "toxic")
@@ -31,17 +31,27 @@ STEPS = ("part string, filter_order string, step int, kept bigint, removed bigin
 PARTS_AT_ONCE = 64
 
 
-def text_failures(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``failed``: one bit for each filter that a text fails on its own.
+def text_failures(text: Column) -> Column:
+    """A number with one bit for each filter that a text fails on its own.
 
     A: fewer than 50 words.  B: fewer than 65% of the words differ.  C: over 5% capital letters.
     D: holds a character of markup or code.
     """
-    split = docs.withColumn("_words", F.array_remove(F.split(F.col(text), r"[\x20\x09-\x0D]+"), ""))
-    size, distinct = F.size("_words"), F.size(F.array_distinct("_words"))
-    capitals = F.char_length(F.regexp_replace(F.col(text), "[^A-Z]+", ""))
-    fails = [size < 50, 100 * distinct < 65 * size, 100 * capitals > 5 * F.char_length(text), F.col(text).rlike(r"[#$%&*|]")]
-    return split.withColumn("failed", reduce(Column.__add__, [f.cast("int") * (1 << k) for k, f in enumerate(fails)])).drop("_words")
+    def judge(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, np.int32)]
+        for start, stop in slices(texts):
+            some = texts[start:stop]
+            codes, bounds, vocabulary = coded_words(some)
+            size, n = np.diff(bounds), max(1, len(vocabulary))
+            of_row = np.sort(owners(bounds) * n + codes)
+            distinct = np.bincount(of_row[np.diff(of_row, prepend=-1) > 0] // n, minlength=stop - start)
+            capitals, length = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (pc.count_substring_regex(some, "[A-Z]"), pc.utf8_length(some)))
+            marked = pc.match_substring_regex(some, r"[#$%&*|]").to_numpy(zero_copy_only=False)
+            fails = [size < 50, 100 * distinct < 65 * size, 100 * capitals > 5 * length, marked]
+            found.append(sum(f.astype(np.int32) << k for k, f in enumerate(fails)))
+        return pa.array(np.concatenate(found), pa.int32())
+
+    return F.arrow_udf(judge, "int")(text)
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, part: str) -> DataFrame:
@@ -50,9 +60,10 @@ def failure_counts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, p
     Each text's first row is found by a minimum per digest.  All rows are counted as copies,
     and the first ones are then moved, so no text's copies ever come together.
     """
+    ensure_importable(docs.sparkSession)
     copy = 1 << 4
     body = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), F.coalesce(text, F.lit("")).alias("text"))
-    facts = text_failures(body, "text").select("doc", "part", "failed", F.unhex(F.sha2("text", 256)).alias("digest"))
+    facts = body.select("doc", "part", text_failures(F.col("text")).alias("failed"), F.unhex(F.sha2("text", 256)).alias("digest"))
     known = labels.groupBy(F.col("doc_id").alias("doc")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     facts = written(facts.join(known, "doc", "left").fillna(0, ["good", "toxic"]).withColumn("n", F.lit(1)), "filter-failures")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedway.llm.text import lists, slices, text_bytes, words
+from feedway.llm.text import coded_words, lists, slices, strings, text_bytes
 from feedway.session import ensure_importable
 
 LENGTH = 4096
@@ -69,23 +69,22 @@ class WordTokens:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
 
-    def of(self, words_: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
-        words_ = pa.array(words_, pa.string())
-        plain = pc.match_substring_regex(words_, self.PLAIN)
-        lower = pc.utf8_lower(words_.filter(plain))
+        plain = pc.match_substring_regex(words, self.PLAIN)
+        lower = pc.utf8_lower(words.filter(plain))
         letters = pc.utf8_rtrim(lower, self.MARKS).dictionary_encode()
         marks = pc.replace_substring_regex(lower, r"^\pL+", "").dictionary_encode()
-        known = letters.dictionary.to_pylist()
+        known = strings(letters.dictionary)
         some = [" ".join(known[k:k + 100]) for k in range(0, len(known), 100)]
         ids = np.fromiter(chain.from_iterable(x.ids for x in self.merges.encode_batch_fast(some, add_special_tokens=False)), np.int32)
         sizes = np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
         rest = [x.ids for x in self.full.encode_batch_fast(
-            ["", *marks.dictionary.to_pylist(), *words_.filter(pc.invert(plain)).to_pylist()], add_special_tokens=False)]
+            ["", *strings(marks.dictionary), *strings(words.filter(pc.invert(plain)))], add_special_tokens=False)]
         ids = np.concatenate([ids, np.fromiter(chain.from_iterable(rest), np.int32)])
         sizes = np.concatenate([sizes, np.fromiter(map(len, rest), np.int64, len(rest))])
         plain = plain.to_numpy(zero_copy_only=False)
-        parts = np.full((len(words_), 2), len(known))
+        parts = np.full((len(words), 2), len(known))
         parts[plain, 0] = letters.indices.to_numpy()
         parts[plain, 1] = marks.indices.to_numpy() + len(known) + 1
         parts[~plain, 0] = np.arange(len(sizes) - np.count_nonzero(~plain), len(sizes))
@@ -107,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         tokens = WordTokens(shared.value)
         for batch in batches:
             for low, high in slices(batch.column(1), SLICE_BYTES):
-                codes, bounds, vocabulary = words(batch.column(1)[low:high])
+                codes, bounds, vocabulary = coded_words(batch.column(1)[low:high])
                 ids, size = tokens.of(vocabulary)
                 n = size[codes]
                 at = np.concatenate([[0], np.cumsum(n)])[bounds]

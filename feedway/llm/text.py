@@ -32,19 +32,30 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         start = stop
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def strings(texts: pa.Array) -> list[str]:
+    """As ``to_pylist`` gives them, in a tenth of the time."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The words of all texts as numbers, where each text begins among them, and what the numbers mean."""
     parts = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     bounds = parts.offsets.to_numpy().astype(np.int64)
     coded = parts.values.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     codes, bounds = codes[bounds[0]:bounds[-1]], bounds - bounds[0]
-    vocabulary = coded.dictionary.to_pylist()
-    if "" in vocabulary:  # what stands before leading and after trailing white space
-        real = codes != vocabulary.index("")
+    blank = pc.index(coded.dictionary, pa.scalar("", coded.dictionary.type)).as_py()
+    if blank >= 0:  # what stands before leading and after trailing white space
+        real = codes != blank
         bounds = np.concatenate([[0], np.cumsum(real)])[bounds]
         codes = codes[real]
-    return codes, bounds, vocabulary
+    return codes, bounds, coded.dictionary
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """As :func:`coded_words`, with what the numbers mean as a list."""
+    codes, bounds, vocabulary = coded_words(texts)
+    return codes, bounds, strings(vocabulary)
 
 
 def hashed(vocabulary: list[str]) -> np.ndarray:
