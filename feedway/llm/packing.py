@@ -33,7 +33,7 @@ OPEN = 1024
 #: Text for each task that packs.  A few sequences per task stay partly empty, so tasks are large.
 BYTES_PER_TASK = 64 << 20
 #: Text encoded at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
