@@ -1,9 +1,9 @@
 """Find which keys of a document, such as hashes of passages, also occur in other documents.
 
 Keys travel as packed arrays, a few per document and bucket, instead of as rows.  Keys that
-recur within one batch are settled there: only their first document goes on to meet the other
-batches.  A key that a large share of all documents holds thus costs each bucket one entry per
-batch, not one per document.
+recur within a few megabytes of text are settled there: only their first document goes on to
+meet the others.  A key that a large share of all documents holds thus costs each bucket one entry
+per such stretch of text, not one per document.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedway.llm.text import lists
+from feedway.llm.text import lists, slices
 from feedway.session import ensure_importable
 
 #: About as many keys as one bucket should hold.
 BUCKET_KEYS = 1_000_000
+#: Text whose keys are settled and sent together; they take many times its size in memory.
+SETTLED_BYTES = 8 << 20
 PACKED = "bucket int, known boolean, docs array<bigint>, places array<int>, keys array<int>, partners array<bigint>, partner_places array<int>"
 SHARED = "doc bigint, places array<int>, partners array<bigint>, partner_places array<int>"
 
@@ -79,9 +81,10 @@ def shared_keys(docs: DataFrame, text: str, doc_id: str, keys: Callable[[pa.Arra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            row, place, key = keys(batch.column(1))
-            yield from _pack(ids[row], place.astype(np.int32), key, buckets)
+            for start, stop in slices(batch.column(1), SETTLED_BYTES):
+                ids = batch.column(0)[start:stop].to_numpy(zero_copy_only=False)
+                row, place, key = keys(batch.column(1)[start:stop])
+                yield from _pack(ids[row], place.astype(np.int32), key, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
         flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()

@@ -22,8 +22,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``size`` bytes of text each, so that memory doesn't follow the batch."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    """Ranges of rows with about ``size`` bytes of text each, or of lists of numbers, so that memory doesn't follow the batch."""
+    length = pc.multiply(pc.list_value_length(texts), 8) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    ends = np.cumsum(pc.fill_null(length, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
