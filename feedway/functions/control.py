@@ -45,10 +45,19 @@ def flag(c: Column | str) -> Column:
 
 
 def key_list(c: Column | str) -> Column:
-    """Business keys: a JSON list, or split on ';' if present, else ','; parts trimmed; blanks dropped."""
+    """Business keys split on ';' if present, else ','; parts trimmed; blanks dropped."""
+    c = _col(c)
+    return _trimmed_keys(F.when(F.instr(c, ";") > 0, F.split(c, ";")).otherwise(F.split(c, ",")))
+
+
+def task_key_list(c: Column | str) -> Column:
+    """Business keys of a JSON task: a JSON list, else as :func:`key_list` reads them."""
     c = _col(c)
     listed = F.from_json(F.when(trimmed(c).startswith("["), c), "array<string>")
-    parts = F.coalesce(listed, F.when(F.instr(c, ";") > 0, F.split(c, ";")).otherwise(F.split(c, ",")))
+    return F.when(listed.isNotNull(), _trimmed_keys(listed)).otherwise(key_list(c))
+
+
+def _trimmed_keys(parts: Column) -> Column:
     keys = F.filter(F.transform(parts, lambda p: trimmed(p)), lambda p: p != "")
     return F.coalesce(keys, F.array().cast("array<string>"))
 

@@ -14,12 +14,14 @@ the shuffle, and a key holding a third of the feed costs no more than any other
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedway.functions.casts import cast_decimal, cast_for_spark_type, cast_string
+from feedway.tables import stored
 
 AUDIT_ID = "AUDIT_ID"
 DEFAULT_COUNTER = "ODQ_ENTITYCNTR"
@@ -202,26 +204,33 @@ def merge_latest(
     replaced by the change.  Unmatched and not a delete: the change is inserted.  Keys with a
     NULL part never match (plain equality), so their replica rows stay and their changes are
     inserted.  With ``guard_stale`` a change older than the newest replica row of its key is
-    ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column.
+    ignored.  ``latest`` may carry a boolean ``_delete`` column instead of the mode column, and
+    ``_reset`` where the key was deleted before the change: its rows go and one is inserted.
 
-    The replica rows and the changes are stacked and grouped by key with one window, so each
-    side is read and shuffled once.  Rows with a NULL key part get a group of their own
-    (their side and their row hash), so they match nothing and do not pile up in one task.
+    The changes are written once, so their size is known.  Where they are few they are
+    broadcast and the replica is neither shuffled nor sorted; only their own keys are looked
+    up in it a second time, to tell inserts from updates.
     """
     cols = replica.columns
-    staged = _staged_merge(replica, latest, keys, mode_column, delete_value, guard_stale)
-    is_change = F.col("_side") == 2
-    # a change replaces each replica row of its key, or is inserted when the key has none
-    keep = F.when(
-        is_change, F.col("_applies") & ~F.col("_delete") & (F.col("_held") == 0)
-    ).otherwise(~F.col("_applies") | ~F.col("_change._delete"))
-    on_replica = ~is_change & F.col("_applies")
-    return staged.where(keep).select(
-        *[
-            F.when(on_replica, F.col("_change").getField(f"_c{i}")).otherwise(q(c)).alias(c)
-            for i, c in enumerate(cols)
-        ]
-    )
+    if "_delete" not in latest.columns:
+        latest = latest.withColumn("_delete", delete_flag(latest, mode_column, delete_value))
+    if "_reset" not in latest.columns:
+        latest = latest.withColumn("_reset", F.lit(False))
+    latest = stored(latest.select(*[q(c) for c in cols], "_delete", "_reset"), "latest-changes")
+    same_key = reduce(Column.__and__, [q(k) == F.col(f"_k{i}") for i, k in enumerate(keys)])
+    named = [q(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    if guard_stale:
+        held = replica.select(*named, q(AUDIT_ID).alias("_run")).join(latest.select(*[q(k) for k in keys]), same_key, "left_semi")
+        newest = held.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.max("_run").alias("_newest"))
+        latest = latest.join(newest, same_key, "left").where(F.col("_newest").isNull() | (q(AUDIT_ID) >= F.col("_newest"))).select(
+            *[q(c) for c in latest.columns])
+    change = F.struct(*[q(c).alias(f"_c{i}") for i, c in enumerate(cols)], (F.col("_delete") | F.col("_reset")).alias("_gone"))
+    joined = replica.join(latest.select(*named, change.alias("_change")), same_key, "left")
+    kept = joined.where(F.col("_change").isNull() | ~F.col("_change._gone")).select(*[
+        F.when(F.col("_change").isNull(), q(c)).otherwise(F.col("_change").getField(f"_c{i}")).alias(c) for i, c in enumerate(cols)])
+    matched = replica.select(*named).join(latest.where(~F.col("_reset")).select(*[q(k) for k in keys]), same_key, "left_semi").distinct()
+    inserted = latest.where(~F.col("_delete")).join(matched, same_key, "left_anti")
+    return kept.unionByName(inserted.select(*[q(c) for c in cols]))
 
 
 def merge_key_classes(
@@ -232,10 +241,10 @@ def merge_key_classes(
     delete_value: str = DEFAULT_DELETE,
     guard_stale: bool = False,
 ) -> DataFrame:
-    """Per key without NULL parts: what :func:`merge_latest` does to it, without running it twice.
+    """Per key without NULL parts: what :func:`merge_latest` does to it, without running it.
 
-    Equal to :func:`key_classes` of the replica before and after the merge, but read off the
-    merge's own keyed window: inserted (no replica rows, a change that is not a delete),
+    Equal to :func:`key_classes` of the replica before and after the merge, but read off one
+    keyed window over replica rows and changes: inserted (no replica rows, a change that is not a delete),
     deleted (an applied delete), unchanged (no applied change, or every replica row already
     equals the change) or updated.  The replica is read and shuffled once.
     """

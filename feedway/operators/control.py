@@ -58,7 +58,7 @@ def normalized_settings(control: DataFrame) -> DataFrame:
         .when(~_not_blank(F.col("SOURCE_CONNECTION_DETAILS")), "credential")
     )
     task = F.from_json(F.col("TASK_JSON"), TASK_JSON_SCHEMA)
-    parsed = F.when(F.schema_of_variant(F.try_parse_json("TASK_JSON")).startswith("OBJECT"), task)
+    parsed = F.when(C.one_object(F.col("TASK_JSON")).isNotNull(), task)
     e, s, a = parsed.getField("entity"), parsed.getField("source"), parsed.getField("bronze").getField("archive")
     nested = {
         "SOURCE_ENTITY": C.text_setting(e.getField("entity_name")),
@@ -70,7 +70,7 @@ def normalized_settings(control: DataFrame) -> DataFrame:
         "ARCHIVE_ENABLED": C.bool_setting(a.getField("enabled"), False),
         "ARCHIVE_OVERWRITE": C.bool_setting(a.getField("overwrite"), True),
         "DELETE_AFTER_ARCHIVE": C.bool_setting(a.getField("delete_source_blob_after_archive"), False),
-        "BUSINESS_KEYS": C.key_list(e.getField("business_keys")),
+        "BUSINESS_KEYS": C.task_key_list(e.getField("business_keys")),
         "START_DATE": s.getField("selection").getField("start_date"),
         "FILTER": s.getField("selection").getField("filter"),
     }

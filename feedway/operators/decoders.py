@@ -11,6 +11,7 @@ stays in Spark.
 from __future__ import annotations
 
 import json
+import re
 import xml.etree.ElementTree as ET
 from urllib.parse import urljoin
 
@@ -74,14 +75,26 @@ class _Pairs(list):
         return found
 
 
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _valid(text: str) -> str:
+    """Text as it can be stored: half a surrogate pair, which JSON can escape, becomes U+FFFD."""
+    return LONE_SURROGATE.sub("\ufffd", text)
+
+
+def _no_number(name: str):
+    raise ValueError(f"{name} is not a JSON value")
+
+
 def _text(value):
     if value is None:
         return None
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, str):
-        return str(value)
-    return _compact(value)
+        return _valid(value)
+    return _valid(_compact(value))
 
 
 def _record(obj) -> dict:
@@ -89,12 +102,12 @@ def _record(obj) -> dict:
         return {}
     out = {}
     for k, v in obj:
-        out[k] = _text(v)
+        out[_valid(k)] = _text(v)
     return out
 
 
 def _link(value):
-    return value if isinstance(value, str) and not isinstance(value, _Raw) and value != "" else None
+    return _valid(value) if isinstance(value, str) and not isinstance(value, _Raw) and value != "" else None
 
 
 def decode_json_page(body, fmt, url):
@@ -103,7 +116,7 @@ def decode_json_page(body, fmt, url):
         return False, "no body", None, None, None
     try:
         doc = json.loads(body, object_pairs_hook=_Pairs, parse_float=_Raw, parse_int=_Raw,
-                         parse_constant=_Raw)
+                         parse_constant=_no_number)
     except ValueError as exc:
         return False, f"invalid json: {exc}", None, None, None
     if not isinstance(doc, _Pairs):
@@ -159,10 +172,14 @@ def decode_atom_page(body):
 
 
 def decode_page(body, fmt, url):
+    """One page under its format.  A page that can't be read gives an error text, never a failed job."""
     if fmt == ATOM_FORMAT:
         return decode_atom_page(body)
     if fmt in JSON_FORMATS:
-        return decode_json_page(body, fmt, url)
+        try:
+            return decode_json_page(body, fmt, url)
+        except RecursionError:
+            return False, "invalid json: nested too deeply", None, None, None
     return False, f"unknown format: {fmt}", None, None, None
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedway.session import scratch_dir
+
 FEED_ENTITIES = "feed_entities"
 METADATA_DOCS = "metadata_docs"
 RESPONSE_PAGES = "response_pages"
@@ -16,6 +18,8 @@ CHANGE_ROWS = "change_rows"
 REPLICA_ROWS = "replica_rows"
 LOG_LINES = "log_lines"
 RUN_OUTCOMES = "run_outcomes"
+TASK_DOCS = "task_docs"
+RUN_PAGES = "run_pages"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,3 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ``spark.sql.files.maxPartitionBytes`` decides how many tasks a scan gets.
     """
     return spark.read.parquet(table_path(folder, name))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to shared storage and read it back.
+
+    Later steps restart from its files, and the optimizer knows its size when it picks a join.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedway.functions.casts import cast_timestamp
-from feedway.functions.control import key_list, one_object
-from feedway.operators.control import request_plans
+from feedway.functions.control import key_list, one_object, task_key_list
+from feedway.operators.control import normalized_settings, request_plans
+from feedway.operators.decoders import decode_pages
 from feedway.plans.payloads import landed_fields, landing_records
 from feedway.sources import http
 
@@ -28,9 +29,28 @@ def test_exactly_one_json_object(spark):
     assert {r.t: r.ok for r in rows} == cases
 
 
-def test_key_lists_as_json(spark):
-    rows = spark.createDataFrame([('["A","B"]',), (" A ; B;",), ("A,B",), (None,)], "t string").select(key_list("t").alias("k")).collect()
-    assert [r.k for r in rows] == [["A", "B"], ["A", "B"], ["A", "B"], []]
+def test_key_lists_are_json_only_in_tasks(spark):
+    rows = spark.createDataFrame([('["A","B"]',), (" A ; B;",), ("A,B",), (None,)], "t string").select(
+        key_list("t").alias("k"), task_key_list("t").alias("task")).collect()
+    assert [r.k for r in rows] == [['["A"', '"B"]'], ["A", "B"], ["A", "B"], []]
+    assert [r.task for r in rows] == [["A", "B"], ["A", "B"], ["A", "B"], []]
+
+
+def test_a_task_with_text_after_it_is_rejected(spark):
+    task = '{"entity":{"entity_id":1,"source_instance":"I","entity_name":"E","business_keys":["A"]},"source":{"credential":"c"}}'
+    columns = ["SOURCE_ENTITY", "SOURCE_TYPE", "RESPONSE_FORMAT", "POOL_ID", "ORDER_ID", "DELTA_INDICATOR", "ARCHIVE_ENABLED", "ARCHIVE_OVERWRITE",
+               "ARCHIVE_DELETE_SOURCE_AFTER", "KEY_COLUNS", "SELECTION_JSON", "SOURCE_CONNECTION_DETAILS"]
+    control = spark.createDataFrame([(1, "I", task), (2, "I", task + " x")], "ENTITY_ID bigint, SOURCE_INSTANCE string, TASK_JSON string")
+    rows = normalized_settings(control.withColumns({c: F.lit(None).cast("string") for c in columns})).collect()
+    assert [(r.BUSINESS_KEYS, r.REJECT_REASON) for r in rows] == [(["A"], None), (None, "task_json")]
+
+
+def test_no_page_ends_a_job(spark):
+    bodies = {"[" * 100_000: "nested too deeply", '{"d":{"results":[{"A":NaN}]}}': "NaN", '{"d":{"results":[{"A":"x\\ud800y","B":{"c":"\\udc00"}}]}}': None}
+    pages = spark.createDataFrame([(b,) for b in bodies], "b string").select("b", decode_pages("b", F.lit("odata_v2_json"), F.lit("u")).alias("d"))
+    for r in pages.collect():
+        assert r.d.ok == (bodies[r.b] is None) and (r.d.ok or bodies[r.b] in r.d.error)
+        assert not r.d.ok or r.d.records == [{"A": "x\ufffdy", "B": '{"c":"\ufffd"}'}]
 
 
 def test_request_plan_keeps_a_filter_with_a_percent_sign(spark):

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from feedway.operators import cdc
 from feedway.plans import changes
 from feedway.sources import replay
+from feedway.tables import read_table
 
 PAGES = "PAGE_ID bigint, ENTITY_ID bigint, AUDIT_ID bigint, PAGE_NO int, URL string, HTTP_STATUS int, FETCHED_AT timestamp, BODY string"
 CONTROL = "ENTITY_ID bigint, RESPONSE_FORMAT string, SOURCE_TYPE string"
@@ -118,13 +120,15 @@ def test_link_following_long_chains_match_a_plain_walk(spark):
     assert [p for _, p, _ in sorted(got[30])][-1] == pid
 
 
-def test_merge_plan_stays_in_the_jvm(spark, sf001):
-    plan = changes.cdc_merge(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # the changes are reduced by a partial (map-side) aggregation; the only window is the
-    # merge over replica rows and one change per key
-    assert "partial_max" in plan
-    assert plan.count("Window [") == 1
+def test_a_small_feed_is_broadcast_and_the_replica_stays_in_place(spark, sf001):
+    replica, feed = read_table(spark, sf001, "replica_rows"), read_table(spark, sf001, "change_rows")
+    merged = cdc.cdc_merge(replica, feed.where("AUDIT_ID % 7 = 0"), ["SALES_DOC", "ITEM_NO"])
+    merged.write.format("noop").mode("overwrite").save()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "Window" not in plan
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 3
+    # only keys that changes have are dealt out, to tell inserts from updates
+    assert all("MATERIAL" not in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
 def test_scan_prunes_columns(spark, sf001):
