@@ -30,3 +30,7 @@ def error_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.incremental_sync(spark, folder, scratch_dir(spark, "stream-sync"))
+
+
+def replica_version_log(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.replica_version_log(spark, folder, scratch_dir(spark, "stream-versions"))

@@ -4,6 +4,9 @@ Spark cannot overwrite a Parquet table it is reading, and plain Parquet has no M
 merge or reload therefore writes the next version to its own folder, checks it, and only then
 appends a commit row (version, path, highest applied AUDIT_ID).  Readers take the latest
 commit, so a failed write is never seen and a retried one simply writes its version again.
+
+What each applied run changed is written beside the version that it led to, and read only for
+committed versions.
 """
 
 from __future__ import annotations
@@ -50,6 +53,16 @@ class ReplicaStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def write_history(self, history: DataFrame, path: str) -> None:
+        """Keep what the runs that led to the version at ``path`` changed."""
+        history.write.mode("overwrite").parquet(f"{path}-history")
+
+    def history(self) -> DataFrame:
+        """One row per run applied by any committed version, after one for the replica that all began with."""
+        rows = self.spark.read.parquet(self.log).select("PATH").collect()  # a row per commit
+        paths = [f"{r.PATH}-history" for r in rows if landing.path_exists(self.spark, f"{r.PATH}-history")]
+        return self.spark.read.parquet(*paths)
+
     def publish(self, df: DataFrame, applied_audit_id: int | None, required: Sequence[str] = (), keys: Sequence[str] = ()) -> str:
         """Write the next version, warn about NULLs and repeated keys in it, make it current and return its folder."""
         path = self.write(df)

@@ -11,15 +11,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedway.operators import cdc, control as CT, pages as P, runs as R
+from feedway.operators import control as CT, pages as P, runs as R, versions
 from feedway.operators.cdc import q
 from feedway.plans.payloads import SALES_ENTITY, entity_field_names, landing_records
 from feedway.sources import landing
 from feedway.sources.replica_store import ReplicaStore
 from feedway.streaming.common import drain, for_each_batch, table_stream
 from feedway.tables import (
-    CHANGE_ROWS, FEED_ENTITIES, LOG_LINES, METADATA_DOCS, REPLICA_ROWS, RESPONSE_PAGES, RUN_OUTCOMES, read_table,
+    CHANGE_ROWS, FEED_ENTITIES, LOG_LINES, METADATA_DOCS, REPLICA_ROWS, RESPONSE_PAGES, RUN_OUTCOMES, read_table, stored,
 )
 
 
@@ -132,38 +133,48 @@ def error_rate_windows(spark: SparkSession, folder: str, workdir: str) -> DataFr
 
 # ---- incremental sync of the replica -------------------------------------------------------
 
-def sync_replica(
-    spark: SparkSession, changes: DataFrame, start: DataFrame, workdir: str, keys=("SALES_DOC", "ITEM_NO")
-) -> DataFrame:
-    """Apply a stream of landed change batches to a replica, restartably.
+def sync_store(spark: SparkSession, changes: DataFrame, start: DataFrame, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> ReplicaStore:
+    """Apply a stream of landed change batches to a replica, restartably, each run once and in order.
 
-    Each micro-batch is kept under ``workdir`` first.  The keys it touches are then merged from
-    all their changes kept so far, so a run that arrives in parts, late or twice gives the same
-    replica as one that arrives whole.  Rows without a full key are merged anew from ``start``,
-    the replica before any batch.  The next version (see :class:`ReplicaStore`) is written in
-    full and only then committed.
+    What arrives is kept under ``workdir`` first, by run.  Only when the stream is drained are the
+    runs above the highest one applied merged, all in one version: a run that came in several
+    micro-batches is thus one batch, and one that comes late or again is skipped.  The version
+    and its history are written in full and only then committed together with the highest run.
     """
     store, received = ReplicaStore(spark, f"{workdir}/replica"), f"{workdir}/received"
-    full_key = reduce(lambda a, b: a & b, [q(k).isNotNull() for k in keys])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
-        changes = spark.read.schema(batch.schema).option("recursiveFileLookup", "true").parquet(received)
-        arrived = spark.read.schema(batch.schema).parquet(f"{received}/batch={batch_id}")
-        top = arrived.select(F.max("AUDIT_ID")).first()[0]
-        if top is None:
-            return
-        touched = arrived.where(full_key).select(*[q(k) for k in keys]).distinct()
-        keyed = cdc.cdc_merge(store.current(start).where(full_key), changes.join(touched, list(keys), "left_semi").select(*[q(c) for c in batch.columns]), list(keys))
-        others = cdc.cdc_merge(start.where(~full_key), changes.where(~full_key), list(keys))
-        path = store.write(keyed.unionByName(others))
-        store.commit(path, max(top, store.applied_audit_id() or top))
-
-    drain(for_each_batch(changes, apply), f"{workdir}/checkpoint")
-    return store.current(start)
-
-
-def incremental_sync(spark: SparkSession, folder: str, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> DataFrame:
-    """The sales replica kept current from the landed change stream (see :func:`sync_replica`)."""
-    changes = table_stream(spark, folder, CHANGE_ROWS)
-    return sync_replica(spark, changes, read_table(spark, folder, REPLICA_ROWS), workdir, keys)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("AUDIT_ID").parquet(f"{received}/batch={batch_id}")
+
+    drain(for_each_batch(changes, keep), f"{workdir}/checkpoint")
+    applied, first = store.applied_audit_id(), store.last_commit() is None
+    fresh = spark.createDataFrame([], changes.schema)
+    if landing.path_exists(spark, received):
+        arrived = spark.read.schema(T.StructType([*changes.schema.fields, T.StructField("batch", T.LongType())])).parquet(received)
+        fresh = arrived.select(*[q(c) for c in changes.columns]).where(F.lit(applied is None) | (F.col("AUDIT_ID") > F.lit(applied)))
+    newest = fresh.select(F.max("AUDIT_ID")).first()[0]
+    if newest is None and not first:
+        return store
+    replica = store.current(start)
+    winners = stored(versions.run_winners(replica, fresh, keys), "run-winners")
+    path = store.write(versions.merge_runs(replica, winners, keys))
+    done = 0 if first else store.history().agg(F.max("VERSION_NO")).first()[0]
+    history = versions.version_history(replica, winners, fresh.select("AUDIT_ID").distinct(), keys, done)
+    store.write_history(history if first else history.where(F.col("VERSION_NO") > done), path)
+    store.commit(path, newest)
+    return store
+
+
+def sync_replica(spark: SparkSession, changes: DataFrame, start: DataFrame, workdir: str, keys=("SALES_DOC", "ITEM_NO")) -> DataFrame:
+    """The replica after :func:`sync_store`."""
+    return sync_store(spark, changes, start, workdir, keys).current()
+
+
+def incremental_sync(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
+    """The sales replica kept current from the landed change stream."""
+    return sync_replica(spark, table_stream(spark, folder, CHANGE_ROWS), read_table(spark, folder, REPLICA_ROWS), workdir)
+
+
+def replica_version_log(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
+    """What each run changed in the sales replica while it was kept current."""
+    return sync_store(spark, table_stream(spark, folder, CHANGE_ROWS), read_table(spark, folder, REPLICA_ROWS), workdir).history()

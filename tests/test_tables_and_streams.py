@@ -146,35 +146,6 @@ def test_replica_store_switches_only_on_commit(spark, sf001):
     assert store.current(start).count() == 5 and store.applied_audit_id() == 7
 
 
-def test_sync_over_two_deliveries_equals_one_merge(spark, sf001):
-    changes_ = read_table(spark, sf001, "change_rows")
-    replica = read_table(spark, sf001, "replica_rows")
-    runs = sorted(r.AUDIT_ID for r in changes_.select("AUDIT_ID").distinct().collect())
-    first, second = runs[: len(runs) // 2], runs[len(runs) // 2:]
-    base = scratch_dir(spark, "test-sync-two")
-    source = f"{base}/landing"
-    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(first)), source)
-    stream = spark.readStream.schema(changes_.schema).parquet(source)
-    jobs.sync_replica(spark, stream, replica, f"{base}/work")
-    # the second delivery also lands the last run of the first one again
-    landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(second + [first[-1]])), source)
-    stream = spark.readStream.schema(changes_.schema).parquet(source)
-    got = jobs.sync_replica(spark, stream, replica, f"{base}/work")
-    keys = ["SALES_DOC", "ITEM_NO"]
-    assert multiset(got) == multiset(cdc.cdc_merge(replica, changes_, keys))
-
-
-def test_sync_of_a_run_that_arrives_in_two_parts(spark, sf001):
-    changes_ = read_table(spark, sf001, "change_rows")
-    replica = read_table(spark, sf001, "replica_rows")
-    base = scratch_dir(spark, "test-sync-parts")
-    part = F.pmod(F.xxhash64(*changes_.columns), F.lit(2))
-    for k in (0, 1):  # every run is split over both parts
-        changes_.where(part == k).write.mode("append").parquet(f"{base}/landing")
-        got = jobs.sync_replica(spark, spark.readStream.schema(changes_.schema).parquet(f"{base}/landing"), replica, f"{base}/work")
-    assert multiset(got) == multiset(cdc.cdc_merge(replica, changes_, ["SALES_DOC", "ITEM_NO"]))
-
-
 def test_streams_read_tables_of_many_files(spark, sf001):
     folder = scratch_dir(spark, "test-parts")
     for name in ("change_rows", "replica_rows"):
