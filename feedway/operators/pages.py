@@ -31,7 +31,9 @@ def entity_formats(control: DataFrame) -> DataFrame:
 
 
 def with_formats(pages: DataFrame, control: DataFrame) -> DataFrame:
-    """Pages of configured entities with their FORMAT and SOURCE_TYPE (control is small)."""
+    """Pages of configured entities with their FORMAT and SOURCE_TYPE, unless they have them already."""
+    if "FORMAT" in pages.columns:
+        return pages
     return pages.join(entity_formats(control), "ENTITY_ID", "inner")
 
 
@@ -56,7 +58,9 @@ def latest_usable_copies(pages: DataFrame) -> DataFrame:
 
 
 def decoded(pages: DataFrame) -> DataFrame:
-    """Pages with their decoded payload in column ``_d`` (ok, error, records, links)."""
+    """Pages with their decoded payload in column ``_d`` (ok, error, records, links); decoded once only."""
+    if "_d" in pages.columns:
+        return pages
     ensure_importable(pages.sparkSession)
     return pages.withColumn("_d", decoders.decode_pages(F.col("BODY"), F.col("FORMAT"), F.col("URL")))
 

@@ -55,8 +55,8 @@ def archive(
     replaced; without it, runs already archived are left as they are.  Returns per run the
     rows in the source, the rows in the archive afterwards and whether they agree.
 
-    Removing the source after archiving (``retained_path``) writes a new landing version
-    there without the runs whose copy was verified; runs that failed verification stay.
+    Removing the source after archiving lists the runs that stay in ``retained_path`` (see
+    :func:`live_rows`); runs whose copy could not be verified stay.
     """
     chosen = source.join(batches.select("AUDIT_ID").distinct(), "AUDIT_ID", "left_semi")
     if not overwrite and landing.path_exists(spark, archive_path):
@@ -72,19 +72,23 @@ def archive(
                       (F.col("SOURCE_ROWS") == archived).alias("OK"))
     if retained_path is not None:
         done = checks.where("OK").select("AUDIT_ID")
-        kept = source.join(done, "AUDIT_ID", "left_anti").select(*[q(c) for c in source.columns])
-        landing.write_batches(kept, retained_path)
+        source.select("AUDIT_ID").distinct().join(done, "AUDIT_ID", "left_anti").write.mode("overwrite").parquet(retained_path)
     return checks
 
 
+def live_rows(landed: DataFrame, runs_path: str) -> DataFrame:
+    """The landed rows of the runs listed at ``runs_path``, those that retention or archiving left."""
+    return landed.join(landed.sparkSession.read.parquet(runs_path), "AUDIT_ID", "left_semi").select(*[q(c) for c in landed.columns])
+
+
 def retain_runs(spark: SparkSession, landed: DataFrame, target: str, keep_newest: int | None = None,
                 audit_ids: Sequence[int] | None = None) -> DataFrame:
-    """Retention for a landing dataset: write the runs to keep as a new landing version.
+    """Retention for a landing dataset: list the runs to keep at ``target``, for :func:`live_rows`.
 
     The scope is either everything but the ``keep_newest`` newest runs or the runs in
-    ``audit_ids``.  An unstated or empty scope is an error, never a purge of everything.  The
-    kept runs are written to ``target`` (a new location); the old version is left in place
-    for the owner of the storage to expire.  Returns the runs in scope with their row counts.
+    ``audit_ids``.  An unstated or empty scope is an error, never a purge of everything.  No kept
+    row is written again; the removed runs' files are left for the owner of the storage to
+    expire.  Returns the runs in scope with their row counts.
     """
     if keep_newest is None and audit_ids is None:
         raise ValueError("refusing to purge: no scope given")
@@ -98,8 +102,7 @@ def retain_runs(spark: SparkSession, landed: DataFrame, target: str, keep_newest
         scope = runs.where(F.col("AUDIT_ID").isin(list(audit_ids)))
     if scope.isEmpty():
         raise ValueError("refusing to purge: the scope holds no run")
-    kept = landed.join(scope.select("AUDIT_ID"), "AUDIT_ID", "left_anti")
-    landing.write_batches(kept.select(*[q(c) for c in landed.columns]), target)
+    runs.join(scope, "AUDIT_ID", "left_anti").select("AUDIT_ID").write.mode("overwrite").parquet(target)
     return scope
 
 

@@ -93,7 +93,7 @@ def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     p = P.with_formats(_pages(spark, folder), _control(spark, folder)).where(
         F.col("FORMAT").isin(list(decoders.KNOWN_FORMATS))
     )
-    counts = P.page_row_counts(P.latest_copies(p))
+    counts = P.latest_copies(P.page_row_counts(p))
     run = Window.partitionBy(*P.RUN)
     upto = run.orderBy("PAGE_NO").rowsBetween(Window.unboundedPreceding, 0)
     return counts.select(
@@ -106,7 +106,7 @@ def page_retry_dedup(spark: SparkSession, folder: str) -> DataFrame:
     p = _pages(spark, folder)
     g = p.groupBy(*P.PAGE_KEY).agg(
         F.count(F.lit(1)).alias("COPIES"),
-        (F.count_distinct(F.struct("BODY")) == 1).alias("SAME_BODY"),
+        (F.count_distinct(F.struct(F.sha2("BODY", 256))) == 1).alias("SAME_BODY"),
         F.max_by("PAGE_ID", F.struct("FETCHED_AT", "PAGE_ID")).alias("KEPT_PAGE_ID"),
     )
     return g.where(F.col("COPIES") > 1)

@@ -252,8 +252,8 @@ def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P
 
 
 def purge_landing(spark: SparkSession, folder: str, keep_newest: int = 2) -> DataFrame:
-    """Retention of the inspection landing: keep the newest runs in a new landing version."""
-    target = scratch_dir(spark, "landing-retained") + "/landed_answers"
+    """Retention of the inspection landing: only the newest runs stay listed as live."""
+    target = scratch_dir(spark, "live-runs") + "/landed_answers"
     return TB.retain_runs(spark, landing_scan(spark, folder), target, keep_newest=keep_newest)
 
 

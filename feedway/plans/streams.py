@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedway.session import scratch_dir
-from feedway.streaming import jobs
+from feedway.streaming import deltas, jobs
 
 
 def streaming_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,7 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_version_log(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.replica_version_log(spark, folder, scratch_dir(spark, "stream-versions"))
+
+
+def live_delta_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return deltas.live_delta_stream(spark, folder, scratch_dir(spark, "stream-deltas"))

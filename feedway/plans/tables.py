@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedway.operators import history as H
 from feedway.operators import profile as PR
 from feedway.operators import tables as TB
 from feedway.operators import typed as TY
@@ -111,3 +112,8 @@ def replica_define(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_batch_delta(spark: SparkSession, folder: str) -> DataFrame:
     return TB.batch_delta(landing_scan(spark, folder), "RowNum", INSPECTION_COLUMNS)
+
+
+def extract_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All extracts of the inspection entity as one table of records with the runs that held them."""
+    return H.record_history(landing_scan(spark, folder), INSPECTION_COLUMNS)

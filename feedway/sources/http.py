@@ -11,8 +11,9 @@ one input partition per request:
 It returns the page table (ENTITY_ID, AUDIT_ID, PAGE_NO, URL, HTTP_STATUS, FETCHED_AT, BODY),
 so fetching stays separate from parsing and a serial link chain is still parsed in parallel.
 Options ``select``, ``filter`` and ``orderby`` are sent to the service as $select, $filter
-and $orderby instead of being applied after the fetch.  The transport is pluggable: ``http`` uses the standard library with basic authentication and a
-timeout; ``replay:<parquet path>`` answers from recorded responses, for tests and re-runs.
+and $orderby instead of being applied after the fetch.  Options ``user``, ``password``,
+``timeout``, ``headers`` (a JSON object) and ``ca_bundle`` describe the connection.  Another source
+than HTTP is a subclass of :class:`PageSource` with its own :meth:`PageSource.transport`.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import base64
 import datetime as dt
 import itertools
 import json
+import ssl
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -29,6 +31,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from feedway.functions.odata import encode_options, query_options
 from feedway.operators.decoders import decode_page
+from feedway.session import ensure_importable
 
 PAGE_TABLE_SCHEMA = (
     "ENTITY_ID bigint, AUDIT_ID bigint, PAGE_NO int, URL string, HTTP_STATUS int, FETCHED_AT timestamp, BODY string"
@@ -38,10 +41,14 @@ DEFAULT_TIMEOUT_S = 300
 
 
 class HttpTransport:
-    """GET with basic authentication, decompressed body, no retries (a failure fails the run)."""
+    """GET with basic authentication, decompressed body, no retries (a failure fails the run).
 
-    def __init__(self, user: str | None, password: str | None, timeout: float):
-        self.headers = {"Accept": "application/json, application/atom+xml", "Accept-Encoding": "identity"}
+    ``headers`` are sent with each request; ``ca_bundle`` is a file of the authorities to trust.
+    """
+
+    def __init__(self, user: str | None, password: str | None, timeout: float, headers: dict[str, str] | None = None, ca_bundle: str | None = None):
+        self.context = ssl.create_default_context(cafile=ca_bundle)
+        self.headers = {"Accept": "application/json, application/atom+xml", "Accept-Encoding": "identity"} | (headers or {})
         if user is not None:
             token = base64.b64encode(f"{user}:{password or ''}".encode()).decode()
             self.headers["Authorization"] = f"Basic {token}"
@@ -50,27 +57,12 @@ class HttpTransport:
     def get(self, url: str) -> tuple[int, str | None]:
         req = urllib.request.Request(url, headers=self.headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            with urllib.request.urlopen(req, timeout=self.timeout, context=self.context) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", errors="replace")
 
 
-class ReplayTransport:
-    """Answers a GET with the latest recorded response for that URL (404 when none)."""
-
-    def __init__(self, path: str):
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=["URL", "HTTP_STATUS", "FETCHED_AT", "PAGE_ID", "BODY"]).to_pylist()
-        self.pages: dict[str, tuple] = {}
-        for r in sorted(table, key=lambda r: (r["FETCHED_AT"], r["PAGE_ID"])):
-            self.pages[r["URL"]] = (r["HTTP_STATUS"], r["BODY"])
-
-    def get(self, url: str) -> tuple[int, str | None]:
-        return self.pages.get(url, (404, None))
-
-
 def _with_paging(url: str, top: int, skip: int) -> str:
     sep = "&" if "?" in url else "?"
     return url + sep + encode_options(query_options(top=top, skip=skip))
@@ -138,20 +130,13 @@ class _Request(InputPartition):
 
 
 class _PageReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
+    def __init__(self, options: dict, transport):
+        self.options, self.transport = options, transport
         self.requests = json.loads(options.get("requests", "[]"))
 
     def partitions(self):
         return [_Request(r) for r in self.requests]
 
-    def _transport(self):
-        kind = self.options.get("transport", "http")
-        if kind.startswith("replay:"):
-            return ReplayTransport(kind[len("replay:"):])
-        return HttpTransport(self.options.get("user"), self.options.get("password"),
-                             float(self.options.get("timeout", DEFAULT_TIMEOUT_S)))
-
     def _pushdown(self) -> list[tuple[str, str]]:
         select = self.options.get("select")
         orderby = self.options.get("orderby")
@@ -162,7 +147,7 @@ class _PageReader(DataSourceReader):
         )
 
     def read(self, partition: _Request):
-        yield from fetch(partition.request, self._transport(), self._pushdown())
+        yield from fetch(partition.request, self.transport(self.options), self._pushdown())
 
 
 class PageSource(DataSource):
@@ -175,21 +160,21 @@ class PageSource(DataSource):
     def schema(self) -> str:
         return PAGE_TABLE_SCHEMA
 
-    def reader(self, schema):
-        return _PageReader(self.options)
-
-
-def register(spark) -> None:
-    from feedway.session import ensure_importable
+    @staticmethod
+    def transport(options: dict):
+        """What answers GET requests, made from the source's options on the executor."""
+        return HttpTransport(options.get("user"), options.get("password"), float(options.get("timeout", DEFAULT_TIMEOUT_S)),
+                             json.loads(options.get("headers", "{}")), options.get("ca_bundle"))
 
-    ensure_importable(spark)
-    spark.dataSource.register(PageSource)
+    def reader(self, schema):
+        return _PageReader(self.options, self.transport)
 
 
-def fetch_pages(spark, requests: list[dict], transport: str = "http", **options):
+def fetch_pages(spark, requests: list[dict], source: type[PageSource] = PageSource, **options):
     """The page table of ``requests`` (see the module documentation)."""
-    register(spark)
-    reader = spark.read.format("feedway_pages").option("requests", json.dumps(requests)).option("transport", transport)
+    ensure_importable(spark)
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name()).option("requests", json.dumps(requests))
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()

@@ -32,7 +32,7 @@ def _source_pages(pages: DataFrame, control: DataFrame, source_type: str) -> Dat
 def single_request(pages: DataFrame, control: DataFrame) -> DataFrame:
     """The one response of each run of a single-request source: page 1, latest copy."""
     p = _source_pages(pages, control, "rest_api").where(F.col("PAGE_NO") == 1)
-    first = P.page_row_counts(P.latest_copies(p))
+    first = P.latest_copies(P.page_row_counts(p))  # only counts are shuffled, not bodies
     return first.select("ENTITY_ID", "AUDIT_ID", "PAGE_ID", "URL", (F.col("HTTP_STATUS") == 200).alias("OK"), "ROWS")
 
 
@@ -96,10 +96,11 @@ def offset_paging(pages: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def link_following(pages: DataFrame, control: DataFrame) -> DataFrame:
+def link_following(pages: DataFrame, control: DataFrame, usable_first: bool = False) -> DataFrame:
     """Link-following runs: from page 1, follow each page's next link to the recorded page.
 
-    A next link is answered by the latest recorded page with that URL.  The walk stops on a
+    A next link is answered by the latest recorded page with that URL; with ``usable_first`` by
+    the latest one that can be read, if there is any.  The walk stops on a
     failed or empty page, a page without a next link ('end'), a link with no recorded page
     ('missing'), or a link back to a page already read ('end').
 
@@ -119,7 +120,7 @@ def link_following(pages: DataFrame, control: DataFrame) -> DataFrame:
         F.col("_d.next_link").alias("NEXT_LINK"), F.col("_d.delta_link").alias("DELTA_LINK"),
     )
     info = F.struct("PAGE_ID", "URL", "OK", "ROWS", "NEXT_LINK", "DELTA_LINK")
-    newest = F.struct("FETCHED_AT", "PAGE_ID")
+    newest = F.struct(F.col("OK") & F.lit(usable_first), "FETCHED_AT", "PAGE_ID")
     meta = meta.select(*run, "PAGE_NO", "URL", newest.alias("_at"), info.alias("_i")).checkpoint(eager=True)
     by_url = meta.where(F.col("URL").isNotNull()).groupBy(*run, "URL").agg(F.max_by("_i", "_at").alias("_i"))
     start = meta.where(F.col("PAGE_NO") == 1).groupBy(*run).agg(F.max_by("_i", "_at").alias("_i"))

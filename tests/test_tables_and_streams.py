@@ -45,7 +45,7 @@ def test_retention_refuses_empty_scope_and_keeps_newest(spark, sf001):
     removed = TB.retain_runs(spark, landed, target, keep_newest=2).collect()
     runs = sorted(r.AUDIT_ID for r in landed.select("AUDIT_ID").distinct().collect())
     assert sorted(r.AUDIT_ID for r in removed) == runs[:-2]
-    kept = landing.read_batches(spark, target)
+    kept = TB.live_rows(landed, target)
     assert kept.count() == landed.where(F.col("AUDIT_ID").isin(runs[-2:])).count()
 
 
@@ -130,7 +130,7 @@ def test_archive_with_source_removal_keeps_only_unarchived_runs(spark, sf001):
     base = scratch_dir(spark, "test-archive-move")
     checks = TB.archive(spark, source, base + "/archive", batches, retained_path=base + "/landing")
     assert all(r.OK for r in checks.collect())
-    kept = landing.read_batches(spark, base + "/landing")
+    kept = TB.live_rows(source, base + "/landing")
     assert sorted(r.AUDIT_ID for r in kept.select("AUDIT_ID").distinct().collect()) == [runs[-1]]
     assert multiset(kept) == multiset(source.where(F.col("AUDIT_ID") == runs[-1]))
 
