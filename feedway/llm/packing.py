@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -91,6 +92,12 @@ class WordTokens:
         return picked(ids, (np.cumsum(sizes) - sizes)[parts.ravel()], sizes[parts.ravel()]), sizes[parts].sum(1)
 
 
+@lru_cache(1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """Made once for all tasks of a worker."""
+    return WordTokens(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, end: int = END) -> DataFrame:
     """(doc_id, piece, start, ids): each document's token ids and ``end``, cut where a sequence is full.
 
@@ -103,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-        tokens = WordTokens(shared.value)
+        tokens = word_tokens(shared.value)
         for batch in batches:
             for low, high in slices(batch.column(1), SLICE_BYTES):
                 codes, bounds, vocabulary = coded_words(batch.column(1)[low:high])
@@ -119,6 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[low:high].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(piece * length),
                      lists(ids, np.concatenate([[0], np.cumsum(sizes)]))], ["doc_id", "piece", "start", "ids"])
+                pa.default_memory_pool().release_unused()  # else a worker keeps the most that any text took
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(encode, "doc_id bigint, piece int, start bigint, ids array<int>")
 
