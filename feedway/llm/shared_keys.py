@@ -1,6 +1,6 @@
 """Find which keys of a document, such as hashes of passages, also occur in other documents.
 
-Keys travel as packed arrays, a few per document and bucket, instead of as rows.  Keys that
+Keys travel packed, many in a row of their bucket.  Keys that
 recur within a few megabytes of text are settled there: only their first document goes on to
 meet the others.  A key that a large share of all documents holds thus costs each bucket one entry
 per such stretch of text, not one per document.
@@ -22,7 +22,9 @@ from feedway.session import ensure_importable
 BUCKET_KEYS = 1_000_000
 #: Text whose keys are settled and sent together; they take many times its size in memory.
 SETTLED_BYTES = 8 << 20
-PACKED = "bucket int, known boolean, docs array<bigint>, places array<int>, keys array<int>, partners array<bigint>, partner_places array<int>"
+PACKED = "bucket int, known boolean, size int, entries binary"
+#: What an entry holds after its document: place and key, or for a settled one its place, partner and the place there.
+OPEN, SETTLED = (np.int64, np.int32, np.int32), (np.int64, np.int32, np.int64, np.int32)
 SHARED = "doc bigint, places array<int>, partners array<bigint>, partner_places array<int>"
 
 
@@ -30,15 +32,30 @@ def buckets_for(n_keys: float) -> int:
     return 16 + int(n_keys / BUCKET_KEYS)
 
 
-def _rows(bucket: np.ndarray, known: bool, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket; within a bucket, entries keep their order."""
+def squeezed(*columns: np.ndarray) -> bytes:
+    """Numbers of one or more columns, compressed by the place value of their bytes: high bytes hardly differ."""
+    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), -1).T).tobytes() for c in columns]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def spread(data: bytes, size: int, *kinds: type) -> list[np.ndarray]:
+    """The columns that :func:`squeezed` took, each with ``size`` numbers of its kind."""
+    widths = [np.dtype(k).itemsize for k in kinds]
+    raw = np.frombuffer(pa.decompress(data, size * sum(widths), codec="zstd", asbytes=True), np.uint8)
+    parts = np.split(raw, np.cumsum(widths)[:-1] * size)
+    return [np.ascontiguousarray(x.reshape(w, size).T).view(k).ravel() for x, w, k in zip(parts, widths, kinds)]
+
+
+def _rows(bucket: np.ndarray, known: bool, doc: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket; within a bucket, entries keep their order, that of their documents."""
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket, doc, columns = bucket[order], doc[order], [c[order] for c in columns]
     first = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0])) if len(bucket) else np.zeros(0, np.int64)
     bounds = np.append(first, len(bucket))
-    arrays = [lists(c[order], bounds) for c in columns]
-    names = [x.split()[0] for x in PACKED.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array(np.full(len(first), known)), *arrays], names)
+    data = [squeezed(np.diff(doc[a:b], prepend=0), *(c[a:b] for c in columns)) for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[first].astype(np.int32)), pa.array(np.full(len(first), known)), pa.array(np.diff(bounds).astype(np.int32)), pa.array(data, pa.binary())],
+        [x.split()[0] for x in PACKED.split(", ")])
 
 
 def _runs(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,14 +75,13 @@ def _pack(doc: np.ndarray, place: np.ndarray, key: np.ndarray, buckets: int) ->
     doc, place, key = doc[order], place[order], key[order]
     bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     short = (key & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-    none = lambda n: (np.zeros(n, np.int64), np.zeros(n, np.int32))
     leads = doc == doc[first]
     by_doc = np.argsort(doc, kind="stable")
     for known, chosen in ((False, ~several), (True, several & leads)):
         k = by_doc[chosen[by_doc]]
-        yield _rows(bucket[k], known, doc[k], place[k], short[k], *none(len(k)))
+        yield _rows(bucket[k], known, doc[k], place[k], short[k])
     k = by_doc[(several & ~leads)[by_doc]]
-    yield _rows(buckets + doc[k] % buckets, True, doc[k], place[k], short[k], doc[first[k]], place[first[k]])
+    yield _rows(buckets + doc[k] % buckets, True, doc[k], place[k], doc[first[k]], place[first[k]])
 
 
 def shared_keys(docs: DataFrame, text: str, doc_id: str, keys: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
@@ -87,14 +103,14 @@ def shared_keys(docs: DataFrame, text: str, doc_id: str, keys: Callable[[pa.Arra
                 yield from _pack(ids[row], place.astype(np.int32), key, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
-        flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
-        size = np.diff(np.append(0, np.cumsum([len(x) for x in table.column("docs")]))) if table.num_rows else np.zeros(0, int)
-        doc, place = flat("docs"), flat("places")
-        if table.num_rows and table.column("bucket")[0].as_py() >= buckets:
-            partner, partner_place = flat("partners"), flat("partner_places")
+        size, settled = table.column("size").to_numpy(), table.column("bucket")[0].as_py() >= buckets
+        entries = [spread(data, n, *(SETTLED if settled else OPEN)) for data, n in zip(table.column("entries").to_pylist(), size.tolist())]
+        doc, place, *rest = map(np.concatenate, zip(*((np.cumsum(e[0]), *e[1:]) for e in entries)))
+        if settled:
+            partner, partner_place = rest
         else:
             known = np.repeat(table.column("known").to_numpy(), size)
-            order, first, several = _runs(doc, flat("keys"))
+            order, first, several = _runs(doc, rest[0])
             doc, place, known = doc[order], place[order], known[order]
             starts = np.unique(first)
             seen = np.repeat(np.logical_or.reduceat(known, starts), np.diff(np.append(starts, len(doc)))) if len(doc) else several
