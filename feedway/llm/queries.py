@@ -23,7 +23,7 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to fetch each page, by listed sites and by rules mined from the labels."""
     pages = read(spark, folder, "pages").select("page_id", "url")
-    labels = read(spark, folder, "labels")
+    labels = read(spark, folder, "labels").select("doc_id", "quality", "toxic")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", F.coalesce(bad, F.lit(False)).alias("bad"))
     return url_rules.judge(pages, labelled).select("page_id", "verdict.*")
