@@ -50,8 +50,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    dropped = written(dropped.distinct(), "dropped-documents")
-    return docs.join(dropped, F.col("doc_id") == F.col("doc"), "left_anti")
+    dropped = written(dropped.select(F.col("doc").alias("_dropped_doc")).distinct(), "dropped-documents")
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped_doc"), "left_anti")
 
 
 STAGES = [
