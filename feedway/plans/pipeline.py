@@ -14,7 +14,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from feedway.operators import tables as TB
 from feedway.operators import typed as TY
 from feedway.functions.casts import spark_type_for_edm
 from feedway.functions.names import landed_name
-from feedway.plans.payloads import SALES_ENTITY, INSPECTION_ENTITY, landed_fields, landing_records
+from feedway.plans.payloads import SALES_ENTITY, landed_fields, landing_records
 from feedway.plans.tables import entity_columns, landing_scan
 from feedway.session import scratch_dir
 from feedway.sources import landing, replay
