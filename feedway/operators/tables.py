@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from feedway.operators.cdc import q
 from feedway.sources import landing
+from feedway.tables import stored
 
 
 def schema_from_columns(columns: Sequence[tuple[str, str, bool]]) -> T.StructType:
@@ -106,38 +107,26 @@ def retain_runs(spark: SparkSession, landed: DataFrame, target: str, keep_newest
     return scope
 
 
-def _zero(c: str):
-    return F.coalesce(F.col(c), F.lit(0))
-
-
 def batch_delta(landed: DataFrame, row_id: str, compare: Sequence[str]) -> DataFrame:
     """Full-extract batches against the previous batch: rows new, same, changed and gone.
 
     Rows are identified by ``row_id`` (NULL-safe) and compared on ``compare`` (NULLs equal);
     each copy of a repeated id counts on its own.
+
+    Every row stands once in its own batch and once, as an earlier one, in the next.  Equal rows
+    and then rows with one id are counted together, so no batch is joined with another.
     """
     runs = landed.select("AUDIT_ID").distinct()
-    prev = runs.select("AUDIT_ID", F.lag("AUDIT_ID").over(Window.orderBy("AUDIT_ID")).alias("_prev"))
-    cur = landed.join(prev, "AUDIT_ID")
-    old = landed.select(*[q(c).alias(f"_o_{c}") for c in compare], F.col("AUDIT_ID").alias("_o_run"))
-    ids = old.select("_o_run", F.col(f"`_o_{row_id}`").alias("_o_id")).distinct()
-    id_match = (F.col("_prev") == F.col("_o_run")) & q(row_id).eqNullSafe(F.col("_o_id"))
-    new = cur.join(ids, id_match, "left_anti")
-    row_match = F.col("_prev") == F.col("_o_run")
-    for c in compare:
-        row_match = row_match & q(c).eqNullSafe(F.col(f"`_o_{c}`"))
-    same = cur.join(old.distinct(), row_match, "left_semi")
-    gone_ids = landed.select(F.col("AUDIT_ID").alias("_run"), q(row_id).alias("_id"))
-    nxt = prev.select(F.col("_prev").alias("_run"), F.col("AUDIT_ID").alias("_next")).where(F.col("_run").isNotNull())
-    later = landed.select(F.col("AUDIT_ID").alias("_lnext"), q(row_id).alias("_nid")).distinct()
-    gone = gone_ids.join(nxt, "_run").join(
-        later, (F.col("_next") == F.col("_lnext")) & F.col("_id").eqNullSafe(F.col("_nid")), "left_anti"
-    ).groupBy(F.col("_next").alias("AUDIT_ID")).agg(F.count(F.lit(1)).alias("GONE"))
-    rows = landed.groupBy("AUDIT_ID").agg(F.count(F.lit(1)).alias("ROWS"))
-    n_new = new.groupBy("AUDIT_ID").agg(F.count(F.lit(1)).alias("NEW"))
-    n_same = same.groupBy("AUDIT_ID").agg(F.count(F.lit(1)).alias("SAME"))
-    out = rows.join(n_new, "AUDIT_ID", "left").join(n_same, "AUDIT_ID", "left").join(gone, "AUDIT_ID", "left")
-    return out.select(
-        "AUDIT_ID", "ROWS", _zero("NEW").alias("NEW"), _zero("SAME").alias("SAME"),
-        (F.col("ROWS") - _zero("NEW") - _zero("SAME")).alias("CHANGED"), _zero("GONE").alias("GONE"),
-    )
+    runs = stored(runs.select("AUDIT_ID", F.lead("AUDIT_ID").over(Window.orderBy("AUDIT_ID")).alias("_next")), "runs")
+    side = lambda run, now, before: F.struct(F.col(run).alias("run"), F.lit(now).alias("now"), F.lit(before).alias("before"))
+    values = {f"_c{k}": q(c) for k, c in enumerate(compare)}
+    rows = landed.join(runs, "AUDIT_ID").select(
+        q(row_id).alias("_id"), *[c.alias(n) for n, c in values.items()], F.explode(F.array(side("AUDIT_ID", 1, 0), side("_next", 0, 1))).alias("_s"))
+    counts = [F.sum(c).alias(c) for c in ("now", "before")]
+    equal = rows.select("_id", *values, "_s.*").where("run is not null").groupBy("run", "_id", *values).agg(*counts)
+    same = F.sum(F.when(F.col("before") > 0, F.col("now")).otherwise(0)).alias("same")
+    of_id = equal.groupBy("run", "_id").agg(same, *counts)
+    return of_id.groupBy(F.col("run").alias("AUDIT_ID")).agg(
+        F.sum("now").alias("ROWS"), F.sum(F.when(F.col("before") == 0, F.col("now")).otherwise(0)).alias("NEW"), F.sum("same").alias("SAME"),
+        F.sum(F.when(F.col("before") > 0, F.col("now") - F.col("same")).otherwise(0)).alias("CHANGED"),
+        F.sum(F.when(F.col("now") == 0, F.col("before")).otherwise(0)).alias("GONE"))

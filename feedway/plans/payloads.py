@@ -17,7 +17,7 @@ from feedway.operators import schema as S
 from feedway.session import scratch_dir
 from feedway.sources import replay
 from feedway.tables import (
-    CHANGE_ROWS, FEED_ENTITIES, LANDED_ANSWERS, METADATA_DOCS, RESPONSE_PAGES, read_table,
+    CHANGE_ROWS, FEED_ENTITIES, LANDED_ANSWERS, METADATA_DOCS, RESPONSE_PAGES, read_table, stored,
 )
 
 log = logging.getLogger(__name__)
@@ -218,8 +218,14 @@ def landed_fields(names: Iterable[str]) -> dict[str, list[str]]:
 
 
 def entity_field_names(spark: SparkSession, docs: DataFrame, entity_id: int) -> dict[str, list[str]]:
-    """Declared fields of one entity in declaration order (metadata, a few dozen names)."""
+    """Declared fields of one entity in declaration order (metadata, a few dozen names).
+
+    Names that differ only in case can't be columns of one table, so such an entity is refused.
+    """
     props = M.entity_properties(docs).where(F.col("ENTITY_ID") == entity_id).orderBy("POSITION")
+    clashes = M.name_collisions(props).first()
+    if clashes:
+        raise ValueError(f"declared names collide without case: {clashes.NAMES}")
     return landed_fields(r.NAME for r in props.select("NAME").collect())
 
 
@@ -235,10 +241,12 @@ def pages_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The sales entity's pages landed as batches partitioned by run; unusable pages quarantined."""
     from feedway.sources import landing
 
-    pages, control = _pages(spark, folder), _control(spark, folder)
+    control = _control(spark, folder)
     fields = entity_field_names(spark, _docs(spark, folder), SALES_ENTITY)
     root = scratch_dir(spark, "landing")
-    P.quarantine(pages.where(F.col("ENTITY_ID") == SALES_ENTITY), control).write.mode("overwrite").parquet(f"{root}/quarantine")
+    pages = P.with_formats(_pages(spark, folder).where(F.col("ENTITY_ID") == SALES_ENTITY), control)
+    pages = stored(P.decoded(pages).drop("BODY"), "decoded-pages")
+    P.quarantine(pages, control).write.mode("overwrite").parquet(f"{root}/quarantine")
     rows = landing_records(pages, control, SALES_ENTITY, fields)
     seen = Observation("pages_to_landing")
     landing.write_batches(rows.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/pages")

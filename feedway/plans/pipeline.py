@@ -77,8 +77,14 @@ def replicate(
     columns: list[tuple[str, str, bool]],
     delta_url: str | None = None,
     archive: bool = True,
+    archive_overwrite: bool = True,
+    delete_after_archive: bool = False,
 ) -> EntityResult:
-    """Replicate one entity from its landed text batches into a new replica version."""
+    """Replicate one entity from its landed text batches into a new replica version.
+
+    With ``delete_after_archive`` the folder ``live-runs`` lists the landed runs that stay, see
+    :func:`feedway.operators.tables.live_rows`.
+    """
     started = _now()
     base = f"{workdir}/entity={entity_id}"
     try:
@@ -100,7 +106,8 @@ def replicate(
         newest = landed_back.select(F.max("AUDIT_ID")).first()[0]
         replica_path = ReplicaStore(spark, f"{base}/replica").publish(result, newest, required, keys)
         if archive:
-            checks = TB.archive(spark, landed_back, f"{base}/archive", landed_back.select("AUDIT_ID").distinct())
+            checks = TB.archive(spark, landed_back, f"{base}/archive", landed_back.select("AUDIT_ID"), archive_overwrite,
+                                f"{base}/live-runs" if delete_after_archive else None)
             if checks.where(~F.col("OK")).limit(1).count() > 0:
                 raise RuntimeError("archive copy does not match the landed batches")
         return EntityResult(entity_id, source_instance, 0, None, rows_landed, replica_path, delta_url, started, _now())
@@ -137,7 +144,8 @@ def replicate_entity(spark: SparkSession, folder: str, entity_id: int = SALES_EN
     pages = read_table(spark, folder, RESPONSE_PAGES).where(F.col("ENTITY_ID") == entity_id)
     link = P.page_links(pages, control).agg(F.max_by("DELTA_LINK", F.when(F.col("DELTA_LINK").isNotNull(), F.struct("AUDIT_ID", "PAGE_NO")))).first()[0]
     result = replicate(spark, workdir, entity_id, settings.SOURCE_INSTANCE, keys, landed, replica, columns,
-                       delta_url=link, archive=settings.ARCHIVE_ENABLED)
+                       delta_url=link, archive=settings.ARCHIVE_ENABLED, archive_overwrite=settings.ARCHIVE_OVERWRITE,
+                       delete_after_archive=settings.DELETE_AFTER_ARCHIVE)
     run_guid = str(uuid.uuid4())
     audit_id = landed.select(F.max("AUDIT_ID")).first()[0]
     outcomes = outcomes_frame(spark, [result], run_guid, audit_id)
@@ -211,7 +219,8 @@ def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P
     marked.write.mode("overwrite").parquet(f"{workdir}/control_claimed")
     settings = CT.normalized_settings(control)
     plan = claimed.select("ENTITY_ID", "SOURCE_INSTANCE", "RUN_ORDER").join(
-        settings.select("ENTITY_ID", "SOURCE_INSTANCE", "SOURCE_TYPE", "RESPONSE_FORMAT", "BUSINESS_KEYS", "REJECT_REASON"),
+        settings.select("ENTITY_ID", "SOURCE_INSTANCE", "SOURCE_TYPE", "RESPONSE_FORMAT", "BUSINESS_KEYS", "REJECT_REASON",
+                        "ARCHIVE_ENABLED", "ARCHIVE_OVERWRITE", "DELETE_AFTER_ARCHIVE"),
         ["ENTITY_ID", "SOURCE_INSTANCE"], "left",
     ).orderBy("RUN_ORDER").collect()
     audit_id = pages.select(F.max("AUDIT_ID")).first()[0] or 0
@@ -234,7 +243,8 @@ def replication_run(spark: SparkSession, folder: str, instance: str = "ERPCORE_P
             links = P.page_links(chosen, control)
             last = links.where(F.col("DELTA_LINK").isNotNull()).orderBy(F.col("AUDIT_ID").desc(), F.col("PAGE_NO").desc()).first()
             result = replicate(spark, workdir, e.ENTITY_ID, e.SOURCE_INSTANCE, keys, landed,
-                               _empty_typed(spark, columns), columns, last.DELTA_LINK if last else None)
+                               _empty_typed(spark, columns), columns, last.DELTA_LINK if last else None,
+                               e.ARCHIVE_ENABLED, e.ARCHIVE_OVERWRITE, e.DELETE_AFTER_ARCHIVE)
         except Exception as exc:
             log.warning("entity %s failed: %s", e.ENTITY_ID, exc)
             result = EntityResult(e.ENTITY_ID, e.SOURCE_INSTANCE, 2, f"{type(exc).__name__}: {exc}", 0, None, None, t0, _now())

@@ -74,8 +74,8 @@ def _with_options(url: str, options: list[tuple[str, str]]) -> str:
     return url + ("&" if "?" in url else "?") + encode_options(options)
 
 
-def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> Iterator[tuple]:
-    """All pages of one request under its strategy, as page-table rows, one at a time.
+def walk(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> Iterator[tuple[tuple, tuple]]:
+    """All pages of one request under its strategy, one at a time: the page-table row and the decoded page.
 
     A link chain ends at a link seen before; an offset fetch fails when the service sends a
     page again instead of going on, since the rest would be lost.
@@ -87,10 +87,11 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
     fmt = request.get("format") or "atom_xml_v3"
     url = _with_options(request["url"], pushdown or [])
 
-    def get(page_no: int, u: str) -> tuple:
+    def get(page_no: int, u: str) -> tuple[tuple, tuple]:
         status, body = transport.get(u)
-        return (request["entity_id"], request["audit_id"], page_no, u, status,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+        row = (request["entity_id"], request["audit_id"], page_no, u, status,
+               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+        return row, decode_page(body, fmt, url) if status == 200 else (False, f"http {status}", None, None, None)
 
     if strategy == "single":
         yield get(1, url)
@@ -98,10 +99,9 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
         top = int(request.get("top") or DEFAULT_PAGE_SIZE)
         before = None
         for page_no in itertools.count(1):
-            page = get(page_no, _with_paging(url, top, (page_no - 1) * top))
-            yield page
-            status, body = page[4], page[6]
-            ok, _, records, _, _ = decode_page(body, fmt, url) if status == 200 else (False, None, None, None, None)
+            page, found = get(page_no, _with_paging(url, top, (page_no - 1) * top))
+            yield page, found
+            ok, _, records, _, _ = found
             if not ok or not records:
                 break
             if records == before:
@@ -111,12 +111,9 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
         seen = set()
         for page_no in itertools.count(1):
             seen.add(url)
-            page = get(page_no, url)
-            yield page
-            status, body = page[4], page[6]
-            if status != 200:
-                break
-            ok, _, records, nxt, _ = decode_page(body, fmt, url)
+            page, found = get(page_no, url)
+            yield page, found
+            ok, _, records, nxt, _ = found
             if not ok or not records or not nxt or nxt in seen:
                 break
             url = nxt
@@ -124,6 +121,19 @@ def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = Non
         raise ValueError(f"unknown strategy: {strategy}")
 
 
+def fetch(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> Iterator[tuple]:
+    """The page-table rows of :func:`walk`."""
+    return (page for page, _ in walk(request, transport, pushdown))
+
+
+def usable_records(request: dict, transport, pushdown: list[tuple[str, str]] | None = None) -> Iterator[tuple[list[dict[str, str]], str | None]]:
+    """Records and delta link of each page of :func:`walk`; a page that can't be used fails the task."""
+    for page, (ok, error, records, _, delta_link) in walk(request, transport, pushdown):
+        if not ok:
+            raise RuntimeError(f"{page[3]}: {error}")
+        yield records or [], delta_link
+
+
 class _Request(InputPartition):
     def __init__(self, request: dict):
         self.request = request

@@ -62,10 +62,10 @@ def dedup_changes(spark: SparkSession, folder: str, workdir: str) -> DataFrame:
 def land_pages(spark: SparkSession, folder: str, workdir: str, entity_id: int = SALES_ENTITY) -> DataFrame:
     """Land an entity's pages as they arrive; equal to the batch landing whatever the arrival.
 
-    Raw pages are appended to a page store partitioned by run first.  For every run a
-    micro-batch touches, the run's landing partition is rebuilt from its stored pages (latest
-    copy of each page number), so a retried page replaces its earlier copy and a restart
-    never lands a page twice.  Unusable pages go to a quarantine table with their PAGE_ID.
+    Pages are decoded once and kept by micro-batch and run first.  For every run a micro-batch
+    touches, the run's landing partition is rebuilt from its stored pages (latest copy of each
+    page number), so a retried page replaces its earlier copy.  A micro-batch that runs again
+    replaces what it wrote.  Unusable pages go to a quarantine table with their PAGE_ID.
     """
     control = read_table(spark, folder, FEED_ENTITIES)
     fields = entity_field_names(spark, read_table(spark, folder, METADATA_DOCS), entity_id)
@@ -73,12 +73,13 @@ def land_pages(spark: SparkSession, folder: str, workdir: str, entity_id: int =
     stream = table_stream(spark, folder, RESPONSE_PAGES).where(F.col("ENTITY_ID") == entity_id)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("AUDIT_ID").parquet(store)
-        P.quarantine(batch, control).withColumn("BATCH_ID", F.lit(batch_id)) \
-            .write.mode("append").parquet(quarantine)
-        runs = batch.select("AUDIT_ID").distinct()
-        stored = spark.read.parquet(store).join(runs, "AUDIT_ID", "left_semi").dropDuplicates(["PAGE_ID"])
-        landing.write_batches(landing_records(stored, control, entity_id, fields), target)
+        decoded = P.decoded(P.with_formats(batch, control)).drop("BODY")
+        decoded.write.mode("overwrite").partitionBy("AUDIT_ID").parquet(f"{store}/batch={batch_id}")
+        pages = spark.read.schema(T.StructType([*decoded.schema.fields, T.StructField("batch", T.LongType())])).parquet(store)
+        arrived = pages.where(F.col("batch") == batch_id)
+        P.quarantine(arrived, control).write.mode("overwrite").parquet(f"{quarantine}/BATCH_ID={batch_id}")
+        pages = pages.join(arrived.select("AUDIT_ID").distinct(), "AUDIT_ID", "left_semi").dropDuplicates(["PAGE_ID"])
+        landing.write_batches(landing_records(pages, control, entity_id, fields), target)
 
     drain(for_each_batch(stream, land), f"{workdir}/checkpoint")
     names = [f for f in fields if f != "AUDIT_ID"]
