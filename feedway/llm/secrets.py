@@ -9,6 +9,7 @@ without a mandatory trigram searches every document.  All work is Spark expressi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import product
 from re import _constants as op
@@ -31,6 +32,7 @@ RULES = {
 }
 BASE = ("assign", "access", "hex")
 MAX_ALTERNATIVES = 64
+BLOCK = 256
 
 
 def _strings(items) -> list[list[str]]:
@@ -89,6 +91,25 @@ def candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) ->
     return held.select("doc", fulfilled.alias("rules")).where(F.size("rules") > 0)
 
 
+def _blocks(items: Column, moved: Callable[[Column, Column], Column]) -> Column:
+    """The items in blocks as structs (at, items), where ``at`` is the place reached before the block.
+
+    ``moved`` gives the place after an item.  Growing an array copies it; blocks keep the copies small.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    none = F.transform(F.slice(items, 1, 0), lambda x: F.struct(F.lit(0).alias("at"), F.array(x).alias("items")))
+    return F.aggregate(
+        F.transform(starts, lambda k: F.slice(items, k, BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("blocks")),
+        lambda state, part: F.struct(
+            F.aggregate(part, state["at"], moved).alias("at"),
+            F.concat(state["blocks"], F.array(F.struct(state["at"].alias("at"), part.alias("items")))).alias("blocks")))["blocks"]
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: str, order: int) -> Column:
     """Matches of one rule as structs (start, order, kind, end) in code points, end exclusive."""
     expression, group, least = RULES[kind]
@@ -97,15 +118,15 @@ def _spans(text: Column, kind: str, order: int) -> Column:
                        lambda m, g: F.struct(F.char_length(m).alias("size"), F.char_length(g).alias("counted")))
     gaps = F.transform(F.split(text, expression, -1), lambda x: F.char_length(x))
     empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), sizes.alias("match")),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
+    moved = lambda at, x: at + x["gap"] + F.coalesce(x["match"]["size"], F.lit(0))
+    placed = lambda block: F.aggregate(
+        block["items"], F.struct(block["at"].alias("at"), empty.alias("found")),
         lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.coalesce(x["match"]["size"], F.lit(0))).alias("at"),
+            moved(state["at"], x).alias("at"),
             F.when(x["match"]["counted"] >= least, F.concat(state["found"], F.array(F.struct(
                 (state["at"] + x["gap"]).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-                (state["at"] + x["gap"] + x["match"]["size"]).alias("end"))))).otherwise(state["found"]).alias("found")))
-    return placed["found"]
+                (state["at"] + x["gap"] + x["match"]["size"]).alias("end"))))).otherwise(state["found"]).alias("found")))["found"]
+    return _once(F.arrays_zip(gaps.alias("gap"), sizes.alias("match")), lambda items: F.flatten(F.transform(_blocks(items, moved), placed)))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,10 +154,19 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with each stretch of overlapping matches replaced."""
-    state = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when((x["start"] >= s["at"]) & ((x["start"] > s["at"]) | (s["at"] == 0)),
-                   F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask))).otherwise(s["done"]).alias("done")))
-    return F.concat(state["done"], F.substring(text, state["at"] + 1, F.char_length(text)))
+    reached = lambda at, x: F.greatest(at, x["end"])
+
+    def replaced(block: Column) -> Column:
+        """The text from the block's place to the end of its last match, which is cut out of the whole text once."""
+        size = F.aggregate(block["items"], block["at"], reached) - block["at"]
+        return _once(F.substring(text, block["at"] + 1, size), lambda part: F.aggregate(
+            block["items"], F.struct(block["at"].alias("at"), F.lit("").alias("done")),
+            lambda s, x: F.struct(
+                reached(s["at"], x).alias("at"),
+                F.when((x["start"] >= s["at"]) & ((x["start"] > s["at"]) | (s["at"] == 0)),
+                       F.concat(s["done"], F.substring(part, s["at"] - block["at"] + 1, x["start"] - s["at"]), F.lit(mask)))
+                .otherwise(s["done"]).alias("done")))["done"])
+
+    end = F.aggregate(spans, F.lit(0), reached)
+    parts = _once(spans, lambda items: F.array_join(F.transform(_blocks(items, reached), replaced), ""))
+    return F.concat(parts, F.substring(text, end + 1, F.char_length(text)))
