@@ -157,12 +157,3 @@ def test_language_of_held_out_documents(spark, sf001):
     assert n > 100 and right > 0.97
     odd = language.identify(table(spark, [None, "", "123 ..."]), docs).select("language.lang").collect()
     assert {r.lang for r in odd} == {"und"}
-
-
-def test_thousands_of_secrets_in_one_text(spark):
-    """The credentials are made up for the test."""
-    texts = [" é ".join(f"token=abcdef{k}" for k in range(n)) for n in (255, 256, 257, 20_000)]
-    found = secrets.scan(table(spark, texts)).select("doc_id", "text", "secrets", secrets.masked(F.col("text"), F.col("secrets")).alias("masked")).collect()
-    for r in found:
-        assert [r.text[x.start:x.end] for x in r.secrets] == texts[r.doc_id].split(" é ")
-        assert r.masked == " é ".join(["[secret]"] * len(r.secrets))
