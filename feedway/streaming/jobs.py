@@ -34,19 +34,24 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFr
     """Each distinct change row once, whatever the micro-batches.
 
     A run's repeats lie within that run, so each micro-batch is de-duplicated on its own and
-    then only against the sink partitions of the runs it touches: the state to compare with
-    is bounded per AUDIT_ID, and a replayed or re-delivered run finds its rows already landed.
+    then only against what earlier ones kept of the runs it touches: the state to compare with
+    is bounded per AUDIT_ID, and a re-delivered run finds its rows already landed.  A micro-batch
+    has one folder, whatever the number of its runs; one that runs again replaces it.  The folder's
+    files tell their range of runs, so that those without a touched run are skipped.
     """
     sink = f"{workdir}/changes"
     cols = stream.columns
+    kept = T.StructType([*stream.schema.fields, T.StructField("batch", T.LongType())])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
-        if landing.path_exists(spark, sink):
-            present = spark.read.parquet(sink).join(fresh.select("AUDIT_ID").distinct(), "AUDIT_ID", "left_semi")
-            present = present.select(*[q(c) for c in cols])
+        if batch_id > 0 and landing.path_exists(spark, sink):
+            runs = batch.select("AUDIT_ID").distinct()
+            first, last = runs.agg(F.min("AUDIT_ID"), F.max("AUDIT_ID")).first()
+            present = spark.read.schema(kept).parquet(sink).where((F.col("batch") < batch_id) & F.col("AUDIT_ID").between(first, last))
+            present = present.join(runs, "AUDIT_ID", "left_semi").select(*[q(c) for c in cols])
             fresh = fresh.join(present, _null_safe_equal(fresh, present, cols), "left_anti")
-        fresh.write.mode("append").partitionBy("AUDIT_ID").parquet(sink)
+        fresh.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     drain(for_each_batch(stream, land), f"{workdir}/checkpoint")
     return landing.read_batches(spark, sink, [c for c in cols if c != "AUDIT_ID"])

@@ -164,3 +164,11 @@ def test_dedup_over_two_deliveries_lands_each_row_once(spark, sf001):
     landing.write_batches(changes_.where(F.col("AUDIT_ID").isin(runs[2:])), source)
     got = jobs.dedup_stream(spark, spark.readStream.schema(changes_.schema).parquet(source), f"{base}/work")
     assert multiset(got) == multiset(changes_.distinct())
+
+
+def test_dedup_writes_no_files_per_run(spark):
+    base = scratch_dir(spark, "test-dedup-files")  # made-up rows: 300 runs, each row twice
+    spark.range(600).selectExpr("'x' as A", "id % 300 as AUDIT_ID").write.parquet(f"{base}/rows")
+    got = jobs.dedup_stream(spark, spark.readStream.schema("A string, AUDIT_ID bigint").parquet(f"{base}/rows"), f"{base}/work")
+    assert sorted(r.AUDIT_ID for r in got.collect()) == list(range(300))
+    assert len(got.inputFiles()) < 20
