@@ -77,3 +77,11 @@ def test_edmx_properties():
     assert props == [("Data", 1, "RowNum", "Edm.Int32", "false"), ("Data", 2, "Inspection_x0020_Date", "Edm.DateTime", None),
                      ("Data", 3, "Token", "Edm.Guid", None), ("Other", 4, "Ignored", "Edm.String", None)]
     assert D.decode_edmx("<html>")[0] is False
+
+
+def test_python_gets_few_bodies_at_a_time(spark):
+    pages = spark.createDataFrame([('{"d":{"results":[{"A":1.50}]}}', "odata_sap", None)], "BODY string, FORMAT string, URL string")
+    found = pages.select(D.decode_pages("BODY", "FORMAT", "URL").alias("d"))
+    assert found.first().d.records == [{"A": "1.50"}]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan  # an Arrow batch has up to 10,000 bodies
