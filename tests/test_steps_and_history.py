@@ -29,6 +29,15 @@ def test_a_stopped_step_goes_on_with_the_batch_it_had_not_finished(spark):
     assert seen == [1, 2, 2, 3]
 
 
+def test_the_landing_area_is_read_as_a_whole_once_however_many_runs_it_has(spark, monkeypatch):
+    base, reads, read = scratch_dir(spark, "test-step-reads"), [], landing.read_batches
+    landing.write_batches(spark.createDataFrame([("p", run) for run in (9, 10, 11, 11)], "PLANT string, AUDIT_ID bigint"), f"{base}/landing")
+    monkeypatch.setattr(landing, "read_batches", lambda *args: reads.append(args) or read(*args))
+    assert steps.apply_step(spark, f"{base}/landing", f"{base}/journal", lambda batch: batch.groupBy("PLANT").count()) is None
+    assert sorted((r.AUDIT_ID, r["count"]) for r in spark.read.parquet(f"{base}/journal").collect()) == [(9, 1), (10, 1), (11, 2)]
+    assert len(reads) == 1
+
+
 EXTRACTS = {1: ["a", "a", "b", None], 2: ["a", "a", None], 3: ["a", "b"], 5: ["a", "b", "c"]}
 
 
