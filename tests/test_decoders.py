@@ -1,6 +1,7 @@
 """Page decoders on literal bodies (made-up feeds for the tests)."""
 
 from feedway.operators import decoders as D
+from feedway.operators.pages import decoded
 
 ATOM = """<feed xmlns="http://www.w3.org/2005/Atom"
       xmlns:m="http://schemas.microsoft.com/ado/2007/08/dataservices/metadata"
@@ -79,9 +80,9 @@ def test_edmx_properties():
     assert D.decode_edmx("<html>")[0] is False
 
 
-def test_python_gets_few_bodies_at_a_time(spark):
-    pages = spark.createDataFrame([('{"d":{"results":[{"A":1.50}]}}', "odata_sap", None)], "BODY string, FORMAT string, URL string")
-    found = pages.select(D.decode_pages("BODY", "FORMAT", "URL").alias("d"))
-    assert found.first().d.records == [{"A": "1.50"}]
+def test_python_gets_few_bodies_at_a_time_and_keeps_member_order(spark):
+    pages = spark.createDataFrame([('{"d":{"results":[{"b":1.50,"c":null,"A":"x"}]}}', "odata_sap", None)], "BODY string, FORMAT string, URL string")
+    found = decoded(pages).selectExpr("map_keys(_d.records[0]) as names", "map_values(_d.records[0]) as texts")
+    assert tuple(found.first()) == (["b", "c", "A"], ["1.50", None, "x"])
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" in plan and "Arrow" not in plan  # an Arrow batch has up to 10,000 bodies
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan  # an Arrow batch has up to 10,000 bodies
