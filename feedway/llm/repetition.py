@@ -21,6 +21,7 @@ MIN_WORDS = 50
 LONG_REPEAT = 10
 MAX_COVERED = 0.3
 MAX_LONGEST = 0.2
+SORTED_BYTES = 1 << 20  # sorting takes many times the memory of the text
 
 PROFILE = "struct<n_words:bigint,n_repeat_words:bigint,n_long_repeat_words:bigint,longest_repeat:bigint>"
 
@@ -87,7 +88,7 @@ def covered(lengths: np.ndarray, least: int) -> np.ndarray:
 
 def _profile(texts: pa.Array) -> pa.Array:
     out = [np.zeros((0, 4), np.int64)]
-    for start, stop in slices(texts):
+    for start, stop in slices(texts, SORTED_BYTES):
         codes, bounds, _ = words(texts[start:stop])
         lengths = repeat_lengths(codes, bounds)
         total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])

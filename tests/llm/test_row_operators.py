@@ -37,6 +37,15 @@ def test_repeat_lengths_equal_a_plain_search():
         assert repetition.repeat_lengths(codes, bounds).tolist() == [n for t in texts for n in longest_repeats(t.split())]
 
 
+def test_few_texts_are_sorted_at_once(monkeypatch):
+    sizes, sort = [], repetition.repeat_lengths
+    monkeypatch.setattr(repetition, "repeat_lengths", lambda codes, bounds: sizes.append(len(codes)) or sort(codes, bounds))
+    text = " ".join(f"w{k:06}" for k in range(20_000))
+    profile = repetition._profile(pa.array([text] * 20)).to_pylist()
+    assert profile == 20 * [{"n_words": 20_000, "n_repeat_words": 0, "n_long_repeat_words": 0, "longest_repeat": 0}]
+    assert max(sizes) <= 140_000
+
+
 def test_repetitive_short_and_missing_texts_are_rejected(spark):
     ensure_importable(spark)
     clean = " ".join(f"w{k}" for k in range(80))
