@@ -121,7 +121,7 @@ def _with_possible_partners(sets: DataFrame) -> DataFrame:
     Copies are gone by now, so n-grams that only copies share no longer count.
     """
     size = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
-    shared = shared_keys(sets, "grams", "doc", _grams, buckets_for(size)).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("names"))
+    shared = shared_keys(sets, "grams", "doc", _grams, buckets_for(size), ["places"]).select("doc", F.col("places").alias("names"))
     alone = F.col("n") - F.size("names")
     kept = sets.join(written(shared, "set-candidates"), "doc").withColumn("alone", alone).where(alone <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
     return written(kept.mapInArrow(_named, "doc bigint, n bigint, alone bigint, fragment int, grams array<bigint>"), "sets")
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = own.groupBy("n", "a", "b").agg(F.min("doc").alias("head"), F.min("n_first").alias("n_first"))
 
     buckets = buckets_for(text_bytes(docs, text) / CHARS_PER_WORD / 2)
-    shared = shared_keys(docs, text, doc_id, _first_fragment, buckets).groupBy("doc").agg(F.sum(F.size("places")).alias("n_shared"))
+    shared = shared_keys(docs, text, doc_id, _first_fragment, buckets, [])
     missing = F.col("n_first") - F.coalesce("n_shared", F.lit(0))
     heads = classes.join(shared, F.col("head") == F.col("doc"), "left").where(missing <= F.floor(F.col("n") * (100 - SIMILARITY) / 100))
     heads = written(heads.select(F.col("head").alias("doc")).distinct(), "set-candidates")

@@ -245,15 +245,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ensure_importable(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
     seeds = shared_keys(docs, "text", "doc", _seeds, buckets_for(text_bytes(docs, "text") / CHARS_PER_SEED))
-    joined = seeds.groupBy("doc").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("places", "partners", "partner_places")])
-    chained = joined.mapInArrow(_chain, CHAIN)
+    chained = seeds.select("doc", "places", "partners", "partner_places").mapInArrow(_chain, CHAIN)
     near = lambda c: F.greatest(F.floor((F.col(c) - MIN_WORDS) / BLOCK) * BLOCK, F.lit(0)).cast("int")
     past = lambda c: (F.ceil((F.col(c) + MIN_WORDS) / BLOCK) * BLOCK).cast("int")
     chained = written(chained.select("*", near("start").alias("first"), past("end").alias("last"),
                                      near("source_start").alias("source_first"), past("source_end").alias("source_last")), "chains")
     asked = chained.select("doc", "first", "last").unionAll(chained.select("source", "source_first", "source_last")).distinct()
     asked = written(asked.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("asked")), "asked-passages")
-    parts = written(docs.where("text is not null").join(asked, "doc").select("doc", "text", "asked").mapInArrow(_cut, CUT).dropDuplicates(["doc", "first", "last"]), "passage-words")
+    parts = written(docs.where("text is not null").join(asked, "doc").select("doc", "text", "asked").dropDuplicates(["doc"]).mapInArrow(_cut, CUT), "passage-words")
     pairs = chained.join(parts, ["doc", "first", "last"]).join(
         parts.select(F.col("doc").alias("source"), F.col("first").alias("source_first"), F.col("last").alias("source_last"), F.col("words").alias("source_words")),
         ["source", "source_first", "source_last"])

@@ -3,19 +3,20 @@
 Keys travel packed, many in a row of their bucket.  Keys that
 recur within a few megabytes of text are settled there: only their first document goes on to
 meet the others.  A key that a large share of all documents holds thus costs each bucket one entry
-per such stretch of text, not one per document.
+per such stretch of text, not one per document.  What a bucket finds is packed again, for many
+documents together, so the rows sent don't multiply with documents and buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedway.llm.text import lists, slices
+from feedway.llm.text import lists, mixed, slices
 from feedway.session import ensure_importable
 
 #: About as many keys as one bucket should hold.
@@ -24,8 +25,10 @@ BUCKET_KEYS = 1_000_000
 SETTLED_BYTES = 8 << 20
 PACKED = "bucket int, known boolean, size int, entries binary"
 #: What an entry holds after its document: place and key, or for a settled one its place, partner and the place there.
-OPEN, SETTLED = (np.int64, np.int32, np.int32), (np.int64, np.int32, np.int64, np.int32)
-SHARED = "doc bigint, places array<int>, partners array<bigint>, partner_places array<int>"
+OPEN, SETTLED = (np.int32, np.int32), (np.int32, np.int64, np.int32)
+#: What is known of each shared place.
+FOUND = {"places": np.int32, "partners": np.int64, "partner_places": np.int32}
+SQL_TYPES = {np.int32: "int", np.int64: "bigint"}
 
 
 def buckets_for(n_keys: float) -> int:
@@ -84,9 +87,15 @@ def _pack(doc: np.ndarray, place: np.ndarray, key: np.ndarray, buckets: int) ->
     yield _rows(buckets + doc[k] % buckets, True, doc[k], place[k], doc[first[k]], place[first[k]])
 
 
+def _unpacked(table: pa.Table, *kinds: type) -> list[np.ndarray]:
+    """The documents and other columns of all entries in some packed rows."""
+    entries = [spread(data, n, np.int64, *kinds) for data, n in zip(table.column("entries").to_pylist(), table.column("size").to_pylist())]
+    return [np.concatenate(c) for c in zip(*((np.cumsum(e[0]), *e[1:]) for e in entries))]
+
+
 def shared_keys(docs: DataFrame, text: str, doc_id: str, keys: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
-                buckets: int) -> DataFrame:
-    """The places in each document whose key occurs in another document, over several rows per document.
+                buckets: int, wanted: Sequence[str] = tuple(FOUND)) -> DataFrame:
+    """(doc, n_shared, *wanted): the places in each document whose key occurs in another one, one row per document that has any.
 
     ``keys`` gives row, place and 64-bit key of everything to compare in a batch of texts.  A
     partner is a document with a smaller id and the same key, or the document itself where it
@@ -103,26 +112,31 @@ def shared_keys(docs: DataFrame, text: str, doc_id: str, keys: Callable[[pa.Arra
                 yield from _pack(ids[row], place.astype(np.int32), key, buckets)
 
     def meet(table: pa.Table) -> pa.Table:
-        size, settled = table.column("size").to_numpy(), table.column("bucket")[0].as_py() >= buckets
-        entries = [spread(data, n, *(SETTLED if settled else OPEN)) for data, n in zip(table.column("entries").to_pylist(), size.tolist())]
-        doc, place, *rest = map(np.concatenate, zip(*((np.cumsum(e[0]), *e[1:]) for e in entries)))
-        if settled:
-            partner, partner_place = rest
+        if table.column("bucket")[0].as_py() >= buckets:
+            doc, place, partner, partner_place = _unpacked(table, *SETTLED)
         else:
-            known = np.repeat(table.column("known").to_numpy(), size)
-            order, first, several = _runs(doc, rest[0])
+            doc, place, key = _unpacked(table, *OPEN)
+            known = np.repeat(table.column("known").to_numpy(), table.column("size").to_numpy())
+            order, first, several = _runs(doc, key)
             doc, place, known = doc[order], place[order], known[order]
             starts = np.unique(first)
             seen = np.repeat(np.logical_or.reduceat(known, starts), np.diff(np.append(starts, len(doc)))) if len(doc) else several
             partner, partner_place = doc[first], place[first]
             chosen = several | seen
             doc, place, partner, partner_place = doc[chosen], place[chosen], partner[chosen], partner_place[chosen]
+        order = np.lexsort((place, doc))
+        found = dict(zip(FOUND, (place, partner, partner_place)))
+        part = (mixed(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        return pa.Table.from_batches([_rows(part[order], True, doc[order], *(found[c][order] for c in wanted))])
+
+    def gather(table: pa.Table) -> pa.Table:
+        doc, *found = _unpacked(table, *(FOUND[c] for c in wanted))
         order = np.argsort(doc, kind="stable")
         doc = doc[order]
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(doc) != 0])) if len(doc) else np.zeros(0, np.int64)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(doc) != 0]))
         bounds = np.append(starts, len(doc))
-        return pa.table({"doc": doc[starts], "places": lists(place[order], bounds), "partners": lists(partner[order], bounds),
-                         "partner_places": lists(partner_place[order], bounds)})
+        return pa.table({"doc": doc[starts], "n_shared": np.diff(bounds)} | {c: lists(x[order], bounds) for c, x in zip(wanted, found)})
 
     packed = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(pack, PACKED)
-    return packed.groupBy("bucket").applyInArrow(meet, SHARED)
+    shared = ", ".join(["doc bigint, n_shared bigint", *(f"{c} array<{SQL_TYPES[FOUND[c]]}>" for c in wanted)])
+    return packed.groupBy("bucket").applyInArrow(meet, PACKED).groupBy("bucket").applyInArrow(gather, shared)

@@ -221,8 +221,7 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ensure_importable(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
     buckets = buckets_for(text_bytes(docs, "text") / BYTES_PER_STRETCH)
-    shared = shared_keys(docs, "text", "doc", _keys, buckets).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
-    shared = written(shared, "shared-stretches")
+    shared = written(shared_keys(docs, "text", "doc", _keys, buckets, ["places"]).select("doc", "places"), "shared-stretches")
     # Stretches come with their bytes, so fewer of them fit in a bucket than keys do.
     sent = docs.join(shared, "doc").select("doc", "text", "places").mapInArrow(lambda batches: _send(batches, 8 * buckets), PACKED)
     spans = sent.groupBy("bucket").applyInArrow(_meet, SPANS).groupBy("doc").agg(

@@ -1,10 +1,14 @@
 """Operators that compare documents with each other, against plain versions on small tables."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from feedway.llm import jaccard, passages, substrings
+from feedway.llm.shared_keys import shared_keys
+from feedway.llm.text import mixed
 
 
 def table(spark, rows):
@@ -130,3 +134,24 @@ def test_passages_stay_apart_though_other_text_stands_between(spark):
 def test_words_repeated_on_and_on_are_one_passage_in_few_rows(spark):
     found = passages.repeated_passages(table(spark, [(0, "a " + "le " * 400), (1, "b " + "le " * 400 + "c")])).collect()
     assert {k for r in found for k in range(r.start, r.end)} == set(range(1, 401)) and len(found) < 12
+
+
+def test_shared_keys_come_in_one_row_for_each_document(spark):
+    numbers = random.Random(5)
+    texts = {k: [numbers.randrange(400) for _ in range(60)] for k in range(-20, 40)}
+    holders = Counter(x for own in texts.values() for x in set(own))
+    expected = {k: sorted(p for p, x in enumerate(own) if holders[x] > 1) for k, own in texts.items()}
+
+    def keys(lists_):
+        row = np.repeat(np.arange(len(lists_)), 60)
+        return row, np.tile(np.arange(60), len(lists_)), mixed(lists_.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + np.uint64(1))
+
+    docs = spark.createDataFrame(list(texts.items()), "doc bigint, numbers array<bigint>").repartition(3)
+    rows = shared_keys(docs, "numbers", "doc", keys, 8).collect()
+    assert len(rows) == len({r.doc for r in rows})
+    assert {r.doc: sorted(r.places) for r in rows} == {k: v for k, v in expected.items() if v}
+    for r in rows:
+        assert r.n_shared == len(r.places) == len(r.partners) == len(r.partner_places)
+        assert all(texts[r.doc][p] == texts[q][at] and q <= r.doc for p, q, at in zip(r.places, r.partners, r.partner_places))
+    counts = shared_keys(docs, "numbers", "doc", keys, 8, []).collect()
+    assert {tuple(r) for r in counts} == {(r.doc, r.n_shared) for r in rows}
