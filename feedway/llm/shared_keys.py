@@ -22,7 +22,7 @@ from feedway.session import ensure_importable
 #: About as many keys as one bucket should hold.
 BUCKET_KEYS = 1_000_000
 #: Text whose keys are settled and sent together; they take many times its size in memory.
-SETTLED_BYTES = 8 << 20
+SETTLED_BYTES = 2 << 20
 PACKED = "bucket int, known boolean, size int, entries binary"
 #: What an entry holds after its document: place and key, or for a settled one its place, partner and the place there.
 OPEN, SETTLED = (np.int32, np.int32), (np.int32, np.int64, np.int32)

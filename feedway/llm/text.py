@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedway.session import scratch_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from feedway.llm import jaccard, passages, substrings
 from feedway.llm.shared_keys import shared_keys
-from feedway.llm.text import mixed
+from feedway.llm.text import mixed, slices
 
 
 def table(spark, rows):
@@ -136,6 +136,11 @@ def test_words_repeated_on_and_on_are_one_passage_in_few_rows(spark):
     assert {k for r in found for k in range(r.start, r.end)} == set(range(1, 401)) and len(found) < 12
 
 
+def test_texts_are_worked_on_about_a_megabyte_at_a_time():
+    texts = pa.array(["a" * 600_000] * 4)
+    assert list(slices(texts)) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
 def test_shared_keys_come_in_one_row_for_each_document(spark):
     numbers = random.Random(5)
     texts = {k: [numbers.randrange(400) for _ in range(60)] for k in range(-20, 40)}
