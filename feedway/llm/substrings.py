@@ -5,11 +5,15 @@ Each such string belongs to the smallest hash among its 20-byte parts; strings i
 same one form a stretch.  Equal strings have equal smallest hashes, so only stretches whose hash
 another document has as well are compared.  They meet by that hash, and a hash-compared suffix
 sort puts equal strings together.
+
+Where a passage that many documents have meets their other text, one hash would gather a different
+stretch from each of them.  Strings of such a crowded hash meet by the hash of the whole string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +23,16 @@ from pyspark.sql import functions as F
 
 from feedway.llm.shared_keys import buckets_for, shared_keys
 from feedway.llm.suffixes import Hashes, equal_suffixes
-from feedway.llm.text import lists, mixed, text_bytes, written
+from feedway.llm.text import lists, mixed, slices, text_bytes, written
 from feedway.session import ensure_importable
 
 LENGTH = 50
 PART = 20
 CHUNK = 1 << 19
 BYTES_PER_STRETCH = 16
+#: Hashes are counted by slots; one with fewer different stretches than this is never crowded.
+SLOTS = 1 << 16
+CROWDED = 4000
 PACKED = "bucket int, settled boolean, docs array<bigint>, starts array<int>, counts array<int>, keys array<bigint>, data binary"
 SPANS = "doc bigint, starts array<int>, ends array<int>"
 
@@ -55,7 +62,11 @@ def _chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         yield low, int(bounds[-1])
 
 
-def stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[Hashes, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _slot(key: np.ndarray) -> np.ndarray:
+    return (mixed(key) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray, crowded: np.ndarray | None = None) -> Iterator[tuple[Hashes, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Row, start, number of strings and key of each stretch, chunk by chunk with the chunk's hashes and offset.
 
     Chunks have fixed places in each text and a stretch ends with its chunk, so memory doesn't
@@ -73,13 +84,37 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[Hashes, in
         row = np.searchsorted(bounds, at, side="right") - 1
         inside = at + LENGTH <= bounds[row + 1]
         at, row, key = at[inside], row[inside], least[inside]
+        if crowded is not None and (many := np.flatnonzero(crowded[_slot(key)])).size:
+            key[many] = mixed(hashes.of(at[many] - low, LENGTH))
         if len(at):
             first = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(row) != 0) | (key[1:] != key[:-1])]))
             yield hashes, low, row[first], at[first] - bounds[row[first]], np.diff(np.append(first, len(at))), key[first]
 
 
-def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = [(row, start, mixed(key)) for _, _, row, start, _, key in stretches(*raw_bytes(texts))]
+def crowded_slots(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """For each slot whether its hashes have many more different stretches than is usual in ``size`` bytes of text.
+
+    A task reports only slots that stand out in its share.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                data, bounds = raw_bytes(batch.column(0)[a:b])
+                for hashes, low, row, start, n, key in stretches(data, bounds):
+                    _, one = np.unique(hashes.of(bounds[row] + start - low, n + LENGTH - 1), return_index=True)
+                    total += np.bincount(_slot(key[one]), minlength=SLOTS)
+        slot = np.flatnonzero(total > 2 * total.mean() + 8)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    counted = docs.select(text).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    crowded = np.zeros(SLOTS, bool)
+    crowded[[r.slot for r in counted.where(F.col("n") > max(CROWDED, 8 * size / BYTES_PER_STRETCH / SLOTS)).collect()]] = True
+    return crowded
+
+
+def _keys(texts: pa.Array, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = [(row, start, mixed(key)) for _, _, row, start, _, key in stretches(*raw_bytes(texts), crowded)]
     return tuple(np.concatenate([np.zeros(0, t), *part]) for t, part in zip((np.int64, np.int64, np.uint64), list(zip(*found)) or [()] * 3))
 
 
@@ -114,7 +149,7 @@ def _packed(bucket, settled, doc, start, count, key, source, data) -> pa.RecordB
          lists(count.astype(np.int32), bounds), lists(key.view(np.int64), bounds), binary], [x.split()[0] for x in PACKED.split(", ")])
 
 
-def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _send(batches: Iterator[pa.RecordBatch], buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Deal out the shared stretches with their bytes; what an earlier document of the batch has alike is settled."""
     for batch in batches:
         data, bounds = raw_bytes(batch.column(1))
@@ -122,7 +157,7 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         chosen = np.repeat(np.arange(len(places)), pc.fill_null(pc.list_value_length(places), 0).to_numpy(zero_copy_only=False)) << 32
         chosen = np.sort(chosen | places.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for hashes, low, row, start, count, key in stretches(data, bounds):
+        for hashes, low, row, start, count, key in stretches(data, bounds, crowded):
             here = row << 32 | start
             near = chosen[np.searchsorted(chosen, here[0]):np.searchsorted(chosen, here[-1], side="right")]
             k = np.flatnonzero(np.isin(here, near))
@@ -133,7 +168,11 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
             later = doc > doc[lead]
             parts = (doc, start, count, key, source)
             yield _packed((mixed(key[~later]) % np.uint64(buckets)).astype(np.int64), False, *(x[~later] for x in parts), hashes.data)
-            yield _packed(buckets + doc[later] % buckets, True, *(x[later] for x in parts), hashes.data)
+            # Settled stretches in a row go as one.
+            follows = later[1:] & later[:-1] & (row[k][1:] == row[k][:-1]) & (start[1:] == start[:-1] + count[:-1])
+            first = np.flatnonzero(later & ~np.append(False, follows))
+            settled = np.add.reduceat(np.where(later, count, 0), first) if len(first) else first
+            yield _packed(buckets + doc[first] % buckets, True, doc[first], start[first], settled, key[first], source[first], hashes.data)
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -220,10 +259,11 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
     ensure_importable(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    buckets = buckets_for(text_bytes(docs, "text") / BYTES_PER_STRETCH)
-    shared = written(shared_keys(docs, "text", "doc", _keys, buckets, ["places"]).select("doc", "places"), "shared-stretches")
+    size = text_bytes(docs, "text")
+    buckets, crowded = buckets_for(size / BYTES_PER_STRETCH), crowded_slots(docs, "text", size)
+    shared = written(shared_keys(docs, "text", "doc", partial(_keys, crowded=crowded), buckets, ["places"]).select("doc", "places"), "shared-stretches")
     # Stretches come with their bytes, so fewer of them fit in a bucket than keys do.
-    sent = docs.join(shared, "doc").select("doc", "text", "places").mapInArrow(lambda batches: _send(batches, 8 * buckets), PACKED)
+    sent = docs.join(shared, "doc").select("doc", "text", "places").mapInArrow(lambda batches: _send(batches, 8 * buckets, crowded), PACKED)
     spans = sent.groupBy("bucket").applyInArrow(_meet, SPANS).groupBy("doc").agg(
         F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
     return docs.join(written(spans, "repeated-spans"), "doc", "left").select("doc", _cut(F.col("text"), F.col("starts"), F.col("ends")).alias("r")).select("doc", "r.*")

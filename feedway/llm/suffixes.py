@@ -93,7 +93,7 @@ def equal_suffixes(hashes: Hashes, starts: np.ndarray, depth: int, dealt: int =
     order = _merge(hashes, order, np.repeat(edge, size), np.repeat(size, size), depth)
     same = hashes.common(order[:-1], order[1:], depth) == depth
     pairs = np.flatnonzero(same)
-    for part in np.array_split(pairs, len(pairs) // 100_000 + 1):
+    for part in np.array_split(pairs, len(pairs) // 10_000 + 1):
         span = np.arange(depth)
         if (hashes.data[order[part][:, None] + span] != hashes.data[order[part + 1][:, None] + span]).any():
             raw = hashes.data.tobytes()

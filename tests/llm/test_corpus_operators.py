@@ -77,6 +77,30 @@ def test_substring_cuts_equal_a_plain_search(spark):
         assert got[i] == (len(gone), sum(j - 1 not in gone for j in gone), bytes(c for k, c in enumerate(raw) if k not in gone))
 
 
+def test_a_passage_in_many_texts_gathers_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWDED", 20)
+    rnd = random.Random(5)
+    text = lambda n: "".join(rnd.choice("abcdefghij ") for _ in range(n))
+    passage = text(150)
+    rows = [(i, text(80) + passage + text(80)) for i in range(120)]
+    crowded = substrings.crowded_slots(table(spark, rows), "text", sum(len(t) for _, t in rows))
+
+    def largest(*crowded):
+        contents = {}
+        for _, _, row, start, n, key in substrings.stretches(*substrings.raw_bytes(pa.array([t for _, t in rows])), *crowded):
+            for r, s, m, k in zip(row, start, n, key):
+                contents.setdefault(k, set()).add(rows[r][1][s:s + m + 49])
+        return max(map(len, contents.values()))
+
+    assert largest() > 100
+    assert largest(crowded) <= 20
+    got = {r.doc: (r.n_removed, r.n_spans) for r in substrings.deduplicated(table(spark, rows)).collect()}
+    for i, t in rows:
+        earlier = {u[k:k + 50] for _, u in rows[:i] for k in range(len(u) - 49)}
+        gone = {j for k in range(len(t) - 49) if t[k:k + 50] in earlier for j in range(k, k + 50)}
+        assert got[i] == (len(gone), sum(j - 1 not in gone for j in gone))
+
+
 def test_a_text_has_the_same_stretches_in_any_batch(monkeypatch):
     monkeypatch.setattr(substrings, "CHUNK", 300)
     rnd = random.Random(5)
