@@ -58,6 +58,22 @@ def test_groups_are_linked_though_their_common_words_lead_to_several_groups(spar
     assert {r.doc: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, rows)).collect()} == groups(rows)
 
 
+def test_near_copies_below_the_threshold_make_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_GRAMS", 2000)
+    checked, similar = [], jaccard.similar
+    monkeypatch.setattr(jaccard, "similar", lambda pairs, sets: checked.append(pairs.count()) or similar(pairs, sets))
+    rnd = random.Random(5)
+    base = [f"w{k}" for k in range(100)]
+    rows = []
+    for i in range(150):
+        text = list(base)
+        for k in rnd.sample(range(0, 100, 5), rnd.choice([1, 3, 4, 5, 6])):
+            text[k] = f"x{i}.{k}"
+        rows.append((i, " ".join(text)))
+    assert {r.doc: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, rows)).collect()} == groups(rows)
+    assert sum(checked) < 10 * len(rows)
+
+
 def test_substring_cuts_equal_a_plain_search(spark):
     rnd = random.Random(5)
     syllables = ["the", "of", "ab", "é", "tion ", "xyz", "a", "\n"]
